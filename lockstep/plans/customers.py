@@ -210,7 +210,9 @@ def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live payload of the soft-synced customer table."""
     target, _ = _soft_synced(spark, data_dir, "current_customers")
     live = target.read().filter(~F.col("is_deleted") & F.col(CUSTOMER_KEY).isNotNull())
-    return live.select(*CUSTOMER_COLUMNS)
+    # A target with repeated keys keeps one row per repeat; after the sync they all carry the
+    # source payload, so distinct rows are one per key.
+    return live.select(*CUSTOMER_COLUMNS).distinct()
 
 
 def _hard_synced(spark: SparkSession, data_dir: str, job: str):
