@@ -144,6 +144,18 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], order_by: str) -> D
         .select(*[col(c) for c in df.columns])
 
 
+def _as_number(c: Column, dtype: DataType) -> Column:
+    """An order-preserving number for a timestamp, date or numeric column (so it can be negated)."""
+    name = dtype.typeName()
+    if name in ("timestamp", "timestamp_ntz"):
+        return F.unix_micros(c.cast("timestamp"))
+    if name == "date":
+        return F.unix_date(c)
+    if name in ("byte", "short", "integer", "long", "float", "double", "decimal"):
+        return c
+    raise TypeError(f"cannot order by a {dtype.simpleString()} column")
+
+
 def newest_per_key(batch: DataFrame, keys: Sequence[str], ts_col: str, compare: Sequence[str]) -> DataFrame:
     """Per non-NULL key, the batch row with the greatest ``ts_col``; keys whose top rows differ
     in ``compare`` columns are dropped (the winner would be ambiguous).
@@ -153,9 +165,9 @@ def newest_per_key(batch: DataFrame, keys: Sequence[str], ts_col: str, compare:
     """
     rest = [c for c in compare if c not in keys]
     row = [col(c).alias(c) for c in rest]
-    micros = F.unix_micros(col(ts_col))
-    hi = F.max(F.struct(micros.alias("_o"), *row)).alias("_hi")
-    lo = F.min(F.struct((-micros).alias("_o"), *row)).alias("_lo")
+    order = _as_number(col(ts_col), batch.schema[ts_col].dataType)
+    hi = F.max(F.struct(order.alias("_o"), *row)).alias("_hi")
+    lo = F.min(F.struct((-order).alias("_o"), *row)).alias("_lo")
     agg = batch.filter(~key_is_null(list(keys))).groupBy(*[col(k) for k in keys]).agg(hi, lo)
     same = F.struct(*[F.col("_hi").getField(c) for c in rest]).eqNullSafe(
         F.struct(*[F.col("_lo").getField(c) for c in rest]))
