@@ -143,19 +143,26 @@ def _claim_classifier():
     Built by a factory so the function travels to Python workers by value.
     """
     def classify(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = list(rows)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        loads = pdf["load_id"].to_numpy()
+        hashes = pdf["row_hash"].to_numpy()
+        if len(loads) > 1:
+            order = loads.argsort(kind="stable")
+            loads, hashes = loads[order], hashes[order]
         last_load, last_hash = state.get if state.exists else (None, None)
-        events = []
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("load_id", kind="stable")
-        for load_id, h in zip(pdf["load_id"].tolist(), pdf["row_hash"].tolist()):
+        out_loads, out_kinds = [], []
+        for load_id, h in zip(loads.tolist(), hashes.tolist()):
             if last_load is not None and load_id <= last_load:
                 continue
             if last_load is not None and load_id == last_load + 1:
-                events.append((int(load_id), "updated" if h != last_hash else "unchanged"))
+                out_kinds.append("updated" if h != last_hash else "unchanged")
             else:
-                events.append((int(load_id), "inserted"))
-            last_load, last_hash = int(load_id), h
+                out_kinds.append("inserted")
+            out_loads.append(load_id)
+            last_load, last_hash = load_id, h
         state.update((last_load, last_hash))
-        yield pd.DataFrame(events, columns=["load_id", "kind"])
+        yield pd.DataFrame({"load_id": out_loads, "kind": out_kinds})
     return classify
 
 
@@ -168,6 +175,9 @@ def stream_load_changes(stream: DataFrame, table: VersionedTable, key: str, load
                         payload: Sequence[str], checkpoint: str) -> StreamingQuery:
     """Count, per load, the keys inserted, updated and unchanged relative to the previous load.
 
+    The per-key state lives in Spark's state store and is updated incrementally, which suits
+    feeds where a micro-batch touches few keys; when every micro-batch carries most keys (full
+    extracts), :func:`stream_load_changes_by_table` avoids the per-key Python call and is faster.
     State per key is only the last load number and a digest of its row. Each micro-batch's
     events are aggregated to (load, kind, count) and appended to ``table``; deleted keys follow
     from the totals (see :func:`load_change_counts`).
@@ -224,3 +234,62 @@ def stream_hourly_changes(stream: DataFrame, table: VersionedTable, key: str, ti
         return kept.unionByName(batch)
     table.create_if_missing(stream.sparkSession.createDataFrame([], "window_start timestamp, changes bigint").schema)
     return run_to_end(changes, exactly_once(table, apply), checkpoint, output_mode="update")
+
+
+# -- change counts with a keyed state table ----------------------------------------------------
+
+def _state_step(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Classify a micro-batch of (key, load, hash) rows against the keyed state.
+
+    Returns (events, new state). Loads at or before a key's last seen load are ignored (identical
+    repeats, replays); within the batch a key's loads are taken in order, the state supplying
+    the previous load of the first one.
+    """
+    from pyspark.sql import Window
+    b = batch.distinct().join(state, "_key", "left").filter(
+        F.col("last_load").isNull() | (F.col("load_id") > F.col("last_load")))
+    w = Window.partitionBy("_key").orderBy("load_id")
+    lag_load = F.lag("load_id").over(w)
+    prev_load = F.coalesce(lag_load, F.col("last_load"))
+    prev_hash = F.when(lag_load.isNotNull(), F.lag("row_hash").over(w)).otherwise(F.col("last_hash"))
+    kind = (F.when(prev_load.isNull() | (prev_load != F.col("load_id") - 1), "inserted")
+            .when(prev_hash != F.col("row_hash"), "updated").otherwise("unchanged"))
+    events = b.select("_key", "load_id", "row_hash", kind.alias("kind"))
+    newest = events.groupBy("_key").agg(F.max_by(F.struct(F.col("load_id").alias("last_load"),
+                                                          F.col("row_hash").alias("last_hash")), "load_id").alias("_n"))
+    merged = state.join(newest, "_key", "full_outer").select(
+        "_key", F.coalesce(F.col("_n.last_load"), F.col("last_load")).alias("last_load"),
+        F.when(F.col("_n").isNotNull(), F.col("_n.last_hash")).otherwise(F.col("last_hash")).alias("last_hash"))
+    return events, merged
+
+
+def stream_load_changes_by_table(stream: DataFrame, state_table: VersionedTable, key: str, load_col: str,
+                                 payload: Sequence[str], checkpoint: str) -> StreamingQuery:
+    """Like :func:`stream_load_changes`, with the per-key state kept in a versioned table.
+
+    Each micro-batch joins its rows with the state (JVM only, no Python worker), writes the new
+    state as the next version and records that batch's (load, kind) counts in the same commit,
+    so state and counts move together exactly once per batch id.
+    """
+    rows = stream.select(col(key).alias("_key"), F.col(load_col).cast("int").alias("load_id"),
+                         row_hash(payload).alias("row_hash"))
+    key_type = stream.schema[key].dataType.simpleString()
+    state_table.create_if_missing(stream.sparkSession.createDataFrame(
+        [], f"_key {key_type}, last_load int, last_hash string").schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= last_batch(state_table):
+            return
+        events, merged = _state_step(batch, state_table.read())
+        events = events.persist()
+        counts = [[r["load_id"], r["kind"], r["n"]] for r in
+                  events.groupBy("load_id", "kind").agg(F.count(F.lit(1)).alias("n")).collect()]
+        state_table.overwrite(merged, {BATCH_INFO: batch_id, "operation": "stream_state", "counts": counts})
+        events.unpersist()
+    return run_to_end(rows, handle, checkpoint)
+
+
+def counts_from_state_log(state_table: VersionedTable) -> DataFrame:
+    """The (load_id, kind, n) counts recorded by every committed micro-batch."""
+    rows = [tuple(c) for m in state_table.history() for c in m.get("info", {}).get("counts", [])]
+    return state_table.spark.createDataFrame(rows, "load_id int, kind string, n bigint")
