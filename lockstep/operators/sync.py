@@ -85,11 +85,13 @@ def soft_sync_frame(source: DataFrame, target: DataFrame, keys: str | Sequence[s
     j = pair_by_key(src, keyed, keys)
 
     tomb = F.coalesce(field(T, "is_deleted"), F.lit(False))
-    ins = ~present(T)
     differs = rows_differ([field(S, c) for c in compared], [field(T, c) for c in compared], null_safe)
-    upd = present(S) & present(T) & (differs | tomb)
-    dele = ~present(S) & ~tomb
-    change = (F.when(ins, "inserted").when(upd, "updated").when(dele, "deleted").otherwise("unchanged"))
+    change = (F.when(~present(T), "inserted").when(present(S) & (differs | tomb), "updated")
+              .when(~present(S) & ~tomb, "deleted").otherwise("unchanged"))
+    # The change kind is computed once per row; every output column then tests it.
+    j = j.select(*[col(k) for k in keys], S, T, change.alias(CHANGE))
+    kind = F.col(CHANGE)
+    ins, upd, dele = kind == "inserted", kind == "updated", kind == "deleted"
 
     out = []
     for c in target.columns:
@@ -100,8 +102,7 @@ def soft_sync_frame(source: DataFrame, target: DataFrame, keys: str | Sequence[s
         elif c == "updated_time":
             out.append(F.when(ins | upd | dele, ts).otherwise(field(T, c)).alias(c))
         elif c == "operation":
-            out.append(F.when(ins, "inserted").when(upd, "updated").when(dele, "deleted")
-                       .otherwise(field(T, c)).alias(c))
+            out.append(F.when(ins | upd | dele, kind).otherwise(field(T, c)).alias(c))
         elif c == "is_deleted":
             out.append(F.when(ins | upd, F.lit(False)).when(dele, F.lit(True))
                        .otherwise(field(T, c)).cast(types[c]).alias(c))
@@ -109,7 +110,7 @@ def soft_sync_frame(source: DataFrame, target: DataFrame, keys: str | Sequence[s
             out.append(F.when(ins | upd, field(S, c)).otherwise(field(T, c)).alias(c))
         else:
             out.append(F.when(ins, F.lit(None).cast(types[c])).otherwise(field(T, c)).alias(c))
-    synced = j.select(*out, change.alias(CHANGE))
+    synced = j.select(*out, kind.alias(CHANGE))
     passthrough = null_keyed.select(*[col(c) for c in target.columns], F.lit("passthrough").alias(CHANGE))
     return synced.unionByName(passthrough)
 
@@ -137,33 +138,35 @@ def hard_sync_frame(source: DataFrame, stage: DataFrame, keys: str | Sequence[st
         tgt = stage.join(kset, keys, "left")
     j = pair_by_key(src, tgt, keys)
 
-    ins = ~present(T)
     differs = rows_differ([field(S, c) for c in compared], [field(T, c) for c in compared], null_safe)
-    upd = present(S) & present(T) & differs
     if not delete_missing:
         kept = F.lit(True)
     elif key_source is not None:
         kept = F.coalesce(field(S, "_kept"), field(T, "_kept"), F.lit(False))
     else:
         kept = present(S)
-    change = F.when(~kept, "deleted").when(ins, "inserted").when(upd, "updated").otherwise("unchanged")
+    upsert = F.when(~present(T), "inserted").when(present(S) & differs, "updated").otherwise("unchanged")
+    # The upsert kind and the keep flag are computed once per row; output columns test them.
+    j = j.select(*[col(k) for k in keys], S, T, upsert.alias("_upsert"), kept.alias("_keep"))
+    ins, upd, keep = F.col("_upsert") == "inserted", F.col("_upsert") == "updated", F.col("_keep")
+    change = F.when(~keep, "deleted").otherwise(F.col("_upsert"))
 
     out = []
     for c in stage.columns:
         if c in keys:
             out.append(col(c))
         elif c == "is_deleted":
-            out.append(F.when(~kept, F.lit(1)).when(ins | upd, F.lit(0)).otherwise(field(T, c))
+            out.append(F.when(~keep, F.lit(1)).when(ins | upd, F.lit(0)).otherwise(field(T, c))
                        .cast(types[c]).alias(c))
         elif c == "row_inserted_time":
             out.append(F.when(ins, ts).otherwise(field(T, c)).alias(c))
         elif c == "row_updated_time":
-            out.append(F.when(~kept | ins | upd, ts).otherwise(field(T, c)).alias(c))
+            out.append(F.when(~keep | ins | upd, ts).otherwise(field(T, c)).alias(c))
         elif c in src.columns:
             out.append(F.when(ins | upd, field(S, c)).otherwise(field(T, c)).alias(c))
         else:
             out.append(F.when(ins, F.lit(None).cast(types[c])).otherwise(field(T, c)).alias(c))
-    return j.select(*out, F.when(kept, "stage").otherwise("archive").alias(DEST), change.alias(CHANGE))
+    return j.select(*out, F.when(keep, "stage").otherwise("archive").alias(DEST), change.alias(CHANGE))
 
 
 def _count_changes(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
