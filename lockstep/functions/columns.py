@@ -6,6 +6,7 @@ Everything here builds Spark ``Column`` expressions or column-name lists; nothin
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -143,18 +144,44 @@ def stamp_hard_audit(df: DataFrame, run_ts: _dt.datetime) -> DataFrame:
                      ts.alias("row_inserted_time"), ts.alias("row_updated_time"))
 
 
-def session_zone(spark) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC")
+DAY_US = 86_400_000_000
+_TOKENS = re.compile(r"yyyy|MM|dd|HH|mm|ss|SSSSSS|SSS")
 
 
-def utc_text(c: Column, fmt: str, session_tz: str) -> Column:
-    """Render a timestamp as UTC wall-clock text, whatever the session time zone.
+def utc_parts(c: Column) -> dict:
+    """Year, month, day, hour, minute, second and microsecond of a timestamp in UTC.
 
-    ``date_format`` renders in the session zone, so the instant is first shifted back by that
-    zone's offset. Smaller units are truncated, never rounded.
+    Built from epoch microseconds with integer arithmetic, so the session time zone (and its
+    daylight-saving gaps and overlaps) never enters.
     """
-    shifted = c if session_tz in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00") else F.to_utc_timestamp(c, session_tz)
-    return F.date_format(shifted, fmt)
+    micros = F.unix_micros(c)
+    day_us = F.pmod(micros, F.lit(DAY_US))
+    date = F.date_from_unix_date(((micros - day_us) / F.lit(DAY_US)).cast("int"))
+    return {
+        "yyyy": F.year(date), "MM": F.month(date), "dd": F.dayofmonth(date),
+        "HH": (day_us / F.lit(3_600_000_000)).cast("int"),
+        "mm": (F.pmod(day_us, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+        "ss": (F.pmod(day_us, F.lit(60_000_000)) / F.lit(1_000_000)).cast("int"),
+        "SSSSSS": F.pmod(day_us, F.lit(1_000_000)).cast("int"),
+        "SSS": (F.pmod(day_us, F.lit(1_000_000)) / F.lit(1000)).cast("int"),
+    }
+
+
+def utc_text(c: Column, fmt: str) -> Column:
+    """Render a timestamp as UTC text with the pattern letters yyyy MM dd HH mm ss SSS SSSSSS.
+
+    Smaller units are truncated, never rounded, and the session time zone plays no part.
+    """
+    parts = utc_parts(c)
+    widths = {"yyyy": 4, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2, "SSSSSS": 6, "SSS": 3}
+    spec, args, pos = [], [], 0
+    for m in _TOKENS.finditer(fmt):
+        spec.append(fmt[pos:m.start()].replace("%", "%%"))
+        spec.append(f"%0{widths[m.group()]}d")
+        args.append(parts[m.group()])
+        pos = m.end()
+    spec.append(fmt[pos:].replace("%", "%%"))
+    return F.when(c.isNotNull(), F.format_string("".join(spec), *args))
 
 
 def type_name(dt: DataType) -> str:

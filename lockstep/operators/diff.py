@@ -21,7 +21,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.functions.columns import col, payload_columns, resolve, rows_differ, shared_columns
+from lockstep.functions.columns import col, payload_columns, q, resolve, rows_differ, shared_columns
 
 S = "_s"
 T = "_t"
@@ -48,7 +48,7 @@ def collapse_by_key(df: DataFrame, keys: Sequence[str], validate: bool = True) -
             out = out.select(*[F.when(key_is_null(keys), F.raise_error(F.lit("NULL key in sync source")))
                                .otherwise(col(k)).alias(k) for k in keys])
         return out
-    packed = F.struct(*[col(c).alias(c) for c in rest])
+    packed = F.struct(*[col(c) for c in rest])
     agg = df.groupBy(*[col(k) for k in keys]).agg(F.min(packed).alias("_lo"), F.max(packed).alias("_hi"))
     row = F.col("_lo")
     if validate:
@@ -59,8 +59,7 @@ def collapse_by_key(df: DataFrame, keys: Sequence[str], validate: bool = True) -
                                                      F.to_json(F.struct(*[col(k) for k in keys])))))
                .otherwise(F.col("_lo")))
     return agg.select(*[col(k) for k in keys], row.alias("_row")).select(
-        *[col(k) for k in keys], *[F.col("_row").getField(c).alias(c) for c in rest]
-    ).select(*[col(c) for c in df.columns])
+        *[col(c) if c in keys else F.col(f"_row.{q(c)}") for c in df.columns])
 
 
 def pair_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str], how: str = "full_outer") -> DataFrame:
@@ -73,9 +72,9 @@ def pair_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str], how:
     skeys = resolve(source, keys)
     tkeys = resolve(target, keys)
     s = source.select(*[col(k).alias(f"_sk{i}") for i, k in enumerate(skeys)],
-                      F.struct(*[col(c).alias(c) for c in source.columns]).alias(S))
+                      F.struct(*[col(c) for c in source.columns]).alias(S))
     t = target.select(*[col(k).alias(f"_tk{i}") for i, k in enumerate(tkeys)],
-                      F.struct(*[col(c).alias(c) for c in target.columns]).alias(T))
+                      F.struct(*[col(c) for c in target.columns]).alias(T))
     cond = None
     for i in range(len(tkeys)):
         c = F.col(f"_sk{i}") == F.col(f"_tk{i}")
@@ -86,7 +85,7 @@ def pair_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str], how:
 
 
 def field(side: str, name: str) -> Column:
-    return F.col(side).getField(name)
+    return F.col(f"{side}.{q(name)}")
 
 
 def present(side: str) -> Column:

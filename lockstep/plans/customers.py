@@ -78,8 +78,7 @@ def derive_email(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key to int (out-of-range ids fail the job) and the time to text and back."""
     src = load(spark, data_dir, "customer_source").distinct()
-    tz = C.session_zone(spark)
-    text = C.utc_text(F.col("timestamp"), "yyyy-MM-dd HH:mm:ss.SSSSSS", tz)
+    text = C.utc_text(F.col("timestamp"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return src.select(K.checked_int(F.col("customer_id")).alias("customer_id"), text.alias("ts_text"),
                       K.utc_text_to_timestamp(text).alias("ts_back"))
 
@@ -87,11 +86,10 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update times as millisecond, second and compact UTC text (truncated, never rounded)."""
     tgt = load(spark, data_dir, "customer_target").filter(F.col("customer_id").isNotNull())
-    tz = C.session_zone(spark)
     u = F.col("updated_time")
-    return tgt.select("customer_id", C.utc_text(u, "yyyy-MM-dd HH:mm:ss.SSS", tz).alias("updated_ms"),
-                      C.utc_text(u, "yyyy-MM-dd HH:mm:ss", tz).alias("updated_s"),
-                      C.utc_text(u, "yyyyMMddHHmmss", tz).alias("updated_compact"))
+    return tgt.select("customer_id", C.utc_text(u, "yyyy-MM-dd HH:mm:ss.SSS").alias("updated_ms"),
+                      C.utc_text(u, "yyyy-MM-dd HH:mm:ss").alias("updated_s"),
+                      C.utc_text(u, "yyyyMMddHHmmss").alias("updated_compact"))
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
