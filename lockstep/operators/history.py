@@ -92,8 +92,9 @@ def version_history(history: DataFrame, load_col: str, keys: str | Sequence[str]
     """
     keys = resolve(history, parse_keys(keys))
     row = F.struct(*[col(c).alias(c) for c in payload])
+    # One exchange by key serves the de-duplication, the window and the grouping below.
     d = history.select(*[col(k) for k in keys], F.col(load_col).alias("_load"), row.alias("_row")) \
-        .dropDuplicates([*keys, "_load"])
+        .repartition(*[col(k) for k in keys]).dropDuplicates([*keys, "_load"])
     last_load = history.agg(F.max(load_col)).first()[0]
     w = Window.partitionBy(*[col(k) for k in keys]).orderBy("_load")
     prev_load = F.lag("_load").over(w)
@@ -124,7 +125,9 @@ def load_profile(history: DataFrame, load_col: str, keys: str | Sequence[str], t
     keys = resolve(history, parse_keys(keys))
     rest = [c for c in history.columns if c not in keys and c != load_col]
     allrow = F.struct(*[col(c).alias(c) for c in rest])
-    per = history.groupBy(F.col(load_col).alias("_load"), *[col(k) for k in keys]).agg(
+    # One exchange by key serves both the per-(load, key) aggregate and the window over loads.
+    per = history.repartition(*[col(k) for k in keys]).groupBy(F.col(load_col).alias("_load"),
+                                                                *[col(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("_n"), F.min(allrow).alias("_lo"), F.max(allrow).alias("_hi"),
         F.count_if(col(note_col).isNull()).alias("_null_notes"), F.min(time_col).alias("_first_extract"))
     row = F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(
