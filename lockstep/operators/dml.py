@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from lockstep.functions.columns import (
-    align_columns, as_timestamp, col, parse_keys, payload_columns, resolve, stamp_hard_audit, stamp_soft_audit,
+    align_columns, as_timestamp, col, parse_keys, payload_columns, q, resolve, stamp_hard_audit, stamp_soft_audit,
 )
 from lockstep.operators.diff import S, T, collapse_by_key, field, key_is_null, pair_by_key, present
 from lockstep.operators.sync import hard_sync_frame
@@ -265,5 +266,77 @@ def overwrite_merge_schema(spark: SparkSession, old: DataFrame, new: DataFrame)
 __all__ = [
     "update_where", "delete_where", "merge_upsert", "merge_update_all", "merge_insert_only",
     "merge_conditional_update", "merge_delete", "latest_per_key", "newest_per_key", "merge_newer_only",
-    "insert_values", "append_by_name", "can_up_cast", "overwrite_merge_schema", "payload_columns",
+    "insert_values", "append_by_name", "can_up_cast", "overwrite_merge_schema", "payload_columns", "Clause", "merge",
 ]
+
+
+@dataclass
+class Clause:
+    """One ``WHEN ... THEN`` clause of :func:`merge`.
+
+    ``action`` is ``"update"``, ``"delete"`` or ``"insert"``. ``condition`` and the values in
+    ``assign`` are Column expressions or SQL text over the struct columns ``source`` and
+    ``target`` (``"target.is_deleted = false"``, ``"source.email"``). An update or insert
+    without ``assign`` takes every source column by name (``UPDATE SET *`` / ``INSERT *``).
+    """
+
+    action: str
+    condition: Column | str | None = None
+    assign: Mapping[str, Column | str | object] | None = None
+
+
+def _expr(value) -> Column:
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        return F.expr(value)
+    return F.lit(value)
+
+
+def merge(target: DataFrame, source: DataFrame, keys: str | Sequence[str], matched: Sequence[Clause] = (),
+          not_matched: Sequence[Clause] = (), not_matched_by_source: Sequence[Clause] = ()) -> DataFrame:
+    """``MERGE INTO target USING source ON keys`` with ordered clause lists; returns the new target.
+
+    For every row the first clause whose condition holds decides what happens; a target row no
+    clause claims is kept, a source row no clause claims is not inserted. Identical repeated
+    source rows count once; two different source rows for one key raise (the merge would be
+    ambiguous). NULL keys never match. One full outer join, one projection, one filter.
+    """
+    keys = resolve(target, parse_keys(keys))
+    src = collapse_by_key(align_columns(source, target, cast=True), keys)
+    j = pair_by_key(src, target, keys).withColumnRenamed(S, "source").withColumnRenamed(T, "target")
+    has_s, has_t = F.col("source").isNotNull(), F.col("target").isNotNull()
+    groups = [(has_s & has_t, matched), (has_s & ~has_t, not_matched), (~has_s & has_t, not_matched_by_source)]
+    clauses: list[tuple[Column, Clause]] = []
+    for scope, group in groups:
+        for c in group:
+            if c.action not in ("update", "delete", "insert"):
+                raise ValueError(f"unknown merge action {c.action!r}")
+            cond = scope if c.condition is None else scope & F.coalesce(_expr(c.condition), F.lit(False))
+            clauses.append((cond, c))
+    pick = F.lit(-1)
+    for i in reversed(range(len(clauses))):
+        pick = F.when(clauses[i][0], F.lit(i)).otherwise(pick)
+    j = j.withColumn("_clause", pick)
+    types = {f.name: f.dataType for f in target.schema.fields}
+    out = []
+    for c in target.columns:
+        value = F.col(f"target.{q(c)}")
+        for i, (_, clause) in enumerate(clauses):
+            if clause.action == "delete":
+                continue
+            assign = {k.lower(): v for k, v in (clause.assign or {}).items()}
+            if clause.assign is None and c in src.columns:
+                new = F.col(f"source.{q(c)}")
+            elif c.lower() in assign:
+                new = _expr(assign[c.lower()]).cast(types[c])
+            elif clause.action == "insert":
+                new = F.lit(None).cast(types[c])
+            else:
+                continue
+            value = F.when(F.col("_clause") == i, new).otherwise(value)
+        out.append(value.alias(c))
+    deletes = [i for i, (_, cl) in enumerate(clauses) if cl.action == "delete"]
+    keep = (has_t & ~F.col("_clause").isin(deletes)) if deletes else has_t
+    keep = keep | (~has_t & (F.col("_clause") >= 0))
+    return j.filter(keep).select(*out)

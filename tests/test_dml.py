@@ -68,3 +68,29 @@ def test_append_by_name_drops_unknown_and_nulls_missing(spark):
     more = spark.createDataFrame([("b", 2, "feed")], "V string, k int, source string")
     out = dml.append_by_name(table, more)
     assert out.columns == ["k", "v", "phone"] and rows(out.filter("k = 2")) == [(2, "b", None)]
+
+
+def test_general_merge_agrees_with_the_specific_operators(spark, data_root):
+    from lockstep.plans.common import load
+    d = f"{data_root}/sf0.001"
+    tgt, src, stage = load(spark, d, "customer_target"), load(spark, d, "customer_source"), load(spark, d, "stage_customer")
+    update_all = dml.merge(tgt, src, "customer_id", matched=[dml.Clause("update")])
+    assert rows(update_all) == rows(dml.merge_update_all(tgt, src, "customer_id"))
+    tomb = dml.merge(tgt, src, "customer_id", not_matched_by_source=[dml.Clause(
+        "update", "target.is_deleted = false AND target.customer_id IS NOT NULL",
+        {"updated_time": F.lit(T), "is_deleted": True, "operation": "'deleted'"})])
+    assert rows(tomb) == rows(dml.merge_conditional_update(tgt, src, "customer_id", T))
+    deleted = dml.merge(stage, src, "customer_id", not_matched_by_source=[dml.Clause("delete")])
+    assert rows(deleted) == rows(stage.join(src.select("customer_id"), "customer_id", "left_semi"))
+
+
+def test_merge_clause_order_and_inserts(spark):
+    tgt = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (3, "c", 0)], "k int, v string, n int")
+    src = spark.createDataFrame([(1, "x"), (2, "y"), (4, "z"), (4, "z")], "k int, v string")
+    out = dml.merge(tgt, src, "k",
+                    matched=[dml.Clause("delete", "source.v = 'x'"), dml.Clause("update", None, {"n": "target.n + 1"})],
+                    not_matched=[dml.Clause("insert", None, {"k": "source.k", "v": "upper(source.v)"})])
+    assert rows(out) == [(2, "b", 1), (3, "c", 0), (4, "Z", None)]
+    with pytest.raises(Exception, match="conflicting"):
+        dml.merge(tgt, spark.createDataFrame([(1, "p"), (1, "q")], "k int, v string"), "k",
+                  matched=[dml.Clause("update")]).collect()
