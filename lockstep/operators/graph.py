@@ -14,15 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lockstep.session import checkpoint_root
+
 
 def connected_components(members: DataFrame, entity: str = "entity", value: str = "value") -> DataFrame:
     """Label every entity of ``members`` (entity, value) with the smallest entity id in its component.
 
     Entities whose value is NULL still get a label (their own id).
     """
-    spark = members.sparkSession
-    from lockstep.session import checkpoint_root
-    checkpoint_root(spark)
+    checkpoint_root(members.sparkSession)
     m = members.select(F.col(entity).alias("e"), F.col(value).alias("v")).filter(F.col("e").isNotNull())
     links = m.filter(F.col("v").isNotNull()).distinct().checkpoint(eager=True)
     labels = m.select("e").distinct().withColumn("label", F.col("e")).checkpoint(eager=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lockstep.functions.columns import parse_keys, stamp_hard_audit, utc
+from lockstep.functions.columns import parse_keys, stamp_hard_audit, stamp_soft_audit, utc
 from lockstep.operators import diff, graph, history, sketches, sync
 from lockstep.plans.common import fresh_table, load
 from lockstep.sources import tables
@@ -53,7 +53,6 @@ def _empty_stage(spark: SparkSession, df: DataFrame, job: str, mode: str) -> tab
     if mode == "hard":
         empty = stamp_hard_audit(empty, run_time(1))
     else:
-        from lockstep.functions.columns import stamp_soft_audit
         empty = stamp_soft_audit(empty, run_time(1))
     return fresh_table(spark, job, "claims_stage", empty.limit(0))
 

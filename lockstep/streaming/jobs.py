@@ -15,13 +15,13 @@ import datetime as _dt
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lockstep.functions.columns import as_timestamp, col, parse_keys, resolve
-from lockstep.operators.diff import key_is_null, pair_by_key, present, field, S, T
+from lockstep.operators.diff import S, T, field, key_is_null, pair_by_key, present
 from lockstep.operators.dml import latest_per_key
 from lockstep.sources.tables import VersionedTable
 
@@ -245,7 +245,6 @@ def _state_step(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFram
     repeats, replays); within the batch a key's loads are taken in order, the state supplying
     the previous load of the first one.
     """
-    from pyspark.sql import Window
     b = batch.distinct().join(state, "_key", "left").filter(
         F.col("last_load").isNull() | (F.col("load_id") > F.col("last_load")))
     w = Window.partitionBy("_key").orderBy("load_id")
