@@ -34,6 +34,24 @@ def key_is_null(keys: Sequence[str], alias: str | None = None) -> Column:
     return out
 
 
+def join_around_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A left-preserving equi-join (``left``, ``left_anti`` or ``left_semi``) on ``keys`` in which
+    left rows with a NULL key skip the shuffle.
+
+    Such rows can never match, yet a shuffle would send all of them to one task; here they are
+    passed around the join and unioned back (right-side columns NULL for a left join).
+    """
+    null_key = key_is_null(keys)
+    joined = left.filter(~null_key).join(right, list(keys), how)
+    if how == "left_semi":
+        return joined
+    bypass = left.filter(null_key)
+    if how == "left":
+        extra = [f for f in right.schema.fields if f.name not in keys]
+        bypass = bypass.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return joined.unionByName(bypass.select(*joined.columns))
+
+
 def collapse_by_key(df: DataFrame, keys: Sequence[str], validate: bool = True) -> DataFrame:
     """One row per key, for inputs whose repeated keys are identical copies.
 
@@ -139,7 +157,7 @@ def detect_deletes(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     """Target rows whose key the source lacks (only the source's key columns are read)."""
     tkeys = resolve(target, keys)
     sk = source.select(*[col(k).alias(t) for k, t in zip(resolve(source, keys), tkeys)])
-    return target.join(sk, tkeys, "left_anti")
+    return join_around_null_keys(target, sk, tkeys, "left_anti")
 
 
 def has_deletions(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from lockstep.functions.columns import (
     align_columns, as_timestamp, col, parse_keys, payload_columns, q, resolve, stamp_hard_audit, stamp_soft_audit,
 )
-from lockstep.operators.diff import S, T, collapse_by_key, field, key_is_null, pair_by_key, present
+from lockstep.operators.diff import S, T, collapse_by_key, field, join_around_null_keys, key_is_null, pair_by_key, present
 from lockstep.operators.sync import hard_sync_frame
 
 
@@ -69,7 +69,7 @@ def merge_update_all(target: DataFrame, source: DataFrame, keys: str | Sequence[
     """
     keys = resolve(target, parse_keys(keys))
     src = collapse_by_key(align_columns(source, target, cast=True), keys)
-    j = pair_by_key(src, target, keys, "right_outer")
+    j = pair_by_key(src, target.filter(~key_is_null(keys)), keys, "right_outer")
     hit = present(S)
     out = []
     for c in target.columns:
@@ -79,7 +79,8 @@ def merge_update_all(target: DataFrame, source: DataFrame, keys: str | Sequence[
             out.append(F.when(hit, field(S, c)).otherwise(field(T, c)).alias(c))
         else:
             out.append(field(T, c).alias(c))
-    return j.select(*out)
+    # NULL-key rows can never match; they skip the shuffle.
+    return j.select(*out).unionByName(target.filter(key_is_null(keys)))
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: str | Sequence[str],
@@ -105,7 +106,7 @@ def merge_conditional_update(target: DataFrame, source: DataFrame, keys: str | S
     keys = resolve(target, parse_keys(keys))
     skeys = source.select(*[col(k).alias(k) for k in resolve(source, keys)]).distinct() \
         .withColumn("_in_source", F.lit(True))
-    j = target.join(skeys, keys, "left")
+    j = join_around_null_keys(target, skeys, keys, "left")
     hit = (~key_is_null(keys)) & F.col("_in_source").isNull() & ~F.coalesce(col("is_deleted"), F.lit(False))
     ts = as_timestamp(run_ts)
     out = []
@@ -128,7 +129,7 @@ def merge_delete(target: DataFrame, deletions: DataFrame, keys: str | Sequence[s
     """
     keys = resolve(target, parse_keys(keys))
     dk = deletions.select(*[col(k).alias(k) for k in resolve(deletions, keys)])
-    return target.join(dk, keys, "left_anti")
+    return join_around_null_keys(target, dk, keys, "left_anti")
 
 
 def latest_per_key(df: DataFrame, keys: str | Sequence[str], order_by: str) -> DataFrame:

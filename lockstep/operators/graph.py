@@ -53,5 +53,5 @@ def shared_value_members(df: DataFrame, entity: str, values: dict, max_holders:
     m = m.filter(F.col("entity").isNotNull()).distinct()
     holders = m.filter(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("_holders"))
     linking = holders.filter(F.col("_holders") <= max_holders).select("value")
-    kept = m.join(linking, "value", "left_semi")
+    kept = m.filter(F.col("value").isNotNull()).join(linking, "value", "left_semi")
     return kept.unionByName(m.select("entity", F.lit(None).cast("string").alias("value")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.columns import align_columns, col, parse_keys, resolve
-from lockstep.operators.diff import key_is_null
+from lockstep.operators.diff import join_around_null_keys, key_is_null
 from lockstep.operators.sync import SyncResult, run_hard_sync
 from lockstep.sources.tables import VersionedTable
 
@@ -71,7 +71,8 @@ def split_batch(batch: DataFrame, target: DataFrame, keys: str | Sequence[str])
     The batch is projected on the columns it shares with ``target``; identical projected rows
     count once. Rows with a NULL key are quarantined as ``null_key``; every row of a key that
     has two different projected rows as ``conflicting_key``. Quarantined rows keep all their
-    original columns and repeats; accepted rows are the distinct projected rows.
+    original columns and repeats; accepted rows are the projected rows of the other keys (their
+    identical repeats are collapsed by the sync that applies them).
     """
     tkeys = resolve(target, parse_keys(keys))
     projected = align_columns(batch, target, cast=True)
@@ -80,12 +81,13 @@ def split_batch(batch: DataFrame, target: DataFrame, keys: str | Sequence[str])
     flags = projected.filter(~key_is_null(tkeys)).groupBy(*[col(k) for k in tkeys]).agg(
         (~F.min(packed).eqNullSafe(F.max(packed))).alias("_conflict"))
     bkeys = resolve(batch, tkeys)
-    labelled = batch.join(flags.select(*[col(k).alias(b) for k, b in zip(tkeys, bkeys)], "_conflict"), bkeys, "left")
+    labelled = join_around_null_keys(
+        batch, flags.select(*[col(k).alias(b) for k, b in zip(tkeys, bkeys)], "_conflict"), bkeys, "left")
     reason = F.when(key_is_null(bkeys), "null_key").when(F.col("_conflict"), "conflicting_key")
     quarantined = labelled.select(*[col(c) for c in batch.columns], reason.alias("reason")).filter(
         F.col("reason").isNotNull())
     good = flags.filter(~F.col("_conflict")).select(*[col(k) for k in tkeys])
-    accepted = projected.join(good, tkeys, "left_semi").distinct()
+    accepted = join_around_null_keys(projected, good, tkeys, "left_semi")
     return accepted, quarantined
 
 
