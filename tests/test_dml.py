@@ -94,3 +94,11 @@ def test_merge_clause_order_and_inserts(spark):
     with pytest.raises(Exception, match="conflicting"):
         dml.merge(tgt, spark.createDataFrame([(1, "p"), (1, "q")], "k int, v string"), "k",
                   matched=[dml.Clause("update")]).collect()
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti", "left_semi"])
+def test_null_key_bypass_equals_the_plain_join(spark, how):
+    from lockstep.operators.diff import join_around_null_keys
+    left = spark.createDataFrame([(1, "a"), (None, "n1"), (2, "b"), (None, "n2"), (3, "c")], "k int, v string")
+    right = spark.createDataFrame([(1, 10), (3, 30), (None, 0)], "k int, w int")
+    assert rows(join_around_null_keys(left, right, ["k"], how)) == rows(left.join(right, "k", how))
