@@ -15,7 +15,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
-                  app_name: str = "lockstep") -> SparkSession:
+                  app_name: str = "lockstep", driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Times are handled in UTC, adaptive execution may coalesce shuffle partitions and split
@@ -38,6 +38,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    if driver_memory:
+        # In local mode the driver JVM also runs every task, so this is the memory that matters.
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
