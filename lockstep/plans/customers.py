@@ -285,7 +285,9 @@ def sync_into_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     sync.archive_table_for(stage).overwrite(load(spark, data_dir, "stage_customer_deleted_rows"),
                                             {"operation": "land"}, version=0)
     clone = tables.shallow_clone(stage, f"{stage.root}_test_clone")
-    sync.run_hard_sync(clone, load(spark, data_dir, "customer_source"), CUSTOMER_KEY, RUN_TIME)
+    clone_archive = tables.VersionedTable(spark, f"{clone.root}/deleted_rows")
+    sync.run_hard_sync(clone, load(spark, data_dir, "customer_source"), CUSTOMER_KEY, RUN_TIME,
+                       archive=clone_archive)
     return clone.read()
 
 

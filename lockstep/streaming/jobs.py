@@ -54,11 +54,17 @@ def exactly_once(table: VersionedTable, apply: Callable[[DataFrame, DataFrame, i
 
 
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-               output_mode: str = "append") -> StreamingQuery:
-    """Process everything the source has now, in as many micro-batches as it takes, then stop."""
+               output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+    """Start the stream with ``foreachBatch(handle)``.
+
+    By default it processes everything the source holds now, in as many micro-batches as that
+    takes, and returns once done. Pass a trigger such as ``{"processingTime": "1 minute"}`` to
+    keep it running; the query is then returned while active.
+    """
     q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(handle).trigger(availableNow=True).start())
-    q.awaitTermination()
+         .foreachBatch(handle).trigger(**(trigger or {"availableNow": True})).start())
+    if trigger is None:
+        q.awaitTermination()
     return q
 
 
@@ -77,12 +83,12 @@ def upsert_latest(batch: DataFrame, current: DataFrame, keys: Sequence[str], ord
 
 
 def stream_latest(stream: DataFrame, table: VersionedTable, keys: str | Sequence[str], order_col: str,
-                  checkpoint: str) -> StreamingQuery:
+                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep ``table`` holding each key's row from its greatest ``order_col`` (e.g. load number)."""
     keys = parse_keys(keys)
     table.create_if_missing(stream.schema)
     handle = exactly_once(table, lambda b, cur, _: upsert_latest(b, cur, keys, order_col))
-    return run_to_end(stream, handle, checkpoint)
+    return run_to_end(stream, handle, checkpoint, trigger=trigger)
 
 
 # -- newer-wins upsert -----------------------------------------------------------------------
@@ -122,13 +128,13 @@ def upsert_newer(batch: DataFrame, stage: DataFrame, keys: Sequence[str], ts_col
 
 
 def stream_newer_upsert(stream: DataFrame, stage: VersionedTable, keys: str | Sequence[str], ts_col: str,
-                        checkpoint: str) -> StreamingQuery:
+                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert a feed into a hard-sync stage, newer rows winning; late and repeated rows are harmless."""
     keys = parse_keys(keys)
 
     def apply(batch: DataFrame, current: DataFrame, _: int) -> DataFrame:
         return upsert_newer(batch, current, keys, ts_col, _dt.datetime.now(_dt.timezone.utc))
-    return run_to_end(stream, exactly_once(stage, apply), checkpoint)
+    return run_to_end(stream, exactly_once(stage, apply), checkpoint, trigger=trigger)
 
 
 # -- change counts between consecutive loads --------------------------------------------------
@@ -172,7 +178,7 @@ def row_hash(columns: Sequence[str]) -> F.Column:
 
 
 def stream_load_changes(stream: DataFrame, table: VersionedTable, key: str, load_col: str,
-                        payload: Sequence[str], checkpoint: str) -> StreamingQuery:
+                        payload: Sequence[str], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Count, per load, the keys inserted, updated and unchanged relative to the previous load.
 
     The per-key state lives in Spark's state store and is updated incrementally, which suits
@@ -193,7 +199,7 @@ def stream_load_changes(stream: DataFrame, table: VersionedTable, key: str, load
     if not table.exists():
         table.create_if_missing(
             stream.sparkSession.createDataFrame([], "load_id int, kind string, n bigint").schema)
-    return run_to_end(events, exactly_once(table, apply, append=True), checkpoint)
+    return run_to_end(events, exactly_once(table, apply, append=True), checkpoint, trigger=trigger)
 
 
 def load_change_counts(events: DataFrame) -> DataFrame:
@@ -215,7 +221,7 @@ def load_change_counts(events: DataFrame) -> DataFrame:
 # -- hourly change counts ------------------------------------------------------------------------
 
 def stream_hourly_changes(stream: DataFrame, table: VersionedTable, key: str, time_col: str,
-                          checkpoint: str, lateness: str = "400 days") -> StreamingQuery:
+                          checkpoint: str, lateness: str = "400 days", trigger: dict | None = None) -> StreamingQuery:
     """Count distinct (key, time) changes per UTC hour of ``time_col``, late rows included.
 
     The watermark bounds the de-duplication and window state; ``lateness`` must cover the
@@ -233,7 +239,7 @@ def stream_hourly_changes(stream: DataFrame, table: VersionedTable, key: str, ti
         kept = current.join(batch.select("window_start"), "window_start", "left_anti")
         return kept.unionByName(batch)
     table.create_if_missing(stream.sparkSession.createDataFrame([], "window_start timestamp, changes bigint").schema)
-    return run_to_end(changes, exactly_once(table, apply), checkpoint, output_mode="update")
+    return run_to_end(changes, exactly_once(table, apply), checkpoint, output_mode="update", trigger=trigger)
 
 
 # -- change counts with a keyed state table ----------------------------------------------------
@@ -263,7 +269,7 @@ def _state_step(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def stream_load_changes_by_table(stream: DataFrame, state_table: VersionedTable, key: str, load_col: str,
-                                 payload: Sequence[str], checkpoint: str) -> StreamingQuery:
+                                 payload: Sequence[str], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Like :func:`stream_load_changes`, with the per-key state kept in a versioned table.
 
     Each micro-batch joins its rows with the state (JVM only, no Python worker), writes the new
@@ -285,7 +291,7 @@ def stream_load_changes_by_table(stream: DataFrame, state_table: VersionedTable,
                   events.groupBy("load_id", "kind").agg(F.count(F.lit(1)).alias("n")).collect()]
         state_table.overwrite(merged, {BATCH_INFO: batch_id, "operation": "stream_state", "counts": counts})
         events.unpersist()
-    return run_to_end(rows, handle, checkpoint)
+    return run_to_end(rows, handle, checkpoint, trigger=trigger)
 
 
 def counts_from_state_log(state_table: VersionedTable) -> DataFrame:
