@@ -70,27 +70,37 @@ def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
 
 # -- latest row per key ----------------------------------------------------------------------
 
-def upsert_latest(batch: DataFrame, current: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Merge a batch into the current table keeping, per key, the row with the greatest ``order_col``.
+def stream_latest(stream: DataFrame, table: VersionedTable, keys: str | Sequence[str], order_col: str,
+                  checkpoint: str, trigger: dict | None = None, compact_every: int = 8) -> StreamingQuery:
+    """Keep ``table`` answering "each key's row from its greatest ``order_col``" (e.g. load number).
 
-    Nothing is deleted. Identical repeats collapse, and the result does not depend on how the
-    rows were split into batches.
+    Merge on read: a micro-batch appends only its newest row per key (idempotently, keyed by the
+    batch id), so its cost follows the batch, not the table; :func:`read_latest` resolves the
+    newest row per key when reading. Every ``compact_every`` parts the table is rewritten as a
+    single part holding one row per key, which bounds the read cost.
     """
-    newest = latest_per_key(batch, keys, order_col)
-    j = pair_by_key(newest, current, keys)
-    take_new = ~present(T) | (present(S) & (field(S, order_col) >= field(T, order_col)))
-    return j.select(*[F.when(take_new, field(S, c)).otherwise(field(T, c)).alias(c) for c in current.columns])
-
-
-def stream_latest(stream: DataFrame, table: VersionedTable, keys: str | Sequence[str], order_col: str,
-                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``table`` holding each key's row from its greatest ``order_col`` (e.g. load number)."""
     keys = parse_keys(keys)
     table.create_if_missing(stream.schema)
-    handle = exactly_once(table, lambda b, cur, _: upsert_latest(b, cur, keys, order_col))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= last_batch(table):
+            return
+        newest = latest_per_key(batch, keys, order_col)
+        info = {BATCH_INFO: batch_id}
+        if len(table.manifest()["parts"]) + 1 >= compact_every:
+            table.overwrite(latest_per_key(table.read().unionByName(newest), keys, order_col),
+                            dict(info, operation="stream_compact"))
+        else:
+            table.append(newest, batch=f"stream-{batch_id}", info=dict(info, operation="stream_append"))
     return run_to_end(stream, handle, checkpoint, trigger=trigger)
 
 
+def read_latest(table: VersionedTable, keys: str | Sequence[str], order_col: str,
+                version: int | None = None) -> DataFrame:
+    """One row per key from a table kept by :func:`stream_latest`: the row with the greatest ``order_col``."""
+    return latest_per_key(table.read(version), parse_keys(keys), order_col)
+
+
 # -- newer-wins upsert -----------------------------------------------------------------------
 
 def upsert_newer(batch: DataFrame, stage: DataFrame, keys: Sequence[str], ts_col: str,
