@@ -21,7 +21,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.functions.columns import col, payload_columns, q, resolve, rows_differ, shared_columns
+from lockstep.functions.columns import col, parse_keys, payload_columns, q, resolve, rows_differ, shared_columns
 
 S = "_s"
 T = "_t"
@@ -183,18 +183,20 @@ def any_column_differs(source: DataFrame, target: DataFrame, keys: Sequence[str]
     return j.select(*[col(k) for k in keys], payload_differs(tnames, True, snames).alias("differs"))
 
 
-def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str], ignore_columns: Iterable[str] = (),
+def change_feed(old: DataFrame, new: DataFrame, keys: str | Sequence[str], ignore_columns: Iterable[str] = (),
                 change_column: str = "change_type") -> DataFrame:
     """Row changes that turn ``old`` into ``new``, keyed by ``keys``.
 
     Keys only in ``new`` give an ``insert`` row, keys only in ``old`` a ``delete`` row, and keys
     whose payload differs an ``update_preimage`` (old values) and an ``update_postimage`` (new
-    values). Both versions must hold one row per key (identical repeats are collapsed). One join,
-    then one ``inline`` of zero to two rows per key.
+    values). Both versions must hold one row per non-NULL key (identical repeats are collapsed);
+    rows with a NULL key are compared as a multiset and reported as plain deletes and inserts.
+    One join, then one ``inline`` of zero to two rows per key.
     """
-    keys = resolve(new, keys)
-    o = collapse_by_key(old.select(*[col(c) for c in resolve(old, new.columns)]).toDF(*new.columns), keys)
-    n = collapse_by_key(new, keys)
+    keys = resolve(new, parse_keys(keys))
+    old = old.select(*[col(c) for c in resolve(old, new.columns)]).toDF(*new.columns)
+    o = collapse_by_key(old.filter(~key_is_null(keys)), keys)
+    n = collapse_by_key(new.filter(~key_is_null(keys)), keys)
     names = payload_columns(new, keys, ignore_columns)
     j = pair_by_key(n, o, keys)
 
@@ -206,4 +208,9 @@ def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str], ignore_colu
     rows = (F.when(~present(T), F.array(image(S, "insert")))
             .when(~present(S), F.array(image(T, "delete")))
             .otherwise(F.array(image(T, "update_preimage"), image(S, "update_postimage"))))
-    return touched.select(F.inline(rows))
+    keyed = touched.select(F.inline(rows))
+    # Rows with a NULL key cannot be followed by key: they are compared as a multiset.
+    o_null, n_null = old.filter(key_is_null(keys)), new.filter(key_is_null(keys))
+    gone = o_null.exceptAll(n_null).withColumn(change_column, F.lit("delete"))
+    came = n_null.exceptAll(o_null).withColumn(change_column, F.lit("insert"))
+    return keyed.unionByName(gone).unionByName(came)

@@ -272,6 +272,12 @@ def sync_run_report(spark: SparkSession, data_dir: str, key_string: str = " cust
     return spark.createDataFrame(rows, sync.REPORT_SCHEMA)
 
 
+def stage_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row changes the nightly hard sync made to the stage, read from its version log."""
+    stage, _, result = _hard_synced(spark, data_dir, "stage_change_feed")
+    return tables.table_changes(stage, CUSTOMER_KEY, result.version - 1, result.version)
+
+
 def restore_target_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo a soft sync by restoring the version before it; later versions stay readable."""
     target, _ = _soft_synced(spark, data_dir, "restore_target_version")
