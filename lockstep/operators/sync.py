@@ -309,3 +309,28 @@ def archive_vanished(stage: VersionedTable, archive: VersionedTable, source: Dat
     aligned = rows.select(*[col(c) for c in archive.schema().fieldNames()])
     return archive.append(aligned, batch=f"stage-v{base}@{run_ts.isoformat()}",
                           info={"operation": "archive", "stage_version": base})
+
+
+def _as_frame(spark, table) -> DataFrame:
+    """A DataFrame for a versioned-table root, a catalog table name or a DataFrame."""
+    if isinstance(table, DataFrame):
+        return table
+    if isinstance(table, VersionedTable):
+        return table.read()
+    if "/" in table or ":" in table:
+        return VersionedTable(spark, table).read()
+    return spark.table(table)
+
+
+def sync_into_stage(source_df: DataFrame, primary_key: str | Sequence[str], source_table, target_table,
+                    run_ts: _dt.datetime | None = None) -> SyncResult:
+    """Hard-sync a curated batch into a stage table, taking deletions from the full source table.
+
+    ``primary_key`` may name several columns separated by commas. ``source_table`` is a catalog
+    table name, a versioned-table root or a DataFrame; ``target_table`` is a versioned-table root
+    (or :class:`VersionedTable`). New and changed rows of ``source_df`` are upserted, and stage
+    keys missing from ``source_table`` are archived to ``<target>_deleted_rows`` and removed.
+    """
+    spark = source_df.sparkSession
+    stage = target_table if isinstance(target_table, VersionedTable) else VersionedTable(spark, target_table)
+    return run_hard_sync(stage, source_df, primary_key, run_ts, key_source=_as_frame(spark, source_table))

@@ -210,3 +210,14 @@ def test_second_identical_sync_changes_nothing(spark, scratch):
     res = sync.run_hard_sync(t, src, "k", T2)
     assert res.counts["inserted"] == res.counts["updated"] == res.counts["deleted"] == 0
     assert sorted(map(tuple, t.read().collect())) == first
+
+
+def test_sync_into_stage_takes_deletions_from_the_source_table(spark, scratch):
+    stage = hard_table(spark, f"{scratch}/stage", [(1, "a"), (2, "b"), (3, "c")])
+    source = VersionedTable(spark, f"{scratch}/source")
+    source.overwrite(frame(spark, [(1, "a"), (2, "b2"), (4, "d")]))
+    batch = frame(spark, [(2, "b2"), (4, "d")])
+    res = sync.sync_into_stage(batch, "k", source.root, stage.root, T1)
+    assert {k: r["v"] for k, r in by_key(stage.read()).items()} == {1: "a", 2: "b2", 4: "d"}
+    assert [r["k"] for r in sync.archive_table_for(stage).read().collect()] == [3]
+    assert res.counts["inserted"] == 1 and res.counts["updated"] == 1 and res.counts["deleted"] == 1
