@@ -4,7 +4,8 @@ Entities (say customers) are linked when they share an attribute value (an e-mai
 phone number). Rather than emitting every pair of entities that share a value, the graph is kept
 bipartite: entity -> value memberships. Each round gives every value the smallest label among
 its members and every entity the smallest label among its values, so labels move two hops per
-round; rounds continue until no label changes. Every round's labels are checkpointed to the
+round, and then lets every entity take the label of its label (pointer jumping), which halves
+long label chains; rounds continue until no label changes. Every round's labels are checkpointed to the
 shared checkpoint folder, which cuts the lineage and lets a lost executor recompute only one
 round.
 """
@@ -29,9 +30,12 @@ def connected_components(members: DataFrame, entity: str = "entity", value: str
     while True:
         value_label = links.join(labels, "e").groupBy("v").agg(F.min("label").alias("vl"))
         pulled = links.join(value_label, "v").groupBy("e").agg(F.min("vl").alias("pl"))
-        nxt = labels.join(pulled, "e", "left").select(
-            "e", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-            (F.col("pl") < F.col("label")).alias("_moved")).checkpoint(eager=True)
+        stepped = labels.join(pulled, "e", "left").select(
+            "e", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
+        # Pointer jumping: adopt the label of your label, which halves label chains each round.
+        jumped = stepped.join(stepped.select(F.col("e").alias("label"), F.col("label").alias("ll")), "label", "left")
+        nxt = labels.join(jumped.select("e", F.least("label", F.coalesce("ll", "label")).alias("new")), "e").select(
+            "e", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_moved")).checkpoint(eager=True)
         moved = nxt.filter(F.col("_moved")).limit(1).count()
         labels = nxt.select("e", "label")
         if moved == 0:
