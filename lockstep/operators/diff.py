@@ -102,6 +102,28 @@ def pair_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str], how:
                     F.col(S), F.col(T))
 
 
+def pair_small_source(source: DataFrame, target: DataFrame, keys: Sequence[str],
+                      broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Like :func:`pair_by_key` (full outer), for a source that is usually much smaller than the target.
+
+    When the source has at most ``broadcast_rows`` rows (checked by counting at most that many
+    plus one), the target streams past a broadcast of it without being shuffled, and only the
+    target's key columns are shuffled to find the source keys it lacks. Otherwise one full
+    outer join. Source keys must be unique and non-NULL.
+    """
+    tkeys = resolve(target, keys)
+    if broadcast_rows <= 0 or source.limit(broadcast_rows + 1).count() > broadcast_rows:
+        return pair_by_key(source, target, keys)
+    skeys = resolve(source, keys)
+    s = source.select(*[col(k).alias(t) for k, t in zip(skeys, tkeys)], F.struct(*[col(c) for c in source.columns]).alias(S))
+    t_struct = F.struct(*[col(c) for c in target.columns])
+    matched = target.join(F.broadcast(s), tkeys, "left").select(*[col(k) for k in tkeys], S, t_struct.alias(T))
+    t_type = target.select(t_struct.alias(T)).schema[T].dataType
+    fresh = s.join(target.select(*[col(k) for k in tkeys]), tkeys, "left_anti").select(
+        *[col(k) for k in tkeys], S, F.lit(None).cast(t_type).alias(T))
+    return matched.unionByName(fresh)
+
+
 def field(side: str, name: str) -> Column:
     return F.col(f"{side}.{q(name)}")
 

@@ -18,7 +18,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 from lockstep.functions.columns import (
     align_columns, as_timestamp, col, parse_keys, payload_columns, q, resolve, stamp_hard_audit, stamp_soft_audit,
 )
-from lockstep.operators.diff import S, T, collapse_by_key, field, join_around_null_keys, key_is_null, pair_by_key, present
+from lockstep.operators.diff import (
+    S, T, collapse_by_key, field, join_around_null_keys, key_is_null, pair_by_key, pair_small_source, present,
+)
 from lockstep.operators.sync import hard_sync_frame
 
 
@@ -182,13 +184,14 @@ def merge_newer_only(stage: DataFrame, batch: DataFrame, keys: str | Sequence[st
 
     Per key the newest batch row is taken (keys whose newest rows disagree are skipped); it
     replaces a stage row only when strictly newer. New keys are inserted; stage-only keys stay.
-    Hard-sync audit values are applied to changed and new rows.
+    Hard-sync audit values are applied to changed and new rows. A batch much smaller than the
+    stage is broadcast (after a bounded count), so the stage itself is not shuffled.
     """
     keys = resolve(stage, parse_keys(keys))
     aligned = align_columns(batch, stage, cast=True)
     ts_name = resolve(stage, [ts_col])[0]
     win = newest_per_key(aligned, keys, ts_name, aligned.columns)
-    j = pair_by_key(win, stage, keys)
+    j = pair_small_source(win, stage, keys)
     types = {f.name: f.dataType for f in stage.schema.fields}
     ins = ~present(T)
     newer = present(S) & present(T) & (field(S, ts_name) > field(T, ts_name))
