@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 from lockstep.functions.columns import (
     align_columns, as_timestamp, col, parse_keys, payload_columns, resolve, resolve_run_ts,
 )
-from lockstep.operators.diff import S, T, collapse_by_key, field, key_is_null, pair_by_key, present, rows_differ
+from lockstep.operators.diff import (
+    S, T, collapse_by_key, field, key_is_null, pair_by_key, pair_small_source, present, rows_differ,
+)
 from lockstep.sources.tables import VersionedTable, read_parts
 
 CHANGE = "_change"
@@ -118,7 +120,7 @@ def soft_sync_frame(source: DataFrame, target: DataFrame, keys: str | Sequence[s
 def hard_sync_frame(source: DataFrame, stage: DataFrame, keys: str | Sequence[str], run_ts: _dt.datetime,
                     key_source: DataFrame | None = None, null_safe: bool = True,
                     ignore_columns: Iterable[str] = (), validate: bool = True,
-                    delete_missing: bool = True) -> DataFrame:
+                    delete_missing: bool = True, broadcast_rows: int = 1_000_000) -> DataFrame:
     """The hard-synced stage rows and the rows to archive, told apart by ``_dest``.
 
     Rows with ``_dest = 'stage'`` are the new stage; rows with ``_dest = 'archive'`` are the
@@ -126,21 +128,38 @@ def hard_sync_frame(source: DataFrame, stage: DataFrame, keys: str | Sequence[st
     ``row_inserted_time`` kept). New and changed source rows are upserted first; a key is then
     kept only if ``key_source`` (the source itself by default) holds it, so with a partial
     ``source`` batch a new key missing from ``key_source`` is inserted and archived in one run.
+
+    With ``key_source``, when the batch and the set of vanished stage keys both hold at most
+    ``broadcast_rows`` rows (each checked by a bounded count), the stage streams past broadcasts
+    of them and only key columns are shuffled; otherwise the stage is joined by key.
     """
     keys, src, compared = _prepare(source, stage, keys, ignore_columns, validate)
     types = {f.name: f.dataType for f in stage.schema.fields}
     ts = as_timestamp(run_ts)
     tgt = stage
+    gone_flag = None
     if key_source is not None and delete_missing:
         kset = key_source.select(*[col(k).alias(k) for k in resolve(key_source, keys)]).distinct() \
             .withColumn("_kept", F.lit(True))
         src = src.join(kset, keys, "left")
-        tgt = stage.join(kset, keys, "left")
-    j = pair_by_key(src, tgt, keys)
+        gone = _small_or_none(stage.select(*[col(k) for k in keys]).join(kset, keys, "left_anti"), broadcast_rows) \
+            if _is_small(src, broadcast_rows) else None
+        if gone is not None:
+            # Small batch and few vanished keys: the stage is never shuffled.
+            tgt = stage.join(F.broadcast(gone.withColumn("_gone", F.lit(True))), keys, "left")
+            gone_flag = F.coalesce(field(T, "_gone"), F.lit(False))
+            j = pair_small_source(src, tgt, keys, broadcast_rows)
+        else:
+            tgt = stage.join(kset, keys, "left")
+            j = pair_by_key(src, tgt, keys)
+    else:
+        j = pair_by_key(src, tgt, keys)
 
     differs = rows_differ([field(S, c) for c in compared], [field(T, c) for c in compared], null_safe)
     if not delete_missing:
         kept = F.lit(True)
+    elif gone_flag is not None:
+        kept = F.when(present(T), ~gone_flag).otherwise(F.coalesce(field(S, "_kept"), F.lit(False)))
     elif key_source is not None:
         kept = F.coalesce(field(S, "_kept"), field(T, "_kept"), F.lit(False))
     else:
@@ -169,6 +188,14 @@ def hard_sync_frame(source: DataFrame, stage: DataFrame, keys: str | Sequence[st
     return j.select(*out, F.when(keep, "stage").otherwise("archive").alias(DEST), change.alias(CHANGE))
 
 
+def _is_small(df: DataFrame, max_rows: int) -> bool:
+    return max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows
+
+
+def _small_or_none(df: DataFrame, max_rows: int) -> DataFrame | None:
+    return df if _is_small(df, max_rows) else None
+
+
 def _count_changes(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     metrics = [F.count_if(F.col(CHANGE) == k).alias(k) for k in CHANGE_KINDS]

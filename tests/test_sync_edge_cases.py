@@ -221,3 +221,15 @@ def test_sync_into_stage_takes_deletions_from_the_source_table(spark, scratch):
     assert {k: r["v"] for k, r in by_key(stage.read()).items()} == {1: "a", 2: "b2", 4: "d"}
     assert [r["k"] for r in sync.archive_table_for(stage).read().collect()] == [3]
     assert res.counts["inserted"] == 1 and res.counts["updated"] == 1 and res.counts["deleted"] == 1
+
+
+def test_partial_batch_broadcast_and_join_paths_agree(spark, data_root):
+    from lockstep.plans.common import load
+    d = f"{data_root}/sf0.001"
+    stage, batch, source = load(spark, d, "stage_customer"), load(spark, d, "customer_batch"), load(spark, d, "customer_source")
+    accepted = batch.filter("customer_id IS NOT NULL").drop("source_system").dropDuplicates(["customer_id"])
+    fast = sync.hard_sync_frame(accepted, stage, "customer_id", T1, key_source=source)
+    slow = sync.hard_sync_frame(accepted, stage, "customer_id", T1, key_source=source, broadcast_rows=0)
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert fast.count() == slow.count() and fast.exceptAll(slow).count() == 0
