@@ -103,16 +103,17 @@ def pair_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str], how:
 
 
 def pair_small_source(source: DataFrame, target: DataFrame, keys: Sequence[str],
-                      broadcast_rows: int = 1_000_000) -> DataFrame:
+                      broadcast_rows: int = 1_000_000, known_small: bool = False) -> DataFrame:
     """Like :func:`pair_by_key` (full outer), for a source that is usually much smaller than the target.
 
     When the source has at most ``broadcast_rows`` rows (checked by counting at most that many
     plus one), the target streams past a broadcast of it without being shuffled, and only the
     target's key columns are shuffled to find the source keys it lacks. Otherwise one full
-    outer join. Source keys must be unique and non-NULL.
+    outer join. Source keys must be unique and non-NULL. ``known_small`` skips the count when the
+    caller has already checked the source against the same bound.
     """
     tkeys = resolve(target, keys)
-    if broadcast_rows <= 0 or source.limit(broadcast_rows + 1).count() > broadcast_rows:
+    if not known_small and (broadcast_rows <= 0 or source.limit(broadcast_rows + 1).count() > broadcast_rows):
         return pair_by_key(source, target, keys)
     skeys = resolve(source, keys)
     s = source.select(*[col(k).alias(t) for k, t in zip(skeys, tkeys)], F.struct(*[col(c) for c in source.columns]).alias(S))

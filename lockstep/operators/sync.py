@@ -148,7 +148,7 @@ def hard_sync_frame(source: DataFrame, stage: DataFrame, keys: str | Sequence[st
             # Small batch and few vanished keys: the stage is never shuffled.
             tgt = stage.join(F.broadcast(gone.withColumn("_gone", F.lit(True))), keys, "left")
             gone_flag = F.coalesce(field(T, "_gone"), F.lit(False))
-            j = pair_small_source(src, tgt, keys, broadcast_rows)
+            j = pair_small_source(src, tgt, keys, broadcast_rows, known_small=True)
         else:
             tgt = stage.join(kset, keys, "left")
             j = pair_by_key(src, tgt, keys)
