@@ -33,7 +33,8 @@ from lockstep.functions.columns import (
     align_columns, as_timestamp, col, parse_keys, payload_columns, resolve, resolve_run_ts,
 )
 from lockstep.operators.diff import (
-    S, T, collapse_by_key, field, key_is_null, pair_by_key, pair_small_source, present, rows_differ,
+    BIG_TABLE_BYTES, S, T, collapse_by_key, estimated_bytes, field, key_is_null, pair_by_key, pair_small_source,
+    present, rows_differ,
 )
 from lockstep.sources.tables import VersionedTable, read_parts
 
@@ -120,7 +121,8 @@ def soft_sync_frame(source: DataFrame, target: DataFrame, keys: str | Sequence[s
 def hard_sync_frame(source: DataFrame, stage: DataFrame, keys: str | Sequence[str], run_ts: _dt.datetime,
                     key_source: DataFrame | None = None, null_safe: bool = True,
                     ignore_columns: Iterable[str] = (), validate: bool = True,
-                    delete_missing: bool = True, broadcast_rows: int = 1_000_000) -> DataFrame:
+                    delete_missing: bool = True, broadcast_rows: int = 1_000_000,
+                    big_target_bytes: int = BIG_TABLE_BYTES) -> DataFrame:
     """The hard-synced stage rows and the rows to archive, told apart by ``_dest``.
 
     Rows with ``_dest = 'stage'`` are the new stage; rows with ``_dest = 'archive'`` are the
@@ -129,9 +131,10 @@ def hard_sync_frame(source: DataFrame, stage: DataFrame, keys: str | Sequence[st
     kept only if ``key_source`` (the source itself by default) holds it, so with a partial
     ``source`` batch a new key missing from ``key_source`` is inserted and archived in one run.
 
-    With ``key_source``, when the batch and the set of vanished stage keys both hold at most
-    ``broadcast_rows`` rows (each checked by a bounded count), the stage streams past broadcasts
-    of them and only key columns are shuffled; otherwise the stage is joined by key.
+    With ``key_source`` and a stage estimated at ``big_target_bytes`` or more, when the batch and
+    the set of vanished stage keys both hold at most ``broadcast_rows`` rows (each checked by a
+    bounded count), the stage streams past broadcasts of them and only key columns are shuffled;
+    otherwise the stage is joined by key.
     """
     keys, src, compared = _prepare(source, stage, keys, ignore_columns, validate)
     types = {f.name: f.dataType for f in stage.schema.fields}
@@ -142,8 +145,9 @@ def hard_sync_frame(source: DataFrame, stage: DataFrame, keys: str | Sequence[st
         kset = key_source.select(*[col(k).alias(k) for k in resolve(key_source, keys)]).distinct() \
             .withColumn("_kept", F.lit(True))
         src = src.join(kset, keys, "left")
+        big = estimated_bytes(stage) >= big_target_bytes
         gone = _small_or_none(stage.select(*[col(k) for k in keys]).join(kset, keys, "left_anti"), broadcast_rows) \
-            if _is_small(src, broadcast_rows) else None
+            if big and _is_small(src, broadcast_rows) else None
         if gone is not None:
             # Small batch and few vanished keys: the stage is never shuffled.
             tgt = stage.join(F.broadcast(gone.withColumn("_gone", F.lit(True))), keys, "left")

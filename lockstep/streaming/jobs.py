@@ -104,22 +104,23 @@ def read_latest(table: VersionedTable, keys: str | Sequence[str], order_col: str
 # -- newer-wins upsert -----------------------------------------------------------------------
 
 def upsert_newer(batch: DataFrame, stage: DataFrame, keys: Sequence[str], ts_col: str,
-                 batch_time: _dt.datetime, broadcast_rows: int = 1_000_000) -> DataFrame:
+                 batch_time: _dt.datetime, broadcast_rows: int = 1_000_000, big_stage_bytes: int = 1 << 30) -> DataFrame:
     """Apply a batch to a hard-sync stage where strictly newer by ``ts_col``.
 
     Rows with a NULL key are dropped. Per key the batch row with the greatest ``ts_col`` is
     taken; it replaces the stage row only when strictly newer (the stage wins ties). Changed and
     new rows get ``row_updated_time`` (and, for new keys, ``row_inserted_time``) = ``batch_time``.
 
-    When the batch's newest rows number at most ``broadcast_rows`` (checked), the stage streams
-    past a broadcast of them without being shuffled, and only its key column is shuffled to find
-    the new keys; larger batches take one full outer join.
+    For a stage estimated at ``big_stage_bytes`` or more, when the batch's newest rows number at
+    most ``broadcast_rows`` (checked), the stage streams past a broadcast of them without being
+    shuffled, and only its key column is shuffled to find the new keys; otherwise one full outer
+    join.
     """
     keys = resolve(stage, keys)
     shared = [c for c in stage.columns if c.lower() in {b.lower() for b in batch.columns}]
     b = batch.select(*[col(c) for c in resolve(batch, shared)]).toDF(*shared).filter(~key_is_null(keys))
     newest = latest_per_key(b, keys, ts_col)
-    j = pair_small_source(newest, stage, keys, broadcast_rows)
+    j = pair_small_source(newest, stage, keys, broadcast_rows, big_target_bytes=big_stage_bytes)
     types = {f.name: f.dataType for f in stage.schema.fields}
     ins = ~present(T)
     newer = present(S) & present(T) & (field(S, ts_col) > field(T, ts_col))

@@ -228,7 +228,7 @@ def test_partial_batch_broadcast_and_join_paths_agree(spark, data_root):
     d = f"{data_root}/sf0.001"
     stage, batch, source = load(spark, d, "stage_customer"), load(spark, d, "customer_batch"), load(spark, d, "customer_source")
     accepted = batch.filter("customer_id IS NOT NULL").drop("source_system").dropDuplicates(["customer_id"])
-    fast = sync.hard_sync_frame(accepted, stage, "customer_id", T1, key_source=source)
+    fast = sync.hard_sync_frame(accepted, stage, "customer_id", T1, key_source=source, big_target_bytes=0)
     slow = sync.hard_sync_frame(accepted, stage, "customer_id", T1, key_source=source, broadcast_rows=0)
     plan = fast._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
