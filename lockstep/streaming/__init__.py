@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep tables in step with a feed of rows."""
