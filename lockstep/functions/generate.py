@@ -53,12 +53,18 @@ def draw_py(seed: int, field: str, ident: int) -> int:
 
 
 def pick_udf(seed: int, field: str, items: list[str]):
-    """The same pick as :func:`pick`, as an Arrow-batched pandas UDF."""
+    """The same pick as :func:`pick`, as an Arrow-batched pandas UDF.
+
+    The function is self-contained (it only uses ``hashlib`` and its captured values), so it
+    travels to Python workers by value and needs no package installed there.
+    """
     values = list(items)
+    prefix = f"{seed}:{field}:"
 
     @F.pandas_udf("string")
     def _pick(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: values[draw_py(seed, field, int(i)) % len(values)])
+        return ids.map(lambda i: values[int(hashlib.md5(f"{prefix}{int(i)}".encode()).hexdigest()[:8], 16)
+                                        % len(values)])
 
     return _pick
 
