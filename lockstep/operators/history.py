@@ -113,6 +113,26 @@ def version_history(history: DataFrame, load_col: str, keys: str | Sequence[str]
                       F.col("valid_to").isNull().alias("is_current"))
 
 
+def transitions(history: DataFrame, load_col: str, keys: str | Sequence[str], value: Column,
+                value_name: str = "value") -> DataFrame:
+    """Per load, how many keys moved from one value to another since the previous load.
+
+    Only keys present in both load k-1 and load k count, and only when the value changed (NULL
+    counts as a value). Output: ``load_col``, ``from_<value_name>``, ``to_<value_name>``, ``keys``.
+    One exchange by key serves the de-duplication and the window; the final count is partially
+    aggregated, so a very common transition does not pile up in one task.
+    """
+    keys = resolve(history, parse_keys(keys))
+    d = history.select(*[col(k) for k in keys], F.col(load_col).alias("_load"), value.alias("_v")) \
+        .repartition(*[col(k) for k in keys]).dropDuplicates([*keys, "_load"])
+    w = Window.partitionBy(*[col(k) for k in keys]).orderBy("_load")
+    moved = d.select("_load", F.lag("_load").over(w).alias("_prev_load"), F.lag("_v").over(w).alias("_from"),
+                     F.col("_v").alias("_to")) \
+        .filter((F.col("_prev_load") == F.col("_load") - 1) & ~F.col("_from").eqNullSafe(F.col("_to")))
+    return moved.groupBy(F.col("_load").alias(load_col), F.col("_from").alias(f"from_{value_name}"),
+                         F.col("_to").alias(f"to_{value_name}")).agg(F.count(F.lit(1)).alias("keys"))
+
+
 def load_profile(history: DataFrame, load_col: str, keys: str | Sequence[str], time_col: str,
                  updated_col: str, payload: Sequence[str], note_col: str) -> DataFrame:
     """Per load: rows, distinct keys, repeated rows, late changed rows and NULL notes.
@@ -177,5 +197,6 @@ def compare_tables(source: DataFrame, clone: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_in_clone"))
 
 
-__all__ = ["payload_of", "load_numbers", "applied_loads", "replay", "as_of", "version_history", "load_profile",
+__all__ = ["payload_of", "load_numbers", "applied_loads", "replay", "as_of", "version_history", "transitions",
+           "load_profile",
            "compare_tables", "archive_table_for"]

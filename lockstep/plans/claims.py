@@ -158,6 +158,13 @@ def claims_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                 "adjuster_note")
 
 
+def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract, how many claims moved between statuses (upper-cased, trimmed) since the previous one."""
+    df = claims(spark, data_dir)
+    out = history.transitions(df, LOAD, [CLAIM_KEY], F.upper(F.trim(F.col("status"))), "status")
+    return out.withColumnRenamed("keys", "claims")
+
+
 def _latest(df: DataFrame) -> DataFrame:
     latest = df.agg(F.max(LOAD)).first()[0]
     return df.filter(F.col(LOAD) == latest)

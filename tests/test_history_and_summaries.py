@@ -124,3 +124,14 @@ def test_heavy_hitters_are_exact_above_the_support(spark):
     n = len(values)
     assert set(got) == {7, 8}
     assert abs(got[7] - 3000 / n) < 1e-12 and abs(got[8] - 200 / n) < 1e-12
+
+
+def test_transitions_count_moves_between_consecutive_loads(spark):
+    # Made-up statuses: key 1 moves OPEN->CLOSED at load 2, key 2 skips load 2 (no transition),
+    # key 3 repeats a row and moves PENDING->OPEN at load 3.
+    rows = [(1, 1, "OPEN"), (1, 2, "CLOSED"), (2, 1, "OPEN"), (2, 3, "CLOSED"),
+            (3, 2, "PENDING"), (3, 2, "PENDING"), (3, 3, "OPEN"), (4, 1, None), (4, 2, "OPEN")]
+    h = spark.createDataFrame(rows, "k int, load_id int, status string")
+    got = sorted(map(tuple, history.transitions(h, "load_id", ["k"], F.col("status"), "status").collect()),
+                 key=repr)
+    assert got == sorted([(2, "OPEN", "CLOSED", 1), (3, "PENDING", "OPEN", 1), (2, None, "OPEN", 1)], key=repr)
