@@ -418,26 +418,27 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- generated customers -----------------------------------------------------------------------
 
-def _distinct_ids(spark: SparkSession, data_dir: str) -> int:
+def distinct_customer_count(spark: SparkSession, data_dir: str) -> int:
+    """Number of distinct non-NULL customer ids in the source: the size of the generated tables."""
     src = load(spark, data_dir, "customer_source")
     return src.filter(F.col(CUSTOMER_KEY).isNotNull()).select(CUSTOMER_KEY).distinct().count()
 
 
 def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many synthetic customers as the source has distinct ids."""
-    return G.generate_customers(spark.range(_distinct_ids(spark, data_dir)), SEED, LOAD_TIME)
+    return G.generate_customers(spark.range(distinct_customer_count(spark, data_dir)), SEED, LOAD_TIME)
 
 
 def generate_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.range(_distinct_ids(spark, data_dir)).select("id", G.full_names(F.col("id"), SEED).alias("name"))
+    return spark.range(distinct_customer_count(spark, data_dir)).select("id", G.full_names(F.col("id"), SEED).alias("name"))
 
 
 def generate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.range(_distinct_ids(spark, data_dir)).select("id", G.addresses(F.col("id"), SEED).alias("address"))
+    return spark.range(distinct_customer_count(spark, data_dir)).select("id", G.addresses(F.col("id"), SEED).alias("address"))
 
 
 def generate_phones(spark: SparkSession, data_dir: str, per_row: bool = False) -> DataFrame:
-    return spark.range(_distinct_ids(spark, data_dir)).select(
+    return spark.range(distinct_customer_count(spark, data_dir)).select(
         "id", G.phones(F.col("id"), SEED, per_row).alias("phone_number"))
 
 
