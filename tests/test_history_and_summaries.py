@@ -135,3 +135,17 @@ def test_transitions_count_moves_between_consecutive_loads(spark):
     got = sorted(map(tuple, history.transitions(h, "load_id", ["k"], F.col("status"), "status").collect()),
                  key=repr)
     assert got == sorted([(2, "OPEN", "CLOSED", 1), (3, "PENDING", "OPEN", 1), (2, None, "OPEN", 1)], key=repr)
+
+
+def test_load_profile_rejects_a_load_with_two_different_rows_for_one_key(spark):
+    import pytest
+    # Made-up extract rows: key 1 appears twice in load 2 with different notes.
+    rows = [(1, 1, utc(2024, 7, 1, 1), utc(2024, 6, 1), "a"), (1, 2, utc(2024, 7, 2, 1), utc(2024, 6, 1), "a"),
+            (1, 2, utc(2024, 7, 2, 1), utc(2024, 6, 1), "b")]
+    h = spark.createDataFrame(rows, "k int, load_id int, extracted_at timestamp, updated_at timestamp, note string")
+    with pytest.raises(Exception, match="two different rows"):
+        history.load_profile(h, "load_id", ["k"], "extracted_at", "updated_at", ["k", "updated_at", "note"],
+                             "note").collect()
+    ok = history.load_profile(h.filter("note = 'a'"), "load_id", ["k"], "extracted_at", "updated_at",
+                              ["k", "updated_at", "note"], "note")
+    assert sorted(map(tuple, ok.collect())) == [(1, 1, 1, 0, 0, 0), (2, 1, 1, 0, 0, 0)]
