@@ -102,3 +102,13 @@ def test_null_key_bypass_equals_the_plain_join(spark, how):
     left = spark.createDataFrame([(1, "a"), (None, "n1"), (2, "b"), (None, "n2"), (3, "c")], "k int, v string")
     right = spark.createDataFrame([(1, 10), (3, 30), (None, 0)], "k int, w int")
     assert rows(join_around_null_keys(left, right, ["k"], how)) == rows(left.join(right, "k", how))
+
+
+def test_key_profile_counts_nulls_repeats_and_conflicts(spark):
+    from lockstep.operators.keys import key_profile
+    # Made-up rows: key 1 repeated identically, key 2 conflicting, two NULL keys, key 3 once.
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "n"), (None, "n"), (3, None)],
+                               "k int, v string")
+    assert tuple(key_profile(df, ["k"]).first()) == (7, 2, 2, 1)
+    pairs = spark.createDataFrame([(1, 1, "x"), (1, None, "y"), (1, 1, "x"), (2, 1, "z")], "a int, b int, v string")
+    assert tuple(key_profile(pairs, ["a", "b"]).first()) == (4, 1, 1, 0)
