@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.llm import lines, mixing, near_duplicates, packing, quality
+from lockstep.llm import extraction, language, lines, mixing, near_duplicates, neighbours, packing, quality, rules, warc
+from lockstep.llm.linking import store
 from lockstep.plans.common import load
+from lockstep.session import run_folder
 
 
 def fold(folds: int, id_column: str = "doc_id") -> Column:
@@ -52,3 +54,42 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of exact and near copies it belongs to."""
     return near_duplicates.near_duplicate_classes(load(spark, data_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = load(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = load(spark, data_dir, "pages")
+    return extraction.extract(pages, extraction.fit(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; fold 2 of 4 is held out from learning."""
+    docs = load(spark, data_dir, "documents")
+    model = language.learn(docs.filter(fold(4) != 2))
+    return language.identify(docs, model).select("doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All web pages written to WARC archives, as read back from them."""
+    folder = run_folder(spark, "archives")
+    files = store(warc.write_archives(load(spark, data_dir, "pages"), folder), "archive-files")
+    header = lambda name: F.col("headers")[name]
+    return warc.read_archives(files).filter("gap is null").select(
+        header("page-id").cast("long").alias("page_id"), header("payload-length").cast("long").alias("payload_bytes"),
+        F.substring_index(header("warc-payload-digest"), ":", -1).alias("payload_digest"), header("warc-type").alias("record_type"),
+        header("refers-to-page-id").cast("long").alias("refers_to"))
+
+
+def ruled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether it passes the base rules and the learned cut-offs of its language."""
+    base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    measured = store(rules.measure(load(spark, data_dir, "documents")).withColumn("base_failed", base), "text-counts")
+    good = load(spark, data_dir, "labels").filter("quality = 1")
+    judged = rules.apply_cutoffs(measured, rules.choose_cutoffs(measured.filter("not base_failed"), good))
+    return judged.select("doc_id", *rules.COUNTS, "base_failed", (~F.col("base_failed") & F.col("passes")).alias("kept"))
