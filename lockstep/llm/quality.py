@@ -68,7 +68,9 @@ def features(column: pa.Array) -> np.ndarray:
     for first, last, data, offsets in tx.slices(column):
         n = last - first
         classes, lengths = CLASS_OF[data], np.diff(offsets)
-        cell = np.repeat(np.arange(n) * pairs, lengths)[1:] + classes[:-1] * N_CLASSES + classes[1:]
+        row = np.repeat(np.arange(n), lengths)
+        same = row[1:] == row[:-1]
+        cell = (row[1:] * pairs + classes[:-1] * N_CLASSES + classes[1:])[same]
         counts = np.bincount(cell, minlength=n * pairs).reshape(n, pairs)
         out[first:last, :pairs] = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
         starts, ends, rows = tx.find_words(data, offsets)
