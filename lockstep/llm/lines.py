@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import log2
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,7 @@ def line_table(docs: DataFrame, id_column: str, text_column: str, min_words: int
     """(doc, line, hash, simhash, size) of every line of at least ``min_words`` words; size is in bytes of its words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in tx.slices(batch.column(1), 2 << 20):
+            for first, last, data, offsets in tx.slices(batch.column(1)):
                 starts, ends, rows = tx.find_words(data, offsets)
                 hashes = tx.hash_words(data, starts, ends, CODES)
                 breaks = np.flatnonzero(data == 10)
@@ -74,11 +75,12 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     distinct = store(distinct, "distinct-lines")
 
     block = [F.shiftrightunsigned("simhash", low).bitwiseAND((1 << width) - 1) for low, width in BLOCKS]
-    octave = F.log2(F.col("size")) * 2  # similar lines are in the same or the next half octave
-    keys = [F.xxhash64(F.lit(i * 5 + j), block[i], block[j], near.cast("int"))
-            for i, j in combinations(range(len(BLOCKS)), 2) for near in (octave, octave + 0.5)]
-    keys = [k if n % 2 == 0 else F.when(octave.cast("int") != (octave + 0.5).cast("int"), k) for n, k in enumerate(keys)]
-    members = distinct.select(F.col("hash").alias("id"), "size", F.explode(F.array_compact(F.array(*keys))).alias("bucket"))
+    # Lines near the edge of an octave of length stand in both, so any two of similar length have one in common.
+    reach = -log2(similarity) / 2
+    octaves = F.array_distinct(F.array(*[F.floor(F.log2("size") + x).cast("int") for x in (-reach, reach)]))
+    members = distinct.select("hash", "size", "simhash", F.explode(octaves).alias("octave"))
+    keys = F.array(*[F.xxhash64(F.lit(5 * i + j), block[i], block[j], "octave") for i, j in combinations(range(len(BLOCKS)), 2)])
+    members = members.select(F.col("hash").alias("id"), "size", F.explode(keys).alias("bucket"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = store(pairs, "line-pairs")

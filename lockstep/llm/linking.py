@@ -38,16 +38,15 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], s
     (a, b) and returns those that are similar. Pairs whose sizes differ by more than ``size_ratio`` can't be.
     """
     close = lambda x, y: F.least(x, y) >= F.lit(size_ratio) * F.greatest(x, y)
-    leaders = members.groupBy("bucket").agg(F.min_by(F.struct("id", "size"), "id").alias("leader"), F.min("id").alias("low"), F.max("id").alias("high"))
-    shared = store(members.join(leaders.filter("low < high").select("bucket", "leader"), "bucket"), "buckets")
-    stars = shared.filter((F.col("id") != F.col("leader.id")) & close(F.col("size"), F.col("leader.size")))
-    links = store(verify(stars.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()), "links")
+    leaders = members.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last").select("bucket", "head")
+    shared = store(members.join(leaders, "bucket"), "buckets")
+    stars = shared.filter("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
+    links = store(verify(stars.distinct()), "links")
     labels = components(links)
 
-    own = shared.join(labels, "id", "left").select("bucket", "id", "size", "leader", F.coalesce("label", "id").alias("label"))
+    own = shared.join(labels, "id", "left").select("bucket", "id", "size", "head", F.coalesce("label", "id").alias("label"))
     heads = labels.select(F.col("id").alias("head"), F.col("label").alias("head_label"))
-    own = own.withColumn("head", F.col("leader.id")).join(heads, "head", "left").withColumn("head_label", F.coalesce("head_label", "head"))
-    own = store(own.drop("leader"), "labelled")
+    own = store(own.join(heads, "head", "left").withColumn("head_label", F.coalesce("head_label", "head")), "labelled")
     strays = own.filter("label <> head_label").select("bucket", F.col("id").alias("x"), F.col("size").alias("x_size"), F.col("label").alias("x_label"))
     rest = strays.join(own.filter("id <> head"), "bucket").filter((F.col("label") != F.col("x_label")) & close(F.col("size"), F.col("x_size")))
     more = store(verify(rest.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()), "more-links")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lockstep.llm import text as tx
 
-MAX_CACHED_WORDS = 1_500_000
+MAX_CACHED_WORDS = 700_000
 ALNUM = np.zeros(256, bool)
 ALNUM[list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
 FOLDED = tx.byte_codes(fold_case=True)
