@@ -24,15 +24,18 @@ from lockstep.llm.linking import link_buckets, store
 
 PUNCTUATION = b".,;:!?\"'()[]"
 CODES = tx.byte_codes(fold_case=True, ignored=PUNCTUATION)
+#: Of lines that share two blocks by chance, nearly all differ in more bits; they are not worth an edit distance.
+MOST_BITS_APART = 12
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 
 def simhash(words: np.ndarray, weights: np.ndarray, lines: np.ndarray) -> np.ndarray:
     """SimHash of each line, whose words begin at the positions ``lines``."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    votes = np.add.reduceat(bits * weights[:, None], lines, axis=0, dtype=np.float32)
-    majority = 2 * votes > np.add.reduceat(weights, lines, dtype=np.float32)[:, None]
-    return np.packbits(majority, axis=1, bitorder="little").view(np.uint64).ravel()
+    out, half = np.zeros(len(lines), np.uint64), np.add.reduceat(weights, lines) / 2
+    for bit in range(64):
+        votes = np.add.reduceat((words >> np.uint64(bit) & np.uint64(1)).astype(np.float32) * weights, lines)
+        out |= (votes > half).astype(np.uint64) << np.uint64(bit)
+    return out
 
 
 def line_table(docs: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
@@ -83,16 +86,22 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = members.select(F.col("hash").alias("id"), "size", F.explode(keys).alias("bucket"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = store(pairs, "line-pairs")
+        for end in "ab":
+            own = distinct.select(F.col("hash").alias(end), F.col("simhash").alias(f"simhash_{end}"))
+            pairs = own.join(pairs.hint("shuffle_hash"), end)
+        apart = F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b")))
+        pairs = store(pairs.filter(apart <= MOST_BITS_APART).select("a", "b"), "line-pairs")
         wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
         places = distinct.join(wanted, "hash").groupBy("first.doc").agg(F.collect_list(F.struct("hash", "first.line")).alias("lines"))
-        texts = docs.select(F.col(id_column).alias("doc"), F.split(F.col(text_column).cast("string"), "\n").alias("all")).join(places, "doc")
+        texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text")).join(places.hint("shuffle_hash"), "doc")
+        texts = texts.select("lines", F.split("text", "\n").alias("all"))
         clean = lambda s: F.trim(F.regexp_replace(F.translate(F.lower(s), PUNCTUATION.decode(), ""), r"\s+", " "))
         texts = texts.select(F.explode(F.transform("lines", lambda x: F.struct(x["hash"].alias("hash"), F.get("all", x["line"].cast("int")).alias("text")))).alias("x"))
         texts = store(texts.select("x.hash", clean(F.col("x.text")).alias("text")).dropDuplicates(["hash"]), "line-texts")
         both = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("text").alias("of_a")), "a")
                 .join(texts.select(F.col("hash").alias("b"), F.col("text").alias("of_b")), "b"))
         allowed = f"cast(floor({1 - similarity:.6f} * greatest(length(of_a), length(of_b))) as int)"
+        both = both.repartition(4 * docs.sparkSession.sparkContext.defaultParallelism)  # few bytes, but much work in each
         return both.filter(F.expr(f"levenshtein(of_a, of_b, {allowed}) >= 0")).select("a", "b")
 
     groups = link_buckets(members, verify, similarity).withColumnRenamed("id", "hash")
@@ -120,6 +129,6 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
             return "\n".join(s for i, s in enumerate(t.split("\n")) if i not in gone)
         return pd.Series([cut(t, d) for t, d in zip(text, lines, strict=True)], dtype=object)
 
-    rows = docs.select(F.struct("*").alias("document"), F.col(id_column).alias("doc")).join(repeated, "doc", "left")
+    rows = docs.select(F.struct("*").alias("document"), F.col(id_column).alias("doc")).join(repeated.hint("shuffle_hash"), "doc", "left")
     rows = rows.withColumn("text", rest(F.col("document")[text_column].cast("string"), "lines")).filter(F.col("lines").isNull() | F.col("text").rlike(r"\S"))
     return rows.select(*[(F.col("text") if c == text_column else F.col("document")[c]).alias(c) for c in docs.columns])

@@ -39,7 +39,7 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], s
     """
     close = lambda x, y: F.least(x, y) >= F.lit(size_ratio) * F.greatest(x, y)
     leaders = members.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last").select("bucket", "head")
-    shared = store(members.join(leaders, "bucket"), "buckets")
+    shared = store(members.join(leaders.hint("shuffle_hash"), "bucket"), "buckets")
     stars = shared.filter("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
     links = store(verify(stars.distinct()), "links")
     labels = components(links)
