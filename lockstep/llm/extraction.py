@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lockstep.llm import text as tx
 from lockstep.llm.boosting import BoostedTrees
 
 #: Elements whose content is never running text.
@@ -255,4 +256,4 @@ def extract(pages: DataFrame, trees: BoostedTrees, id_column: str = "page_id", u
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(texts, pa.string())], [id_column, url_column, "text"])
 
     rows = pages.select(F.col(id_column), F.col(url_column).cast("string"), F.col(html_column).cast("string"))
-    return rows.mapInArrow(run, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, `{url_column}` string, text string")
+    return tx.small_batches(rows).mapInArrow(run, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, `{url_column}` string, text string")

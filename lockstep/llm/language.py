@@ -73,7 +73,7 @@ def learn(docs: DataFrame, language_column: str = "lang", text_column: str = "te
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], ["lang", "bucket", "n"])
 
     rows = docs.select(F.col(language_column).cast("string"), F.col(text_column).cast("string")).dropna()
-    counted = rows.mapInArrow(count, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    counted = tx.small_batches(rows).mapInArrow(count, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted.lang.unique())
     counts = np.zeros((BUCKETS + len(SCRIPTS), len(languages)))
     counts[counted.bucket, [languages.index(x) for x in counted.lang]] = counted.n
@@ -166,4 +166,4 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
 
     rows = docs.select(F.col(id_column), F.col(text_column).cast("string"))
     kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_column}` {kind}, lang string, score double, spans array<struct<lang:string,start:bigint,words:bigint>>")
+    return tx.small_batches(rows).mapInArrow(run, f"`{id_column}` {kind}, lang string, score double, spans array<struct<lang:string,start:bigint,words:bigint>>")

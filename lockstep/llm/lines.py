@@ -65,7 +65,7 @@ def line_table(docs: DataFrame, id_column: str, text_column: str, min_words: int
                      pa.array(simhash(words, weights, own).view(np.int64)), pa.array(sizes)], ["doc", "line", "hash", "simhash", "size"])
 
     rows = docs.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text")).filter("doc is not null")
-    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, line bigint, hash bigint, simhash bigint, size bigint")
+    return tx.small_batches(rows).mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, line bigint, hash bigint, simhash bigint, size bigint")
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -129,6 +129,6 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
             return "\n".join(s for i, s in enumerate(t.split("\n")) if i not in gone)
         return pd.Series([cut(t, d) for t, d in zip(text, lines, strict=True)], dtype=object)
 
-    rows = docs.select(F.struct("*").alias("document"), F.col(id_column).alias("doc")).join(repeated.hint("shuffle_hash"), "doc", "left")
+    rows = tx.small_batches(docs).select(F.struct("*").alias("document"), F.col(id_column).alias("doc")).join(repeated.hint("shuffle_hash"), "doc", "left")
     rows = rows.withColumn("text", rest(F.col("document")[text_column].cast("string"), "lines")).filter(F.col("lines").isNull() | F.col("text").rlike(r"\S"))
     return rows.select(*[(F.col("text") if c == text_column else F.col("document")[c]).alias(c) for c in docs.columns])

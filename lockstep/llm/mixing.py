@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lockstep.llm import text as tx
+
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1024
 
@@ -131,6 +133,6 @@ def mixed_documents(mixed: DataFrame, text_column: str = "text") -> DataFrame:
     def cut(text: pd.Series, start: pd.Series, length: pd.Series, size: pd.Series) -> pd.Series:
         return pd.Series([t if n == s else cut_words(t, a, n) for t, a, n, s in zip(text, start, length, size, strict=True)], dtype=object)
 
-    rows = mixed.select("document", "size", F.explode("parts").alias("part"))
+    rows = tx.small_batches(mixed).select("document", "size", F.explode("parts").alias("part"))
     text = cut(F.col("document")[text_column], "part.start", "part.length", "size")
     return rows.select(*[(text if c == text_column else F.col("document")[c]).alias(c) for c in mixed.schema["document"].dataType.names])

@@ -91,7 +91,7 @@ def sketch(docs: DataFrame, id_column: str, text_column: str, words: int, bands:
     rows = docs.select(F.col(id_column).alias("id"), F.unhex(F.md5(F.col(text_column).cast("string"))).alias("digest"),
                        F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, digest binary, size bigint, bands array<bigint>, shingles array<int>")
+    return tx.small_batches(rows).mapInArrow(run, f"id {kind}, digest binary, size bigint, bands array<bigint>, shingles array<int>")
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lockstep.llm import text as tx
 
-MAX_CACHED_WORDS = 700_000
+MAX_CACHED_WORDS = 500_000
 ALNUM = np.zeros(256, bool)
 ALNUM[list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
 FOLDED = tx.byte_codes(fold_case=True)
@@ -192,4 +192,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capaci
 
     rows = docs.select(F.col(id_column), F.col(text_column).cast("string"))
     kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_column}` {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+    return tx.small_batches(rows).mapInArrow(run, f"`{id_column}` {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")

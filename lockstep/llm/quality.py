@@ -145,7 +145,7 @@ def document_features(docs: DataFrame, id_column: str, text_column: str) -> Data
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, values)], ["id", "features"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, features array<float>")
+    return tx.small_batches(rows).mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, features array<float>")
 
 
 def fit(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -177,7 +177,7 @@ def score(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_
                                              [id_column, "score"])
 
     rows = docs.select(F.col(id_column), F.col(text_column).cast("string"))
-    return rows.mapInArrow(run, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, score double")
+    return tx.small_batches(rows).mapInArrow(run, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, score double")
 
 
 def keep_good(docs: DataFrame, model: QualityModel, at_least: float, text_column: str = "text") -> DataFrame:
@@ -186,4 +186,4 @@ def keep_good(docs: DataFrame, model: QualityModel, at_least: float, text_column
     def score_of(text: pd.Series) -> pd.Series:
         return pd.Series(model.score(features(pa.Array.from_pandas(text, type=pa.string()))).astype(float))
 
-    return docs.filter(score_of(F.col(text_column).cast("string")) >= at_least)
+    return tx.small_batches(docs).filter(score_of(F.col(text_column).cast("string")) >= at_least)

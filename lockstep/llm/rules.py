@@ -83,7 +83,7 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
                                                  [id_column, "stratum", *COUNTS])
 
     rows = docs.select(F.col(id_column), F.col(stratum_column).cast("string").alias("stratum"), F.col(text_column).cast("string"))
-    return rows.mapInArrow(run, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, stratum string, " + ", ".join(f"{c} bigint" for c in COUNTS))
+    return tx.small_batches(rows).mapInArrow(run, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, stratum string, " + ", ".join(f"{c} bigint" for c in COUNTS))
 
 
 def rule_statistics() -> dict[str, Column]:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -42,6 +43,12 @@ def byte_codes(fold_case: bool = False, ignored: bytes = b"") -> np.ndarray:
 PLAIN = byte_codes()
 
 
+def small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after setting its session to hand Python 1,000 rows at a time: texts may be long, and the default is ten times as many."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return rows
+
+
 def powers(n: int) -> np.ndarray:
     """The first ``n`` powers of an odd constant, modulo 2**64."""
     global _powers

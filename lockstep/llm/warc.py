@@ -19,6 +19,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lockstep.llm import text as tx
+
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 MIN_SHARED_BYTES = 100
@@ -218,7 +220,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
             yield close()
 
     rows = payload_groups(pages, id_column, url_column, html_column).select("id", "url", "payload", "digest", F.col("first").cast(kind))
-    return rows.mapInArrow(run, "file string, records bigint")
+    return tx.small_batches(rows).mapInArrow(run, "file string, records bigint")
 
 
 def read_archives(files: DataFrame) -> DataFrame:
