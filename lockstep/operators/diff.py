@@ -102,37 +102,21 @@ def pair_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str], how:
                     F.col(S), F.col(T))
 
 
-BIG_TABLE_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan (from file sizes for scans); no job is run."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def pair_small_source(source: DataFrame, target: DataFrame, keys: Sequence[str],
-                      broadcast_rows: int = 1_000_000, known_small: bool = False,
-                      big_target_bytes: int = BIG_TABLE_BYTES) -> DataFrame:
+def pair_partial_source(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`pair_by_key` (full outer), for a source that is usually much smaller than the target.
 
-    When the source has at most ``broadcast_rows`` rows (checked by counting at most that many
-    plus one), the target streams past a broadcast of it without being shuffled, and only the
-    target's key columns are shuffled to find the source keys it lacks. Otherwise one full
-    outer join. Source keys must be unique and non-NULL. ``known_small`` skips the count when the
-    caller has already checked the source against the same bound. Targets estimated below
-    ``big_target_bytes`` are simply joined: shuffling them costs less than the extra count.
+    The target is joined with the source, and the source keys that the target lacks follow from an
+    anti join with its key columns alone. Both joins leave Spark free to broadcast a side that is small in
+    bytes, in which case the target is not shuffled. Target rows with a NULL key pass around the join.
+    Source keys must be unique and non-NULL.
     """
     tkeys = resolve(target, keys)
-    if not known_small and (broadcast_rows <= 0 or estimated_bytes(target) < big_target_bytes
-                            or source.limit(broadcast_rows + 1).count() > broadcast_rows):
-        return pair_by_key(source, target, keys)
     skeys = resolve(source, keys)
     s = source.select(*[col(k).alias(t) for k, t in zip(skeys, tkeys)], F.struct(*[col(c) for c in source.columns]).alias(S))
-    t_struct = F.struct(*[col(c) for c in target.columns])
-    matched = target.join(F.broadcast(s), tkeys, "left").select(*[col(k) for k in tkeys], S, t_struct.alias(T))
-    t_type = target.select(t_struct.alias(T)).schema[T].dataType
+    t = target.select(*[col(k) for k in tkeys], F.struct(*[col(c) for c in target.columns]).alias(T))
+    matched = join_around_null_keys(t, s, tkeys, "left").select(*[col(k) for k in tkeys], S, T)
     fresh = s.join(target.select(*[col(k) for k in tkeys]), tkeys, "left_anti").select(
-        *[col(k) for k in tkeys], S, F.lit(None).cast(t_type).alias(T))
+        *[col(k) for k in tkeys], S, F.lit(None).cast(t.schema[T].dataType).alias(T))
     return matched.unionByName(fresh)
 
 

@@ -19,7 +19,7 @@ from lockstep.functions.columns import (
     align_columns, as_timestamp, col, parse_keys, payload_columns, q, resolve, stamp_hard_audit, stamp_soft_audit,
 )
 from lockstep.operators.diff import (
-    S, T, collapse_by_key, field, join_around_null_keys, key_is_null, pair_by_key, pair_small_source, present,
+    S, T, collapse_by_key, field, join_around_null_keys, key_is_null, pair_by_key, pair_partial_source, present,
 )
 from lockstep.operators.sync import hard_sync_frame
 
@@ -191,7 +191,7 @@ def merge_newer_only(stage: DataFrame, batch: DataFrame, keys: str | Sequence[st
     aligned = align_columns(batch, stage, cast=True)
     ts_name = resolve(stage, [ts_col])[0]
     win = newest_per_key(aligned, keys, ts_name, aligned.columns)
-    j = pair_small_source(win, stage, keys)
+    j = pair_partial_source(win, stage, keys)
     types = {f.name: f.dataType for f in stage.schema.fields}
     ins = ~present(T)
     newer = present(S) & present(T) & (field(S, ts_name) > field(T, ts_name))

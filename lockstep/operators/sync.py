@@ -33,8 +33,7 @@ from lockstep.functions.columns import (
     align_columns, as_timestamp, col, parse_keys, payload_columns, resolve, resolve_run_ts,
 )
 from lockstep.operators.diff import (
-    BIG_TABLE_BYTES, S, T, collapse_by_key, estimated_bytes, field, key_is_null, pair_by_key, pair_small_source,
-    present, rows_differ,
+    S, T, collapse_by_key, field, join_around_null_keys, key_is_null, pair_by_key, pair_partial_source, present, rows_differ,
 )
 from lockstep.sources.tables import VersionedTable, read_parts
 
@@ -121,8 +120,7 @@ def soft_sync_frame(source: DataFrame, target: DataFrame, keys: str | Sequence[s
 def hard_sync_frame(source: DataFrame, stage: DataFrame, keys: str | Sequence[str], run_ts: _dt.datetime,
                     key_source: DataFrame | None = None, null_safe: bool = True,
                     ignore_columns: Iterable[str] = (), validate: bool = True,
-                    delete_missing: bool = True, broadcast_rows: int = 1_000_000,
-                    big_target_bytes: int = BIG_TABLE_BYTES) -> DataFrame:
+                    delete_missing: bool = True) -> DataFrame:
     """The hard-synced stage rows and the rows to archive, told apart by ``_dest``.
 
     Rows with ``_dest = 'stage'`` are the new stage; rows with ``_dest = 'archive'`` are the
@@ -130,40 +128,20 @@ def hard_sync_frame(source: DataFrame, stage: DataFrame, keys: str | Sequence[st
     ``row_inserted_time`` kept). New and changed source rows are upserted first; a key is then
     kept only if ``key_source`` (the source itself by default) holds it, so with a partial
     ``source`` batch a new key missing from ``key_source`` is inserted and archived in one run.
-
-    With ``key_source`` and a stage estimated at ``big_target_bytes`` or more, when the batch and
-    the set of vanished stage keys both hold at most ``broadcast_rows`` rows (each checked by a
-    bounded count), the stage streams past broadcasts of them and only key columns are shuffled;
-    otherwise the stage is joined by key.
     """
     keys, src, compared = _prepare(source, stage, keys, ignore_columns, validate)
     types = {f.name: f.dataType for f in stage.schema.fields}
     ts = as_timestamp(run_ts)
-    tgt = stage
-    gone_flag = None
     if key_source is not None and delete_missing:
         kset = key_source.select(*[col(k).alias(k) for k in resolve(key_source, keys)]).distinct() \
             .withColumn("_kept", F.lit(True))
-        src = src.join(kset, keys, "left")
-        big = estimated_bytes(stage) >= big_target_bytes
-        gone = _small_or_none(stage.select(*[col(k) for k in keys]).join(kset, keys, "left_anti"), broadcast_rows) \
-            if big and _is_small(src, broadcast_rows) else None
-        if gone is not None:
-            # Small batch and few vanished keys: the stage is never shuffled.
-            tgt = stage.join(F.broadcast(gone.withColumn("_gone", F.lit(True))), keys, "left")
-            gone_flag = F.coalesce(field(T, "_gone"), F.lit(False))
-            j = pair_small_source(src, tgt, keys, broadcast_rows, known_small=True)
-        else:
-            tgt = stage.join(kset, keys, "left")
-            j = pair_by_key(src, tgt, keys)
+        j = pair_partial_source(src.join(kset, keys, "left"), join_around_null_keys(stage, kset, keys, "left"), keys)
     else:
-        j = pair_by_key(src, tgt, keys)
+        j = pair_by_key(src, stage, keys)
 
     differs = rows_differ([field(S, c) for c in compared], [field(T, c) for c in compared], null_safe)
     if not delete_missing:
         kept = F.lit(True)
-    elif gone_flag is not None:
-        kept = F.when(present(T), ~gone_flag).otherwise(F.coalesce(field(S, "_kept"), F.lit(False)))
     elif key_source is not None:
         kept = F.coalesce(field(S, "_kept"), field(T, "_kept"), F.lit(False))
     else:
@@ -192,14 +170,6 @@ def hard_sync_frame(source: DataFrame, stage: DataFrame, keys: str | Sequence[st
     return j.select(*out, F.when(keep, "stage").otherwise("archive").alias(DEST), change.alias(CHANGE))
 
 
-def _is_small(df: DataFrame, max_rows: int) -> bool:
-    return max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows
-
-
-def _small_or_none(df: DataFrame, max_rows: int) -> DataFrame | None:
-    return df if _is_small(df, max_rows) else None
-
-
 def _count_changes(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     metrics = [F.count_if(F.col(CHANGE) == k).alias(k) for k in CHANGE_KINDS]
@@ -239,23 +209,22 @@ def archive_table_for(stage: VersionedTable, archive_root: str | None = None) ->
 
 
 def repair_archive(stage: VersionedTable, archive: VersionedTable) -> int | None:
-    """Finish an archive append that a committed stage version still owes.
+    """Finish the archive append that a hard-sync run still owes.
 
-    The stage version is the commit point of a hard-sync run; it records the file set of the
-    rows it removed. If the run stopped before appending them to the archive, this appends them
-    now. Appends are keyed by batch id, so running it again adds nothing.
+    The stage version is the commit point of a hard-sync run; it notes the file set of the rows it
+    removed, and later versions inherit that note, whoever writes them. If the run stopped before
+    appending those rows to the archive, this appends them now. The archive notes what it has been paid, so
+    running it again adds nothing.
     """
-    if not stage.exists():
-        return None
-    m = stage.manifest()
-    owed = m.get("info", {}).get("archive_part")
-    if not owed or not stage._fs.exists(owed["path"]):
-        return None
-    if archive.exists() and any(p.get("batch") == owed["batch"] for p in archive.manifest()["parts"]):
-        return None
-    archive.create_if_missing(stage.schema())
-    return archive.append_parts([{"path": owed["path"]}], stage.schema(), batch=owed["batch"],
-                                info={"operation": "archive", "stage_version": m["version"]})
+    version = None
+    for owed in stage.notes().get("owed", []):
+        paid = archive.notes().get("paid", [])
+        if owed["batch"] in paid:
+            continue
+        archive.create_if_missing(stage.schema())
+        version = archive.append_parts([{"path": owed["path"]}], stage.schema(), batch=owed["batch"], notes={"paid": [*paid, owed["batch"]]},
+                                       info={"operation": "archive", "stage_version": owed["version"]})
+    return version
 
 
 def run_hard_sync(stage: VersionedTable, source: DataFrame, keys: str | Sequence[str],
@@ -281,10 +250,11 @@ def run_hard_sync(stage: VersionedTable, source: DataFrame, keys: str | Sequence
     path = stage.write_data(frame.drop(CHANGE), partition_by=DEST)
     counts = _counts(obs)
     version = base + 1
-    batch = f"stage-v{version}"
-    meta = dict(info or {}, operation="hard_sync", run_ts=run_ts.isoformat(), read_version=base, counts=counts,
-                archive_part={"path": f"{path}/{DEST}=archive", "batch": batch})
-    stage.commit([{"path": f"{path}/{DEST}=stage"}], stage.schema(base), meta, version=version)
+    # A partition without rows has no files.
+    removed = {"path": f"{path}/{DEST}=archive", "batch": path.rsplit("/", 1)[-1], "version": version} if counts["deleted"] else None
+    left = [{"path": f"{path}/{DEST}=stage"}] if sum(counts.values()) > counts["deleted"] else []
+    meta = dict(info or {}, operation="hard_sync", run_ts=run_ts.isoformat(), read_version=base, counts=counts, archive_part=removed)
+    stage.commit(left, stage.schema(base), meta, version=version, notes={"owed": [removed] if removed else []})
     archive_version = repair_archive(stage, archive)
     return SyncResult(version, counts, archive_version, run_ts)
 
@@ -294,7 +264,7 @@ def archived_in(stage: VersionedTable, version: int | None = None) -> DataFrame:
     m = stage.manifest(version)
     owed = m.get("info", {}).get("archive_part")
     schema = stage.schema(m["version"])
-    if not owed or not stage._fs.exists(owed["path"]):
+    if not owed:
         return stage.spark.createDataFrame([], schema)
     return read_parts(stage.spark, {"schema": m["schema"], "parts": [{"path": owed["path"]}]})
 
@@ -319,7 +289,7 @@ def vanished_rows(stage: DataFrame, source: DataFrame, keys: str | Sequence[str]
     """Stage rows whose key the source lacks, stamped as archive rows (is_deleted 1, deleted at run time)."""
     keys = resolve(stage, parse_keys(keys))
     sk = source.select(*[col(k).alias(t) for k, t in zip(resolve(source, keys), keys)])
-    gone = stage.join(sk, keys, "left_anti")
+    gone = join_around_null_keys(stage, sk, keys, "left_anti")
     types = {f.name: f.dataType for f in stage.schema.fields}
     ts = as_timestamp(run_ts)
     out = [F.lit(1).cast(types[c]).alias(c) if c == "is_deleted" else ts.alias(c) if c == "row_updated_time"

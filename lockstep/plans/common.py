@@ -32,3 +32,11 @@ def fresh_table(spark: SparkSession, job: str, name: str, df: DataFrame | None =
     if df is not None:
         table.overwrite(df, {"operation": "land", "source": name}, version=0)
     return table
+
+
+def landed_table(spark: SparkSession, job: str, name: str, data_dir: str) -> VersionedTable:
+    """A new versioned table whose version 0 is the Parquet table ``name`` of ``data_dir``, in place: nothing is copied."""
+    table = fresh_table(spark, job, name)
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    table.commit([{"path": path}], spark.read.parquet(path).schema, {"operation": "register", "source": path}, version=0)
+    return table

@@ -16,7 +16,7 @@ from lockstep.functions import generate as G
 from lockstep.operators import diff, dml, keys as K, sync
 from lockstep.plans.common import (
     CHANGED_SINCE, CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_PAYLOAD, LOAD_TIME, PLACEHOLDER_EMAIL, RUN_TIME,
-    SEED, STAMP_TIME, fresh_table, load,
+    SEED, STAMP_TIME, fresh_table, landed_table, load,
 )
 from lockstep.sources import files, tables
 
@@ -25,7 +25,7 @@ from lockstep.sources import files, tables
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of the stage table (landed as its only version)."""
-    stage = fresh_table(spark, "table_scan", "stage_customer", load(spark, data_dir, "stage_customer"))
+    stage = landed_table(spark, "table_scan", "stage_customer", data_dir)
     return stage.read()
 
 
@@ -187,7 +187,7 @@ def seed_hard_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _soft_synced(spark: SparkSession, data_dir: str, job: str):
-    target = fresh_table(spark, job, "customer_target", load(spark, data_dir, "customer_target"))
+    target = landed_table(spark, job, "customer_target", data_dir)
     result = sync.run_soft_sync(target, load(spark, data_dir, "customer_source"), CUSTOMER_KEY, RUN_TIME)
     return target, result
 
@@ -214,7 +214,7 @@ def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hard_synced(spark: SparkSession, data_dir: str, job: str):
-    stage = fresh_table(spark, job, "stage_customer", load(spark, data_dir, "stage_customer"))
+    stage = landed_table(spark, job, "stage_customer", data_dir)
     archive = sync.archive_table_for(stage)
     archive.overwrite(load(spark, data_dir, "stage_customer_deleted_rows"), {"operation": "land"}, version=0)
     result = sync.run_hard_sync(stage, load(spark, data_dir, "customer_source"), CUSTOMER_KEY, RUN_TIME)
@@ -234,7 +234,7 @@ def hard_sync_archived_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batch_upsert(spark: SparkSession, data_dir: str, job: str):
-    stage = fresh_table(spark, job, "stage_customer", load(spark, data_dir, "stage_customer"))
+    stage = landed_table(spark, job, "stage_customer", data_dir)
     archive = sync.archive_table_for(stage)
     archive.overwrite(load(spark, data_dir, "stage_customer_deleted_rows"), {"operation": "land"}, version=0)
     quarantine = tables.VersionedTable(spark, f"{stage.root}_quarantine")
@@ -287,7 +287,7 @@ def restore_target_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_into_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard-sync into a zero-copy clone of the stage; the original table is left alone."""
-    stage = fresh_table(spark, "sync_into_clone", "stage_customer", load(spark, data_dir, "stage_customer"))
+    stage = landed_table(spark, "sync_into_clone", "stage_customer", data_dir)
     sync.archive_table_for(stage).overwrite(load(spark, data_dir, "stage_customer_deleted_rows"),
                                             {"operation": "land"}, version=0)
     clone = tables.shallow_clone(stage, f"{stage.root}_test_clone")
@@ -301,7 +301,7 @@ def sync_into_clone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the placeholder e-mail address, written as the table's next version."""
-    table = fresh_table(spark, "update_where", "customer_source", load(spark, data_dir, "customer_source"))
+    table = landed_table(spark, "update_where", "customer_source", data_dir)
     table.overwrite(dml.update_where(table.read(), F.col("email") == PLACEHOLDER_EMAIL, {"email": None}),
                     {"operation": "update"})
     return table.read()
@@ -309,14 +309,14 @@ def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete customers carrying the placeholder address (NULL e-mail keeps the row)."""
-    table = fresh_table(spark, "delete_where", "customer_source", load(spark, data_dir, "customer_source"))
+    table = landed_table(spark, "delete_where", "customer_source", data_dir)
     table.overwrite(dml.delete_where(table.read(), F.col("email") == PLACEHOLDER_EMAIL), {"operation": "delete"})
     return table.read()
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert new and changed source rows into the stage, without deletions."""
-    stage = fresh_table(spark, "merge_upsert", "stage_customer", load(spark, data_dir, "stage_customer"))
+    stage = landed_table(spark, "merge_upsert", "stage_customer", data_dir)
     stage.overwrite(dml.merge_upsert(stage.read(), load(spark, data_dir, "customer_source"), CUSTOMER_KEY,
                                      RUN_TIME), {"operation": "merge"})
     return stage.read()
@@ -349,7 +349,7 @@ def merge_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the batch where newer by timestamp, written as the stage's next version."""
-    stage = fresh_table(spark, "merge_newer_only", "stage_customer", load(spark, data_dir, "stage_customer"))
+    stage = landed_table(spark, "merge_newer_only", "stage_customer", data_dir)
     stage.overwrite(dml.merge_newer_only(stage.read(), load(spark, data_dir, "customer_batch"), CUSTOMER_KEY,
                                          "timestamp", RUN_TIME), {"operation": "merge_newer"})
     return stage.read()
@@ -357,14 +357,14 @@ def merge_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch rows appended to the source table by column name, as its next version."""
-    table = fresh_table(spark, "append_by_name", "customer_source", load(spark, data_dir, "customer_source"))
+    table = landed_table(spark, "append_by_name", "customer_source", data_dir)
     table.overwrite(dml.append_by_name(table.read(), load(spark, data_dir, "customer_batch")), {"operation": "append"})
     return table.read()
 
 
 def overwrite_merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the table's rows with the batch, adding its new columns."""
-    table = fresh_table(spark, "overwrite_merge_schema", "customer_source", load(spark, data_dir, "customer_source"))
+    table = landed_table(spark, "overwrite_merge_schema", "customer_source", data_dir)
     merged = dml.overwrite_merge_schema(spark, table.read(), load(spark, data_dir, "customer_batch"))
     table.overwrite(merged, {"operation": "overwrite", "merge_schema": True})
     return table.read()

@@ -32,9 +32,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Table versions become visible only through their manifest, so the output committer's
-        # own job-level rename buys nothing; the v2 algorithm skips it.
-        .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)

@@ -12,6 +12,8 @@ skipped.
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -21,35 +23,53 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lockstep.functions.columns import as_timestamp, col, parse_keys, resolve
-from lockstep.operators.diff import S, T, field, key_is_null, pair_small_source, present
+from lockstep.operators.diff import S, T, field, key_is_null, pair_partial_source, present
 from lockstep.operators.dml import latest_per_key
 from lockstep.sources.tables import VersionedTable
 
-BATCH_INFO = "stream_batch"
+class Progress:
+    """Which micro-batches of one stream a table already holds.
 
+    Batch numbers start again with every new checkpoint, so they are noted under the id that
+    Spark gives the stream and keeps in its checkpoint folder. Several streams may share a table.
+    """
 
-def last_batch(table: VersionedTable) -> int:
-    if not table.exists():
-        return -1
-    return int(table.manifest()["info"].get(BATCH_INFO, -1))
+    def __init__(self, table: VersionedTable, checkpoint: str):
+        self.table, self.checkpoint = table, checkpoint
+
+    @property
+    def stream(self) -> str:
+        return json.loads(self.table._fs.read_bytes(f"{self.checkpoint}/metadata"))["id"]
+
+    def holds(self, batch_id: int) -> bool:
+        return batch_id <= self.table.notes().get("streams", {}).get(self.stream, -1)
+
+    def notes(self, batch_id: int) -> dict:
+        """The notes to commit together with the rows of a micro-batch."""
+        return {"streams": {**self.table.notes().get("streams", {}), self.stream: batch_id}}
+
+    def tag(self, batch_id: int) -> str:
+        return f"{self.stream}-{batch_id}"
 
 
 def exactly_once(table: VersionedTable, apply: Callable[[DataFrame, DataFrame, int], DataFrame],
-                 append: bool = False) -> Callable[[DataFrame, int], None]:
+                 checkpoint: str, append: bool = False) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that writes ``apply(batch, current, batch_id)`` once per batch id.
 
     With ``append`` the result is added to the table as a new part instead of replacing it.
     """
+    progress = Progress(table, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_batch(table):
+        if progress.holds(batch_id):
             return
-        info = {BATCH_INFO: batch_id, "operation": "stream_append" if append else "stream_merge"}
+        info = {"operation": "stream_append" if append else "stream_merge"}
         if append:
             out = apply(batch, None, batch_id)
-            table.append(out, batch=f"stream-{batch_id}", info=info)
+            table.append(out, batch=progress.tag(batch_id), info=info, notes=progress.notes(batch_id))
         else:
             out = apply(batch, table.read(), batch_id)
-            table.overwrite(out, info)
+            table.overwrite(out, info, notes=progress.notes(batch_id))
     return handle
 
 
@@ -65,6 +85,9 @@ def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
          .foreachBatch(handle).trigger(**(trigger or {"availableNow": True})).start())
     if trigger is None:
         q.awaitTermination()
+        late = sum(o.numRowsDroppedByWatermark for p in q.recentProgress for o in p.stateOperators)
+        if late:
+            warnings.warn(f"{late} rows came later than the watermark allows and were not counted", stacklevel=2)
     return q
 
 
@@ -82,16 +105,17 @@ def stream_latest(stream: DataFrame, table: VersionedTable, keys: str | Sequence
     keys = parse_keys(keys)
     table.create_if_missing(stream.schema)
 
+    progress = Progress(table, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_batch(table):
+        if progress.holds(batch_id):
             return
         newest = latest_per_key(batch, keys, order_col)
-        info = {BATCH_INFO: batch_id}
         if len(table.manifest()["parts"]) + 1 >= compact_every:
             table.overwrite(latest_per_key(table.read().unionByName(newest), keys, order_col),
-                            dict(info, operation="stream_compact"))
+                            {"operation": "stream_compact"}, notes=progress.notes(batch_id))
         else:
-            table.append(newest, batch=f"stream-{batch_id}", info=dict(info, operation="stream_append"))
+            table.append(newest, batch=progress.tag(batch_id), info={"operation": "stream_append"}, notes=progress.notes(batch_id))
     return run_to_end(stream, handle, checkpoint, trigger=trigger)
 
 
@@ -104,23 +128,20 @@ def read_latest(table: VersionedTable, keys: str | Sequence[str], order_col: str
 # -- newer-wins upsert -----------------------------------------------------------------------
 
 def upsert_newer(batch: DataFrame, stage: DataFrame, keys: Sequence[str], ts_col: str,
-                 batch_time: _dt.datetime, broadcast_rows: int = 1_000_000, big_stage_bytes: int = 1 << 30) -> DataFrame:
+                 batch_time: _dt.datetime) -> DataFrame:
     """Apply a batch to a hard-sync stage where strictly newer by ``ts_col``.
 
     Rows with a NULL key are dropped. Per key the batch row with the greatest ``ts_col`` is
     taken; it replaces the stage row only when strictly newer (the stage wins ties). Changed and
     new rows get ``row_updated_time`` (and, for new keys, ``row_inserted_time``) = ``batch_time``.
 
-    For a stage estimated at ``big_stage_bytes`` or more, when the batch's newest rows number at
-    most ``broadcast_rows`` (checked), the stage streams past a broadcast of them without being
-    shuffled, and only its key column is shuffled to find the new keys; otherwise one full outer
-    join.
+    Spark may broadcast the batch's newest rows when they are few; the stage is not shuffled then.
     """
     keys = resolve(stage, keys)
     shared = [c for c in stage.columns if c.lower() in {b.lower() for b in batch.columns}]
     b = batch.select(*[col(c) for c in resolve(batch, shared)]).toDF(*shared).filter(~key_is_null(keys))
     newest = latest_per_key(b, keys, ts_col)
-    j = pair_small_source(newest, stage, keys, broadcast_rows, big_target_bytes=big_stage_bytes)
+    j = pair_partial_source(newest, stage, keys)
     types = {f.name: f.dataType for f in stage.schema.fields}
     ins = ~present(T)
     newer = present(S) & present(T) & (field(S, ts_col) > field(T, ts_col))
@@ -149,7 +170,7 @@ def stream_newer_upsert(stream: DataFrame, stage: VersionedTable, keys: str | Se
 
     def apply(batch: DataFrame, current: DataFrame, _: int) -> DataFrame:
         return upsert_newer(batch, current, keys, ts_col, _dt.datetime.now(_dt.timezone.utc))
-    return run_to_end(stream, exactly_once(stage, apply), checkpoint, trigger=trigger)
+    return run_to_end(stream, exactly_once(stage, apply, checkpoint), checkpoint, trigger=trigger)
 
 
 # -- change counts between consecutive loads --------------------------------------------------
@@ -188,8 +209,12 @@ def _claim_classifier():
 
 
 def row_hash(columns: Sequence[str]) -> F.Column:
-    """A 128-bit digest of the row's values (JSON text keeps NULLs and nesting apart)."""
-    return F.md5(F.to_json(F.struct(*[col(c).alias(c) for c in columns]), {"ignoreNullFields": "false"}))
+    """A 128-bit digest of the row's values (JSON text keeps NULLs and nesting apart).
+
+    Times are written in UTC with all six decimals, so a change of a microsecond counts and the session's zone doesn't.
+    """
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    return F.md5(F.to_json(F.struct(*[col(c).alias(c) for c in columns]), exact))
 
 
 def stream_load_changes(stream: DataFrame, table: VersionedTable, key: str, load_col: str,
@@ -214,7 +239,7 @@ def stream_load_changes(stream: DataFrame, table: VersionedTable, key: str, load
     if not table.exists():
         table.create_if_missing(
             stream.sparkSession.createDataFrame([], "load_id int, kind string, n bigint").schema)
-    return run_to_end(events, exactly_once(table, apply, append=True), checkpoint, trigger=trigger)
+    return run_to_end(events, exactly_once(table, apply, checkpoint, append=True), checkpoint, trigger=trigger)
 
 
 def load_change_counts(events: DataFrame) -> DataFrame:
@@ -254,7 +279,7 @@ def stream_hourly_changes(stream: DataFrame, table: VersionedTable, key: str, ti
         kept = current.join(batch.select("window_start"), "window_start", "left_anti")
         return kept.unionByName(batch)
     table.create_if_missing(stream.sparkSession.createDataFrame([], "window_start timestamp, changes bigint").schema)
-    return run_to_end(changes, exactly_once(table, apply), checkpoint, output_mode="update", trigger=trigger)
+    return run_to_end(changes, exactly_once(table, apply, checkpoint), checkpoint, output_mode="update", trigger=trigger)
 
 
 # -- change counts with a keyed state table ----------------------------------------------------
@@ -297,14 +322,16 @@ def stream_load_changes_by_table(stream: DataFrame, state_table: VersionedTable,
     state_table.create_if_missing(stream.sparkSession.createDataFrame(
         [], f"_key {key_type}, last_load int, last_hash string").schema)
 
+    progress = Progress(state_table, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_batch(state_table):
+        if progress.holds(batch_id):
             return
         events, merged = _state_step(batch, state_table.read())
         events = events.persist()
         counts = [[r["load_id"], r["kind"], r["n"]] for r in
                   events.groupBy("load_id", "kind").agg(F.count(F.lit(1)).alias("n")).collect()]
-        state_table.overwrite(merged, {BATCH_INFO: batch_id, "operation": "stream_state", "counts": counts})
+        state_table.overwrite(merged, {"operation": "stream_state", "counts": counts}, notes=progress.notes(batch_id))
         events.unpersist()
     return run_to_end(rows, handle, checkpoint, trigger=trigger)
 

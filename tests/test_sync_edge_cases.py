@@ -223,13 +223,46 @@ def test_sync_into_stage_takes_deletions_from_the_source_table(spark, scratch):
     assert res.counts["inserted"] == 1 and res.counts["updated"] == 1 and res.counts["deleted"] == 1
 
 
-def test_partial_batch_broadcast_and_join_paths_agree(spark, data_root):
-    from lockstep.plans.common import load
-    d = f"{data_root}/sf0.001"
-    stage, batch, source = load(spark, d, "stage_customer"), load(spark, d, "customer_batch"), load(spark, d, "customer_source")
-    accepted = batch.filter("customer_id IS NOT NULL").drop("source_system").dropDuplicates(["customer_id"])
-    fast = sync.hard_sync_frame(accepted, stage, "customer_id", T1, key_source=source, big_target_bytes=0)
-    slow = sync.hard_sync_frame(accepted, stage, "customer_id", T1, key_source=source, broadcast_rows=0)
-    plan = fast._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    assert fast.count() == slow.count() and fast.exceptAll(slow).count() == 0
+def test_partial_batch_gives_the_same_rows_with_and_without_broadcasts(spark):
+    """Stage rows with repeated and NULL keys are each archived once."""
+    schema = "k int, v string, is_deleted int, row_inserted_time timestamp, row_updated_time timestamp"
+    stage = spark.createDataFrame([(k, v, 0, T0, T0) for k, v in [(1, "a"), (2, "b"), (3, "gone"), (3, "gone"), (None, "x")]], schema)
+    batch, source = frame(spark, [(2, "new"), (4, "d"), (5, "not in the source")]), frame(spark, [(1, "a"), (2, "new"), (4, "d")])
+    results = []
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for threshold in ("10485760", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        rows = sync.hard_sync_frame(batch, stage, "k", T1, key_source=source).select("k", "v", "_dest").collect()
+        results.append(sorted((r["_dest"], str(r["k"]), r["v"]) for r in rows))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert results[0] == results[1] == [
+        ("archive", "3", "gone"), ("archive", "3", "gone"), ("archive", "5", "not in the source"), ("archive", "None", "x"),
+        ("stage", "1", "a"), ("stage", "2", "new"), ("stage", "4", "d")]
+
+
+def stop_before_archiving(monkeypatch, run):
+    """Run a hard sync that stops right after its stage version is committed."""
+    def stop(self, *args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(VersionedTable, "append_parts", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run()
+
+
+def test_rows_owed_to_the_archive_survive_another_write_to_the_stage(spark, scratch, monkeypatch):
+    t = hard_table(spark, scratch, [(1, "a"), (2, "b")])
+    stop_before_archiving(monkeypatch, lambda: sync.run_hard_sync(t, frame(spark, [(2, "b")]), "k", T1))
+    t.overwrite(t.read())
+    sync.run_hard_sync(t, frame(spark, [(2, "b")]), "k", T1)
+    sync.run_hard_sync(t, frame(spark, [(2, "b")]), "k", T1)
+    assert [r["k"] for r in sync.archive_table_for(t).read().collect()] == [1]
+
+
+def test_two_stages_can_share_an_archive(spark, scratch):
+    archive = VersionedTable(spark, f"{scratch}/archive")
+    for name, gone in (("one", 1), ("two", 2)):
+        t = hard_table(spark, f"{scratch}/{name}", [(gone, "a"), (9, "b")])
+        sync.run_hard_sync(t, frame(spark, [(9, "b")]), "k", T1, archive=archive)
+    assert sorted(r["k"] for r in archive.read().collect()) == [1, 2]
