@@ -43,7 +43,11 @@ AROUND = frozenset("ad ads advert advertisement adverts author-box banner bar br
                    "privacy promo promoted recommended related replies reply search share sharing sidebar signup site skip social sponsor sponsored subscribe "
                    "tags toolbar top trending widget".split())
 WITHIN = frozenset("article articlebody blog body content entry main news page post prose story text".split())
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(SKIPPED)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?][^>]*>|<(?=/?[a-zA-Z!?])[^<]*\Z", re.S | re.I)
+#: A comment, a skipped element, a tag, a declaration, or a tag cut off by the end. Quotes in a tag hide a ">"; their number and length are
+#: bounded, so that no page takes more than linear time.
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({'|'.join(SKIPPED)})\b[^>]{{0,5000}}+>.*?(?:</\1\s*>|\Z)
+                        |<(/?)([a-zA-Z][^\s/>]{{0,99}}+)((?:[^>"'<]++|"[^"]{{0,5000}}+"|'[^']{{0,5000}}+'){{0,200}}+|[^<>]*+)>
+                        |<[!?][^>]{{0,5000}}+>|<(?=/?[a-zA-Z!?])[^<]*+\Z""", re.S | re.I | re.X)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 NAME_PART = re.compile(r"[a-z]+")
 

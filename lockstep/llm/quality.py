@@ -149,7 +149,7 @@ def document_features(docs: DataFrame, id_column: str, text_column: str) -> Data
 
 
 def fit(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-        max_trusted: int = 15_000, max_unlabelled: int = 30_000, prior: float | None = None) -> QualityModel:
+        max_trusted: int = 10_000, max_unlabelled: int = 20_000, prior: float | None = None) -> QualityModel:
     """Learn from ``docs``; ``trusted`` lists the ids of documents known to be good.
 
     The model is fitted on about ``max_trusted`` of the trusted documents and ``max_unlabelled`` of all,
@@ -161,12 +161,12 @@ def fit(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_col
     def sample(rows: DataFrame, size: int, seed: int) -> np.ndarray:
         share = min(1.0, size / max(1, rows.count()))
         chosen = rows.filter(F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(1 << 20)) < int(share * (1 << 20)))
-        return np.asarray([r.features for r in document_features(chosen, id_column, text_column).select("features").toLocalIterator()],
-                          np.float32).reshape(-1, N_FEATURES)
+        rows = document_features(chosen, id_column, text_column).select("features").toLocalIterator()
+        return np.array([np.array(r.features, np.float32) for r in rows], np.float32).reshape(-1, N_FEATURES)
 
     p = sample(docs.join(good, id_column, "left_semi"), max_trusted, 1)
     u = sample(docs, max_unlabelled, 2)
-    return fit_features(np.vstack([p, u]).astype(float), np.arange(len(p) + len(u)) < len(p), prior)
+    return fit_features(np.vstack([p, u]), np.arange(len(p) + len(u)) < len(p), prior)
 
 
 def score(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
