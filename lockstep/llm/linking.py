@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.operators.graph import connected_components
 from lockstep.session import run_folder
 
 
@@ -26,9 +25,27 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(id, label) of every item in ``links`` (a, b); the label is the smallest id it is linked to."""
-    hubs = links.select(F.col("b").alias("entity"), F.col("a").alias("value")).union(links.select("a", "a"))
-    return connected_components(hubs).select(F.col("entity").alias("id"), F.col("component").alias("label"))
+    """(id, label) of every item in ``links`` (a, b); the label is the smallest id it is linked to, directly or through others.
+
+    Each round merges every item into the neighbour that comes first in a random order, drawn anew by round, and keeps
+    only the links between merged items. Stars vanish in one round, and chains lose a fixed share of their links in each.
+    """
+    labels, turn = None, 0
+    while labels is None or not links.isEmpty():
+        rank = lambda end, turn=turn: F.struct(F.xxhash64(F.lit(turn), end).alias("rank"), F.col(end).alias("item"))
+        ends = links.select(F.explode(F.array(*[F.struct(F.col(x).alias("id"), F.least(rank("a"), rank("b")).alias("first")) for x in "ab"])).alias("x"))
+        merged = store(ends.groupBy("x.id").agg(F.min("x.first").alias("first")).select("id", F.col("first.item").alias("into")), "merged")
+        for end in "ab":
+            links = links.join(merged.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("into", end)
+        links = store(links.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links-left")
+        if labels is None:
+            labels = merged.withColumnRenamed("into", "label")
+        else:
+            onward = merged.withColumnRenamed("id", "label")
+            labels = store(labels.join(onward, "label", "left").select("id", F.coalesce("into", "label").alias("label")), "labels")
+        turn += 1
+    smallest = labels.groupBy("label").agg(F.min("id").alias("smallest"))
+    return store(labels.join(smallest, "label").select("id", F.col("smallest").alias("label")), "components")
 
 
 def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], size_ratio: float) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lockstep.llm import language, lines, mixing, near_duplicates, packing, quality, rules
+from lockstep.llm import language, lines, linking, mixing, near_duplicates, packing, quality, rules
 from lockstep.llm import text as tx
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, label string, bucket int"
@@ -172,3 +172,19 @@ def test_passages_in_another_language_are_found(spark):
     rows = language.identify(documents(spark, [(1, mixed, None, None), (2, "12 34 !", None, None), (3, say(two, 5), None, None)]), model).collect()
     assert [r.lang for r in rows] == ["a", "und", "b"]
     assert [tuple(s) for s in rows[0].spans] == [("a", 0, 50), ("b", 50, 30), ("a", 80, 10)]
+
+
+def test_components_match_union_find(spark):
+    chain, star = [(i, i + 1) for i in range(1, 40)], [(100, i) for i in range(101, 200)]
+    rng = random.Random(5)
+    links = chain + star + [(5001, 5000), (5000, 5001)] + [(rng.randrange(1000, 1200), rng.randrange(1200, 1400)) for _ in range(150)]
+    first = {i: i for pair in links for i in pair}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            low = min(first[a], first[b])
+            changed |= first[a] != low or first[b] != low
+            first[a] = first[b] = low
+    assert {r.id: r.label for r in linking.components(spark.createDataFrame(links, "a long, b long")).collect()} == first
+    assert linking.components(spark.createDataFrame([], "a long, b long")).count() == 0
