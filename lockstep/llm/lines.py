@@ -101,9 +101,12 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         both = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("text").alias("of_a")), "a")
                 .join(texts.select(F.col("hash").alias("b"), F.col("text").alias("of_b")), "b"))
         allowed = f"cast(floor({1 - similarity:.6f} * greatest(length(of_a), length(of_b))) as int)"
+        # Rewriting each word that differs from the one in its place is one way to edit; if that is short enough, no better one is needed.
+        rewritten = F.expr(f"""aggregate(zip_with(split(of_a, ' '), split(of_b, ' '),
+            (x, y) -> if(x <=> y, 0, 1 + greatest(coalesce(length(x), 0), coalesce(length(y), 0)))), 0, (sum, n) -> sum + n) <= {allowed}""")
         within = lambda edits: F.expr(f"levenshtein(of_a, of_b, {edits}) >= 0")  # takes time in proportion to ``edits``
         both = both.repartition(4 * docs.sparkSession.sparkContext.defaultParallelism)  # few bytes, but much work in each
-        return both.filter(within(f"least(20, {allowed})") | within(allowed)).select("a", "b")
+        return both.filter(rewritten | within(f"least(20, {allowed})") | within(allowed)).select("a", "b")
 
     groups = link_buckets(members, verify, similarity).withColumnRenamed("id", "hash")
     labelled = distinct.join(groups, "hash", "left").select("hash", "first", F.coalesce("label", "hash").alias("label"))
