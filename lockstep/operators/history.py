@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.columns import as_timestamp, col, parse_keys, resolve
 from lockstep.operators.sync import SyncResult, archive_table_for, run_hard_sync, run_soft_sync
-from lockstep.sources.tables import VersionedTable
+from lockstep.sources.tables import VersionedTable, broadcast_if_small
 
 
 def payload_of(df: DataFrame, exclude: Sequence[str]) -> list[str]:
@@ -139,7 +139,8 @@ def load_profile(history: DataFrame, load_col: str, keys: str | Sequence[str], t
 
     Fails the job when one key holds two different rows within a load. A late row is a distinct
     row of load k > 1 whose key is new or changed since load k-1 and whose ``updated_col`` is
-    earlier than the first extraction time of load k-1.
+    earlier than the first extraction time of load k-1. These times are one small row per load, sent
+    to all tasks after a count, so that rows are never brought together by their load.
     """
     keys = resolve(history, parse_keys(keys))
     rest = [c for c in history.columns if c not in keys and c != load_col]
@@ -148,7 +149,7 @@ def load_profile(history: DataFrame, load_col: str, keys: str | Sequence[str], t
     per = history.repartition(*[col(k) for k in keys]).groupBy(F.col(load_col).alias("_load"),
                                                                 *[col(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("_n"), F.min(allrow).alias("_lo"), F.max(allrow).alias("_hi"),
-        F.count_if(col(note_col).isNull()).alias("_null_notes"), F.min(time_col).alias("_first_extract"))
+        F.count_if(col(note_col).isNull()).alias("_null_notes"))
     row = F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(
         F.concat(F.lit("load "), F.col("_load").cast("string"), F.lit(" holds two different rows for key ")
                  , F.to_json(F.struct(*[col(k) for k in keys]))))).otherwise(F.col("_lo"))
@@ -159,9 +160,8 @@ def load_profile(history: DataFrame, load_col: str, keys: str | Sequence[str], t
     prev_pay = F.lag(pay).over(w)
     new_or_changed = prev_load.isNull() | (prev_load != F.col("_load") - 1) | ~prev_pay.eqNullSafe(pay)
     per = per.withColumn("_changed", new_or_changed)
-    first_extract = per.groupBy("_load").agg(F.min("_first_extract").alias("_prev_first_extract")) \
-        .withColumn("_load", F.col("_load") + 1)
-    joined = per.join(first_extract, "_load", "left")
+    first_extract = history.groupBy((F.col(load_col) + 1).alias("_load")).agg(F.min(time_col).alias("_prev_first_extract"))
+    joined = per.join(broadcast_if_small(first_extract, 100_000), "_load", "left")
     late = (F.col("_changed") & F.col("_prev_first_extract").isNotNull()
             & (F.col("_row").getField(updated_col) < F.col("_prev_first_extract")))
     return joined.groupBy(F.col("_load").alias(load_col)).agg(
@@ -176,17 +176,19 @@ def compare_tables(source: DataFrame, clone: DataFrame) -> DataFrame:
     """One row comparing two tables: schema equality, row counts and multiset differences.
 
     Both sides are tagged, unioned and grouped by the whole row once (NULL equal to NULL), so
-    the multiset differences in both directions come out of a single shuffle.
+    the multiset differences in both directions come out of a single shuffle. Tables of different
+    schemas are compared as JSON text, with times to the microsecond.
     """
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     same_schema = [(f.name, f.dataType) for f in source.schema.fields] == \
                   [(f.name, f.dataType) for f in clone.schema.fields]
     names = source.columns
     s = source.select(F.struct(*[col(c).alias(c) for c in names]).alias("_r"), F.lit(1).alias("_side"))
     c = clone.select(F.struct(*[col(x).alias(n) for x, n in zip(clone.columns, names)]).alias("_r"),
                      F.lit(2).alias("_side")) if same_schema else \
-        clone.select(F.to_json(F.struct(*[col(x) for x in clone.columns])).alias("_r"), F.lit(2).alias("_side"))
+        clone.select(F.to_json(F.struct(*[col(x) for x in clone.columns]), exact).alias("_r"), F.lit(2).alias("_side"))
     if not same_schema:
-        s = s.select(F.to_json("_r").alias("_r"), "_side")
+        s = s.select(F.to_json("_r", exact).alias("_r"), "_side")
     per_row = s.unionByName(c).groupBy("_r").agg(F.count_if(F.col("_side") == 1).alias("_a"),
                                                  F.count_if(F.col("_side") == 2).alias("_b"))
     return per_row.agg(

@@ -149,3 +149,30 @@ def test_load_profile_rejects_a_load_with_two_different_rows_for_one_key(spark):
     ok = history.load_profile(h.filter("note = 'a'"), "load_id", ["k"], "extracted_at", "updated_at",
                               ["k", "updated_at", "note"], "note")
     assert sorted(map(tuple, ok.collect())) == [(1, 1, 1, 0, 0, 0), (2, 1, 1, 0, 0, 0)]
+
+
+def test_load_profile_never_shuffles_rows_by_load(spark, capsys):
+    # Made-up extracts: key 2 is new in load 2 but was updated before load 1 was taken.
+    rows = [(1, 1, 10, 5, "a"), (1, 1, 10, 5, "a"), (1, 2, 20, 5, "a"), (2, 2, 20, 7, None)]
+    h = spark.createDataFrame(rows, "k int, load_id int, extracted_at int, updated_at int, note string")
+    profile = history.load_profile(h, "load_id", ["k"], "extracted_at", "updated_at", ["k", "updated_at", "note"], "note")
+    assert sorted(map(tuple, profile.collect())) == [(1, 2, 1, 1, 0, 0), (2, 2, 2, 0, 1, 1)]
+    capsys.readouterr()
+    profile.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_comparing_tables_counts_differing_rows_both_ways(spark):
+    source = spark.sql("select * from values (1, 'a'), (1, 'a'), (2, null), (3, 'c') as t(k, v)")
+    clone = spark.sql("select * from values (1, 'a'), (2, null), (3, 'x'), (4, 'd'), (5, 'e') as t(k, v)")
+    assert history.compare_tables(source, clone).collect() == [(True, 4, 5, 2, 3)]
+    assert history.compare_tables(source, source.limit(0)).collect() == [(True, 4, 0, 4, 0)]
+
+
+def test_comparing_tables_of_different_types_sees_microseconds(spark):
+    source = spark.sql("select 1 as k, timestamp'2024-01-01 00:00:00.000100' as t")
+    same = spark.sql("select 1L as k, timestamp'2024-01-01 00:00:00.000100' as t")
+    later = spark.sql("select 1L as k, timestamp'2024-01-01 00:00:00.000600' as t")
+    assert history.compare_tables(source, same).collect() == [(False, 1, 1, 0, 0)]
+    assert history.compare_tables(source, later).collect() == [(False, 1, 1, 1, 1)]
