@@ -4,7 +4,8 @@ Hash schemes put similar items into common buckets. A bucket may hold a large gr
 pairing all its members is out of the question. Instead, every member is first compared with its bucket's
 leader (the smallest id), and the links found that way form components. Only members that are not in
 their leader's component are then compared with the members of other components in the bucket. Two similar
-items in one bucket thus always end in one component, and the work on a group of copies is linear in its size.
+items in one bucket thus always end in one component. The work on a group of copies is linear in its size as long
+as most of them resemble a leader; those that resemble none are compared with all the others.
 """
 
 from __future__ import annotations
