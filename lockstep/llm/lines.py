@@ -1,17 +1,15 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
-Lines are normalised (ASCII case, common punctuation and spacing do not count) and get a 64-bit SimHash:
-each word votes on every bit, weighted by its length. The hash is cut into five blocks. Two hashes that differ in at most three
-bits agree in at least two whole blocks, so lines meet on pairs of blocks, together with a coarse length. Lines that meet are
-compared by edit distance, similar ones are linked, and of each connected group only the first occurrence (smallest document id,
-then line number) stays.
+Lines are normalised (ASCII case, common punctuation and spacing do not count) and get a MinHash sketch of their words, in which
+longer words weigh more: two lines agree in a slot about as often as their words, by length, are the same. Lines meet if they agree
+in all slots of one of several bands, which finds nearly all lines that differ in up to a fifth of their letters, whatever their
+length. Lines that meet are compared by edit distance, similar ones are linked, and of each connected group only the first
+occurrence (smallest document id, then line number) stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
-from math import log2
 
 import numpy as np
 import pandas as pd
@@ -24,22 +22,28 @@ from lockstep.llm.linking import link_buckets, store
 
 PUNCTUATION = b".,;:!?\"'()[]"
 CODES = tx.byte_codes(fold_case=True, ignored=PUNCTUATION)
-#: Of lines that share two blocks by chance, nearly all differ in more bits; they are not worth an edit distance.
-MOST_BITS_APART = 12
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+BANDS = 12
+BAND_SLOTS = 4
+#: Lines that meet by chance mostly agree in fewer slots, and similar ones hardly ever do; the former are not worth an edit distance.
+FEWEST_EQUAL_SLOTS = 12
+FACTORS = tx.mix(np.arange(BANDS * BAND_SLOTS, dtype=np.uint64) + np.uint64(1 << 20)) | np.uint64(1)
+
+
+def sketch(words: np.ndarray, weights: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """The lowest value (a random one by word and slot, over the word's weight) in each slot of each line, whose words begin at ``lines``."""
+    out, share = np.empty((len(lines), len(FACTORS)), np.float32), 1 / weights
+    for slot, factor in enumerate(FACTORS):
+        out[:, slot] = np.minimum.reduceat((words * factor >> np.uint64(32)).astype(np.float32) * share, lines)
+    return out
 
 
-def simhash(words: np.ndarray, weights: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    """SimHash of each line, whose words begin at the positions ``lines``."""
-    out, half = np.zeros(len(lines), np.uint64), np.add.reduceat(weights, lines) / 2
-    for bit in range(64):
-        votes = np.add.reduceat((words >> np.uint64(bit) & np.uint64(1)).astype(np.float32) * weights, lines)
-        out |= (votes > half).astype(np.uint64) << np.uint64(bit)
-    return out
+def slot_codes(lowest: np.ndarray) -> np.ndarray:
+    """16 bits for each slot of a sketch, equal where the lowest values are."""
+    return (tx.mix(lowest.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16).view(np.int16)
 
 
 def line_table(docs: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
-    """(doc, line, hash, simhash, size) of every line of at least ``min_words`` words; size is in bytes of its words."""
+    """(doc, line, hash, sketch, size) of every line of at least ``min_words`` words; size is in characters, single spaces included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in tx.slices(batch.column(1)):
@@ -56,16 +60,21 @@ def line_table(docs: DataFrame, id_column: str, text_column: str, min_words: int
                 if not len(begins):
                     continue
                 own = np.cumsum(lengths) - lengths
-                words, weights = hashes[keep], np.minimum(ends - starts, 16)[keep].astype(np.float32)
+                counted = CODES[data] != 0
+                inside = lambda marks: (total := np.concatenate([[0], np.cumsum(marks)]))[ends[keep]] - total[starts[keep]]
+                words, weights = hashes[keep], np.clip(inside(counted), 0.01, 16).astype(np.float32)
                 place = np.arange(len(words)) - np.repeat(own, lengths)
                 whole = tx.mix(np.add.reduceat(words * tx.powers(int(lengths.max()))[place], own))
-                sizes = np.add.reduceat((ends - starts)[keep], own)
+                chars = inside(counted & (data & 0xC0 != 0x80))
+                sizes = np.add.reduceat(chars + (chars > 0), own) - 1
+                codes = slot_codes(sketch(words, weights, own))
+                sketches = pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * codes.shape[1], pa.array(codes.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:last].take(pa.array(rows[begins])), pa.array(line[begins]), pa.array(whole.view(np.int64)),
-                     pa.array(simhash(words, weights, own).view(np.int64)), pa.array(sizes)], ["doc", "line", "hash", "simhash", "size"])
+                     sketches, pa.array(sizes)], ["doc", "line", "hash", "sketch", "size"])
 
     rows = docs.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text")).filter("doc is not null")
-    return tx.small_batches(rows).mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, line bigint, hash bigint, simhash bigint, size bigint")
+    return tx.small_batches(rows).mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, line bigint, hash bigint, sketch array<smallint>, size bigint")
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -74,23 +83,19 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Lines of fewer than ``min_words`` words are left alone. Rows that repeat a document id stand for one document.
     """
     table = store(line_table(docs, id_column, text_column, min_words), "lines")
-    distinct = table.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.min("simhash").alias("simhash"), F.min("size").alias("size"))
+    distinct = table.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.min("sketch").alias("sketch"), F.min("size").alias("size"))
     distinct = store(distinct, "distinct-lines")
 
-    block = [F.shiftrightunsigned("simhash", low).bitwiseAND((1 << width) - 1) for low, width in BLOCKS]
-    # Lines near the edge of an octave of length stand in both, so any two of similar length have one in common.
-    reach = -log2(similarity) / 2
-    octaves = F.array_distinct(F.array(*[F.floor(F.log2("size") + x).cast("int") for x in (-reach, reach)]))
-    members = distinct.select("hash", "size", "simhash", F.explode(octaves).alias("octave"))
-    keys = F.array(*[F.xxhash64(F.lit(5 * i + j), block[i], block[j], "octave") for i, j in combinations(range(len(BLOCKS)), 2)])
-    members = members.select(F.col("hash").alias("id"), "size", F.explode(keys).alias("bucket"))
+    keys = F.array(*[F.xxhash64(F.lit(i), *[F.col("sketch")[i * BAND_SLOTS + k] for k in range(BAND_SLOTS)]) for i in range(BANDS)])
+    members = distinct.select(F.col("hash").alias("id"), "size", F.explode(keys).alias("bucket"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         for end in "ab":
-            own = distinct.select(F.col("hash").alias(end), F.col("simhash").alias(f"simhash_{end}"))
+            own = distinct.select(F.col("hash").alias(end), F.col("sketch").alias(f"sketch_{end}"), F.col("size").alias(f"size_{end}"))
             pairs = own.join(pairs.hint("shuffle_hash"), end)
-        apart = F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b")))
-        pairs = store(pairs.filter(apart <= MOST_BITS_APART).select("a", "b"), "line-pairs")
+        close = F.least("size_a", "size_b") >= F.lit(similarity) * F.greatest("size_a", "size_b")
+        equal = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> if(x = y, 1, 0)), 0, (sum, n) -> sum + n)")
+        pairs = store(pairs.filter(close).filter(equal >= FEWEST_EQUAL_SLOTS).select("a", "b"), "line-pairs")
         wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
         places = distinct.join(wanted, "hash").groupBy("first.doc").agg(F.collect_list(F.struct("hash", "first.line")).alias("lines"))
         texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text")).join(places.hint("shuffle_hash"), "doc")

@@ -84,6 +84,18 @@ def test_repeated_lines_go_but_their_first_occurrence_and_short_ones_stay(spark,
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {1: f"{same}\nshort line\n\n{other}", 2: f"short line\n{prose(3, 20)}", 4: ""}
 
 
+def test_lines_with_a_few_changed_words_go(spark, prose):
+    rng, texts = random.Random(6), []
+    for i in range(60):
+        words = prose(1000 + i, 60 if i % 2 else 12).split()
+        texts.append(" ".join(words))
+        for at in rng.sample(range(len(words)), len(words) // 12):
+            words[at] = "other"
+        texts.append(" ".join(words))
+    docs = documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])
+    assert {r.doc_id for r in lines.drop_repeated_lines(docs).collect()} == set(range(0, 120, 2))
+
+
 def test_highest_quotients_get_the_seats():
     rng = random.Random(1)
     for _ in range(50):
