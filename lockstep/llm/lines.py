@@ -1,7 +1,8 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
 Lines are normalised (ASCII case, common punctuation and spacing do not count) and get a MinHash sketch of their words, in which
-longer words weigh more: two lines agree in a slot about as often as their words, by length, are the same. Lines meet if they agree
+longer words weigh more: two lines agree in a slot about as often as their words, by length, are the same. Scripts that may be written
+without spaces (Chinese, Japanese, Thai and others) count by runs of three characters instead of by words. Lines meet if they agree
 in all slots of one of several bands, which finds nearly all lines that differ in up to a fifth of their letters, whatever their
 length. Lines that meet are compared by edit distance, similar ones are linked, and of each connected group only the first
 occurrence (smallest document id, then line number) stays.
@@ -26,6 +27,9 @@ BANDS = 12
 BAND_SLOTS = 4
 #: Lines that meet by chance mostly agree in fewer slots, and similar ones hardly ever do; the former are not worth an edit distance.
 FEWEST_EQUAL_SLOTS = 12
+#: First bytes of characters that take three or more, but for general punctuation and symbols (0xE2) and full-width forms (0xEF).
+WIDE = np.zeros(256, bool)
+WIDE[[0xE0, 0xE1, *range(0xE3, 0xEF), *range(0xF0, 0xF5)]] = True
 FACTORS = tx.mix(np.arange(BANDS * BAND_SLOTS, dtype=np.uint64) + np.uint64(1 << 20)) | np.uint64(1)
 
 
@@ -37,13 +41,29 @@ def sketch(words: np.ndarray, weights: np.ndarray, lines: np.ndarray) -> np.ndar
     return out
 
 
+def wide_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each wide character in the words: the number of its word, and a hash of it and the next two wide ones of that word."""
+    at = np.flatnonzero(WIDE[data])
+    word = np.searchsorted(starts, at, "right") - 1
+    inside = (word >= 0) & (at < ends[word])
+    at, word = at[inside], word[inside]
+    code = np.zeros(len(at) + 2, np.uint64)  # two more, of no word
+    for k in range(4):
+        own = data[np.minimum(at + k, len(data) - 1)]
+        code[:-2] = code[:-2] << np.uint64(8) | np.where((k < 3) | (data[at] >= 0xF0), own, 0).astype(np.uint64)
+    of, total = np.append(word, [-1, -1]), tx.mix(code[:-2])
+    for k in (1, 2):
+        total = tx.mix(total ^ np.where(of[k:k + len(at)] == word, code[k:k + len(at)], np.uint64(0)))
+    return word, total
+
+
 def slot_codes(lowest: np.ndarray) -> np.ndarray:
     """16 bits for each slot of a sketch, equal where the lowest values are."""
     return (tx.mix(lowest.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16).view(np.int16)
 
 
-def line_table(docs: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
-    """(doc, line, hash, sketch, size) of every line of at least ``min_words`` words; size is in characters, single spaces included."""
+def line_table(docs: DataFrame, id_column: str, text_column: str, min_words: int, min_chars: int) -> DataFrame:
+    """(doc, line, hash, sketch, size) of every line of at least ``min_words`` words or ``min_chars`` characters in words; size is in characters, single spaces included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in tx.slices(batch.column(1)):
@@ -54,20 +74,29 @@ def line_table(docs: DataFrame, id_column: str, text_column: str, min_words: int
                 line = np.searchsorted(breaks, starts) - before[rows]
                 begins = tx.starts_of_runs(rows << 32 | line)
                 lengths = np.diff(begins, append=len(rows))
-                wanted = lengths >= min_words
+                counted = CODES[data] != 0
+                between = lambda marks, a, b: (total := np.concatenate([[0], np.cumsum(marks)]))[b] - total[a]
+                chars = between(counted & (data & 0xC0 != 0x80), starts, ends)
+                wanted = (lengths >= min_words) | (np.add.reduceat(chars, begins) >= min_chars if len(begins) else False)
                 keep = np.repeat(wanted, lengths)
                 begins, lengths = begins[wanted], lengths[wanted]
                 if not len(begins):
                     continue
                 own = np.cumsum(lengths) - lengths
-                counted = CODES[data] != 0
-                inside = lambda marks: (total := np.concatenate([[0], np.cumsum(marks)]))[ends[keep]] - total[starts[keep]]
-                words, weights = hashes[keep], np.clip(inside(counted), 0.01, 16).astype(np.float32)
+                starts, ends, chars = starts[keep], ends[keep], chars[keep]
+                narrow = between(counted & (data < 0xE0), starts, ends) - 2 * between(WIDE[data], starts, ends)  # without the rest of wide characters
+                words, weights = hashes[keep], np.clip(narrow, 0.01, 16).astype(np.float32)
                 place = np.arange(len(words)) - np.repeat(own, lengths)
                 whole = tx.mix(np.add.reduceat(words * tx.powers(int(lengths.max()))[place], own))
-                chars = inside(counted & (data & 0xC0 != 0x80))
                 sizes = np.add.reduceat(chars + (chars > 0), own) - 1
-                codes = slot_codes(sketch(words, weights, own))
+                lowest = sketch(words, weights, own)
+                word, runs = wide_runs(data, starts, ends)
+                if len(word):
+                    of = np.searchsorted(own, word, "right") - 1
+                    first_runs = tx.starts_of_runs(of)
+                    of = of[first_runs]
+                    lowest[of] = np.minimum(lowest[of], sketch(runs, np.ones(len(runs), np.float32), first_runs))
+                codes = slot_codes(lowest)
                 sketches = pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * codes.shape[1], pa.array(codes.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:last].take(pa.array(rows[begins])), pa.array(line[begins]), pa.array(whole.view(np.int64)),
@@ -77,12 +106,13 @@ def line_table(docs: DataFrame, id_column: str, text_column: str, min_words: int
     return tx.small_batches(rows).mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, line bigint, hash bigint, sketch array<smallint>, size bigint")
 
 
-def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8, min_words: int = 5,
+                   min_chars: int = 12) -> DataFrame:
     """(doc, lines): for every document, the numbers of its lines (from 0) that repeat an earlier one.
 
-    Lines of fewer than ``min_words`` words are left alone. Rows that repeat a document id stand for one document.
+    Lines of fewer than ``min_words`` words and fewer than ``min_chars`` characters in them are left alone. Rows that repeat a document id stand for one document.
     """
-    table = store(line_table(docs, id_column, text_column, min_words), "lines")
+    table = store(line_table(docs, id_column, text_column, min_words, min_chars), "lines")
     distinct = table.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.min("sketch").alias("sketch"), F.min("size").alias("size"))
     distinct = store(distinct, "distinct-lines")
 
@@ -122,12 +152,13 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return extra.groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8, min_words: int = 5,
+                        min_chars: int = 12) -> DataFrame:
     """``docs`` without the lines that repeat, exactly or nearly, an earlier line of the corpus.
 
     Documents of which no word is left are dropped; documents that had none before stay, as do rows without an id.
     """
-    repeated = repeated_lines(docs, id_column, text_column, similarity, min_words)
+    repeated = repeated_lines(docs, id_column, text_column, similarity, min_words, min_chars)
 
     @F.pandas_udf("string")
     def rest(text: pd.Series, lines: pd.Series) -> pd.Series:

@@ -96,6 +96,15 @@ def test_lines_with_a_few_changed_words_go(spark, prose):
     assert {r.doc_id for r in lines.drop_repeated_lines(docs).collect()} == set(range(0, 120, 2))
 
 
+def test_few_long_words_and_text_without_spaces_are_compared(spark):
+    # Made-up rows of characters, not sentences.
+    rng = random.Random(7)
+    chinese, thai = ("".join(chr(rng.randrange(low, high)) for _ in range(60)) for low, high in ((0x4E00, 0x9000), (0xE01, 0xE2F)))
+    texts = ["All rights reserved.", chinese, thai, "all rights reserved", chinese[:30] + "\u4e00" + chinese[31:], thai[:20] + thai[21:], chinese[::-1], "one two"]
+    docs = documents(spark, [(i, t, None, None) for i, t in enumerate([*texts, "one two"])])
+    assert {r.doc_id for r in lines.drop_repeated_lines(docs).collect()} == {0, 1, 2, 6, 7, 8}
+
+
 def test_highest_quotients_get_the_seats():
     rng = random.Random(1)
     for _ in range(50):
