@@ -1,6 +1,7 @@
 """Writing web pages to WARC archives and reading archives back, damaged ones included.
 
-Archives are gzip files with one member per record. The reader checks each record's format, length and digests. When
+Archives are gzip files with one member per record; the reader also takes members that hold many, such as an archive compressed as
+a whole, and uncompressed ones. It checks each record's format, length and digests. When
 a check fails it looks for the next place where a valid gzip member or (in uncompressed archives) a version line begins, goes on
 from there, and reports the bytes in between as a gap, so one damaged record never costs the ones behind it.
 """
@@ -31,7 +32,10 @@ CHUNK = 1 << 20
 
 @dataclass
 class Record:
-    """One record: its headers (names in lower case), HTTP payload, and place in the file."""
+    """One record: its headers (names in lower case), HTTP payload, and place in the file.
+
+    The place of a record that shares its gzip member with others is that of the compressed chunks it was unpacked from.
+    """
 
     headers: dict[str, str]
     payload: bytes
@@ -62,6 +66,10 @@ def encode_record(kind: str, record_id: str, url: str, payload: bytes, digest: s
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
+class Damaged(Exception):
+    """Why no more can be read from where the source stands."""
+
+
 @dataclass
 class Source:
     """A file read forward in chunks, keeping only what is not yet settled."""
@@ -114,32 +122,54 @@ def finish(headers: dict[str, str], block: bytes, start: int, end: int) -> Recor
     return Record(headers, payload, start, end)
 
 
-def next_record(source: Source) -> tuple[Record | str, int]:
-    """The record at the front of the source (or what is wrong there) and how many of its bytes it takes."""
-    if source.data.startswith(MAGIC):
-        unpacker, out, fed = zlib.decompressobj(31), bytearray(), 0
+def read_member(source: Source) -> Iterator[Record | str]:
+    """The records of the gzip member at the front of the source, and what is wrong where there is none; the source moves on behind it.
+
+    The latest record is held back until the next one or the member's checksum has been read, so damage costs it too.
+    """
+    unpacker, out, fed, held, began = zlib.decompressobj(31), bytearray(), 0, None, source.start
+    while not unpacker.eof:
+        if fed == len(source.data) and not source.more():
+            raise Damaged("cut off")
+        chunk, part = source.start + fed, bytes(source.data[fed:fed + CHUNK])
         try:
-            while not unpacker.eof:
-                if fed == len(source.data) and not source.more():
-                    return "cut off", 0
-                part = bytes(source.data[fed:fed + CHUNK])
-                out += unpacker.decompress(part)
-                fed += len(part)
+            out += unpacker.decompress(part)
         except zlib.error as e:
-            return f"damaged member ({str(e).partition(':')[0]})", 0
-        used = fed - len(unpacker.unused_data)
-        parsed = parse_record(out, 0)
-        if parsed is None or isinstance(parsed, str):
-            return parsed or "record cut off", 0
-        headers, begin, end = parsed
-        return finish(headers, bytes(out[begin:end]), source.start, source.start + used), used
+            raise Damaged(f"damaged member ({str(e).partition(':')[0]})") from e
+        fed += len(part) - len(unpacker.unused_data)
+        while out and (parsed := parse_record(out, 0)) is not None:
+            if held is not None:
+                yield held
+                source.skip(fed)
+                fed = 0
+            if isinstance(parsed, str):
+                held, following = parsed, out.find(VERSION, 1)
+                del out[:following if following > 0 else max(1, len(out) - len(VERSION) + 1)]
+            else:
+                headers, begin, end = parsed
+                held = finish(headers, bytes(out[begin:end]), began, source.start + fed)
+                del out[:end + 4]
+            began = chunk
+    if held is not None:
+        yield held
+    if out or held is None:
+        yield "record cut off"
+    source.skip(fed)
+
+
+def read_plain(source: Source) -> Iterator[Record]:
+    """The uncompressed record at the front of the source, which moves on behind it."""
     while (parsed := parse_record(source.data, 0)) is None:
         if not source.more():
-            return "cut off", 0
+            raise Damaged("cut off")
     if isinstance(parsed, str):
-        return parsed, 0
+        raise Damaged(parsed)
     headers, begin, end = parsed
-    return finish(headers, bytes(source.data[begin:end]), source.start, source.start + end + 4), end + 4
+    found = finish(headers, bytes(source.data[begin:end]), source.start, source.start + end + 4)
+    if isinstance(found, str):
+        raise Damaged(found)
+    yield found
+    source.skip(end + 4)
 
 
 def salvage(stream: object) -> Iterator[Record | Gap]:
@@ -148,15 +178,18 @@ def salvage(stream: object) -> Iterator[Record | Gap]:
     while source.data or source.more():
         while len(source.data) < len(VERSION) and source.more():
             pass
-        found, used = next_record(source)
-        if isinstance(found, Record):
-            if gap:
-                yield Gap(gap[0], source.start, gap[1])
-                gap = None
-            yield found
-            source.skip(used)
+        try:
+            for found in (read_member if source.data.startswith(MAGIC) else read_plain)(source):
+                if isinstance(found, str):
+                    gap = gap or (source.start, found)
+                    continue
+                if gap:
+                    yield Gap(gap[0], max(gap[0], found.start), gap[1])
+                    gap = None
+                yield found
             continue
-        gap = gap or (source.start, found)
+        except Damaged as e:
+            gap = gap or (source.start, str(e))
         at = 1
         while True:  # to the next possible beginning
             starts = [i for i in (source.data.find(MAGIC, at), source.data.find(VERSION, at)) if i >= 0]

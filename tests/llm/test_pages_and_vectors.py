@@ -53,6 +53,19 @@ def test_damage_costs_only_the_record_it_is_in(packed):
     assert [(x.start, x.end) for x in found if isinstance(x, warc.Gap)] == [(start[2], start[3]), (start[5], start[6] - 9)]
 
 
+def test_an_archive_compressed_as_a_whole_gives_all_its_records():
+    # Made-up pages, one of them deliberately corrupted.
+    import gzip
+    import hashlib
+    bodies = [np.random.default_rng(i).bytes(300_000) for i in range(9)]
+    records = [gzip.decompress(warc.encode_record("response", str(i), "u", b, hashlib.sha256(b).hexdigest())) for i, b in enumerate(bodies)]
+    found = list(warc.salvage(io.BytesIO(gzip.compress(b"".join(records)) + gzip.compress(records[0]))))
+    assert [x.payload for x in found] == [*bodies, bodies[0]]
+    records[4] = records[4][:-9] + b"changed!!"
+    found = list(warc.salvage(io.BytesIO(gzip.compress(b"".join(records)))))
+    assert [x.headers["page-id"] if isinstance(x, warc.Record) else "gap" for x in found] == [*"0123", "gap", *"5678"]
+
+
 def test_neighbours_agree_with_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(1500, 16))
