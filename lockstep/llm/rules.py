@@ -1,10 +1,11 @@
 """Quality rules whose cut-offs carry a guarantee against rejecting good text.
 
-Each rule is a statistic of a document that is high for bad text. Documents known to be good are the holdout: for every stratum
-(say, language) and rule, cut-offs are tried from the most lenient on, and the strictest one is taken for which an exact binomial
-test still shows that it rejects at most a given share of good documents. The allowed share is split between the rules, and the error
-probability between rules and strata (Bonferroni); trying cut-offs in a fixed order until the first failure needs no
-further correction. A stratum with too few good documents to prove anything rejects nothing.
+Each rule is a statistic of a document that is high for bad text. Nine tenths of the documents known to be good are the holdout. For every stratum (say,
+language) the cut-offs of all rules are tightened together, step by step, and the strictest step is taken for which an exact
+binomial test still shows that the rules together reject at most a given share of good documents. How fast each rule is tightened
+depends on how its values spread among the other tenth, never on the holdout, so trying the steps in order until the
+first failure needs no further correction; only the error probability is split, between strata (Bonferroni). A stratum with too few
+good documents to prove anything (about 240 for four strata) rejects nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +26,11 @@ WINDOW = 3
 LINE_CODES = tx.mix(np.arange(256, dtype=np.uint64) + np.uint64(7))
 LINE_CODES[10] = 0
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-CUTOFFS = [round(0.98 ** i, 6) for i in range(230)]  # shares from 1 down to about 0.01
+#: Cut-offs tried, as distances above the median in units of the upper quartile's distance from it.
+STEP = 0.97
+DISTANCES = [1000 * STEP ** i for i in range(227)]  # down to about 1
+#: Units are at least so large, or a single repeated passage or line in a good document would hold up the other rules.
+LEAST_SPREAD = {"symbols": 0.002, "symbols_per_word": 0.01, "repeated_words": 0.02, "repeated_lines": 0.05, "long_words": 0.02}
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
@@ -107,22 +112,33 @@ def at_most(rejected: int, good: int, share: float, error: float) -> bool:
 
 
 def choose_cutoffs(measured: DataFrame, good: DataFrame, id_column: str = "doc_id", most_rejected: float = 0.02, error: float = 0.05) -> dict:
-    """{(stratum, rule): cut-off}, from the documents whose ids are in ``good``. Where there is no entry, nothing is rejected."""
-    rules = rule_statistics()
-    holdout = measured.join(good.select(id_column).distinct(), id_column, "left_semi")
-    # The cut-off with number i rejects a value if it is above CUTOFFS[i]; ``level`` is the number of the first that does.
-    level = lambda value: F.when(value <= CUTOFFS[-1], len(CUTOFFS)).otherwise(F.ceil(F.log(value) / F.log(F.lit(0.98)) + 1e-6))
-    levels = holdout.select("stratum", F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), level(value).cast("int").alias("level"))
-                                                         for name, value in rules.items()])).alias("x"))
+    """{(stratum, rule): cut-off}, from the documents whose ids are in ``good``. Where there is no entry, nothing is rejected.
+
+    All rules of a stratum together reject at most the share ``most_rejected`` of good documents, but for probability ``error``.
+    """
+    rules, sets_pace = rule_statistics(), F.pmod(F.xxhash64(F.lit("pace"), F.col(id_column)), F.lit(10)) == 0
+    known = measured.join(good.select(id_column).distinct(), id_column, "left_semi")
+    spreads = known.filter(sets_pace).groupBy(F.col("stratum").alias("of")).agg(
+        *[F.percentile_approx(value, [0.5, 0.75]).alias(name) for name, value in rules.items()])
+    spread = {r["of"]: {name: (r[name][0], max(r[name][1] - r[name][0], LEAST_SPREAD[name])) for name in rules} for r in spreads.toLocalIterator()}
+    unknown = {name: (0.0, LEAST_SPREAD[name]) for name in rules}
+    scales = measured.sparkSession.createDataFrame(
+        [(stratum, *[x for name in rules for x in own[name]]) for stratum, own in spread.items()],
+        "of string, " + ", ".join(f"{name}_middle double, {name}_spread double" for name in rules))
+    holdout = known.filter(~sets_pace).join(F.broadcast(scales), F.col("stratum").eqNullSafe(F.col("of")), "left")
+    scaled = [(value - F.coalesce(f"{name}_middle", F.lit(unknown[name][0]))) / F.coalesce(f"{name}_spread", F.lit(unknown[name][1])) for name, value in rules.items()]
+    # The number of the first step at which some rule rejects the document.
+    farthest = F.greatest(*scaled)
+    level = F.when(farthest <= DISTANCES[-1], len(DISTANCES)).otherwise(F.greatest(F.floor(F.log(farthest / DISTANCES[0]) / F.log(F.lit(STEP))) + 1, F.lit(0)))
     found: dict = {}
-    for r in levels.groupBy("stratum", "x.rule", "x.level").count().toLocalIterator():
-        found.setdefault((r.stratum, r.rule), np.zeros(len(CUTOFFS) + 1, np.int64))[min(r.level, len(CUTOFFS))] += r["count"]
+    for r in holdout.groupBy("stratum", level.cast("int").alias("level")).count().toLocalIterator():
+        found.setdefault(r.stratum, np.zeros(len(DISTANCES) + 1, np.int64))[min(r.level, len(DISTANCES))] += r["count"]
     cutoffs = {}
-    for key, counts in found.items():
-        for i, rejected in enumerate(np.cumsum(counts[:-1]).tolist()):
-            if not at_most(rejected, int(counts.sum()), most_rejected / len(rules), error / len(found)):
+    for stratum, counts in found.items():
+        for distance, rejected in zip(DISTANCES, np.cumsum(counts[:-1]).tolist(), strict=True):
+            if not at_most(rejected, int(counts.sum()), most_rejected, error / len(found)):
                 break
-            cutoffs[key] = CUTOFFS[i]
+            cutoffs |= {(stratum, name): middle + distance * width for name, (middle, width) in spread.get(stratum, unknown).items()}
     return cutoffs
 
 

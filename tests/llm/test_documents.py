@@ -183,6 +183,16 @@ def test_binomial_bound_is_exact():
     assert not rules.at_most(5, 300, 0.01, 0.05)
 
 
+def test_few_good_documents_suffice_for_cutoffs(spark, prose):
+    # Made-up texts; every third one is full of symbols.
+    docs = documents(spark, [(i, prose(i, 80) + " # | $ % & *" * (i % 3 == 0), "ab"[i % 2], None) for i in range(1500)])
+    measured = rules.measure(docs)
+    good = docs.filter("doc_id % 3 = 1")
+    judged = rules.apply_cutoffs(measured, rules.choose_cutoffs(measured, good)).select("doc_id", "passes").collect()
+    kept = {kind: [r.passes for r in judged if r.doc_id % 3 == kind] for kind in (0, 1)}
+    assert not any(kept[0]) and sum(kept[1]) >= 0.98 * 500
+
+
 def test_passages_in_another_language_are_found(spark):
     # Made-up languages with their own syllables.
     rng = random.Random(5)
