@@ -27,7 +27,8 @@ from lockstep.llm import text as tx
 from lockstep.llm.boosting import BoostedTrees
 
 #: Elements whose content is never running text.
-SKIPPED = "script style noscript template title textarea select button svg iframe object math canvas audio video".split()
+SKIPPED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in
+           "script style noscript template title textarea select button svg iframe object math canvas audio video".split()}
 #: Elements that stand within a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong "
                    "sub sup time tt u var wbr nobr input".split())
@@ -43,11 +44,11 @@ AROUND = frozenset("ad ads advert advertisement adverts author-box banner bar br
                    "privacy promo promoted recommended related replies reply search share sharing sidebar signup site skip social sponsor sponsored subscribe "
                    "tags toolbar top trending widget".split())
 WITHIN = frozenset("article articlebody blog body content entry main news page post prose story text".split())
-#: A comment, a skipped element, a tag, a declaration, or a tag cut off by the end. Quotes in a tag hide a ">"; their number and length are
-#: bounded, so that no page takes more than linear time.
-TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({'|'.join(SKIPPED)})\b[^>]{{0,5000}}+>.*?(?:</\1\s*>|\Z)
-                        |<(/?)([a-zA-Z][^\s/>]{{0,99}}+)((?:[^>"'<]++|"[^"]{{0,5000}}+"|'[^']{{0,5000}}+'){{0,200}}+|[^<>]*+)>
-                        |<[!?][^>]{{0,5000}}+>|<(?=/?[a-zA-Z!?])[^<]*+\Z""", re.S | re.I | re.X)
+#: A comment, a tag, a declaration, or one cut off by the end. Of a tag whose quotes hide a "<" or ">", only the beginning.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]{0,99}+)((?:[^<>"']++|"[^"<>]*+"|'[^'<>]*+')*+)(>?)
+                       |<[!?][^>]{0,5000}+>|<(?=[!?])[^<]*+\Z""", re.S | re.X)
+UNQUOTED = re.compile(r"""[^<>"']*+""")
+WITHOUT_QUOTES = re.compile(r"[^<>]*+(?:>|\Z)")
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 NAME_PART = re.compile(r"[a-z]+")
 
@@ -69,6 +70,53 @@ class Element:
     elements: int = 1
 
 
+def tag_end(page: str, at: int, known: dict[int, int]) -> int:
+    """Where the tag with attributes from ``at`` on ends, or -1 if no ">" outside quotes ends it.
+
+    ``known`` keeps the result for every opening quote met on a page, so each is followed once and a page takes linear time.
+    """
+    passed = []
+    while True:
+        at = UNQUOTED.match(page, at).end()
+        if at in known or at == len(page) or page[at] in "<>":
+            end = known[at] if at in known else at + 1 if page[at:at + 1] == ">" else -1
+            break
+        passed.append(at)
+        at = page.find(page[at], at + 1) + 1
+        if not at:
+            end = -1
+            break
+    known.update(dict.fromkeys(passed, end))
+    return end
+
+
+def tokens(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """(start, end, slash, tag, attributes) of everything that is not text; ``tag`` is empty for what is no element or a skipped one."""
+    known, at = {}, 0
+    while m := TOKEN.search(page, at):
+        at = m.end()
+        if not m[2]:
+            yield m.start(), at, "", "", ""
+            continue
+        tag, attributes = m[2].lower(), m[3]
+        if not m[4]:
+            at = tag_end(page, m.end(2), known)
+            if at < 0:
+                rest = WITHOUT_QUOTES.match(page, m.end(2))
+                if not rest:  # a "<" in the text
+                    at = m.start() + 1
+                    continue
+                at = rest.end()
+                if page[at - 1] != ">":
+                    yield m.start(), at, "", "", ""
+                    continue
+            attributes = page[m.end(2):at - 1]
+        if tag in SKIPPED and not m[1]:
+            end = SKIPPED[tag].search(page, at)
+            at, tag = end.end() if end else len(page), ""
+        yield m.start(), at, m[1], tag, attributes
+
+
 def parse(page: str) -> tuple[list[Element], list[str]]:
     """Block elements in page order (the first is the page itself) and text blocks with references decoded and white space made single."""
     elements, blocks = [Element("", -1, 0)], []
@@ -87,22 +135,21 @@ def parse(page: str) -> tuple[list[Element], list[str]]:
         parts, links = [], 0
 
     at = 0
-    for m in TOKEN.finditer(page):
-        if m.start() > at:
-            text = html_lib.unescape(page[at:m.start()])
+    for start, end, slash, tag, attributes in tokens(page):
+        if start > at:
+            text = html_lib.unescape(page[at:start])
             parts.append(text)
             links += len(text) if in_link else 0
-        at = m.end()
-        if m[3] is None:
+        at = end
+        if not tag:
             continue
-        tag = m[3].lower()
         if tag in INLINE:
             if tag == "a":
-                in_link = 0 if m[2] else 1
+                in_link = 0 if slash else 1
             continue
         flush()
         in_link = 0
-        if m[2]:
+        if slash:
             for i in range(len(open_) - 1, 0, -1):
                 if elements[open_[i]].tag == tag:
                     del open_[i:]
@@ -117,7 +164,7 @@ def parse(page: str) -> tuple[list[Element], list[str]]:
                 if elements[open_[i]].tag in ends:
                     del open_[i:]
                     break
-            names = {x for a in ATTRIBUTE.finditer(m[4]) for x in NAME_PART.findall((a[1] or a[2] or a[3] or "").lower())} if m[4] else ()
+            names = {x for a in ATTRIBUTE.finditer(attributes) for x in NAME_PART.findall((a[1] or a[2] or a[3] or "").lower())} if attributes else ()
             parent = open_[-1]
             elements.append(Element(tag, parent, elements[parent].depth + 1, len(AROUND.intersection(names)), len(WITHIN.intersection(names))))
             elements[parent].children.append(len(elements) - 1)

@@ -23,6 +23,16 @@ def test_main_text_without_what_surrounds_it(trees):
     assert extraction.main_texts([page, "", "<p", "<a '" * 5000], trees)[0] == "\n".join([text[0] + " & more text", *text[1:]])
 
 
+def test_long_attributes_are_not_text():
+    value = "<p>Not text.</p>" * 1000
+    for page in (f"<div data-x='{value}' class='story'>Text.</div>", f'<div title=">"><iframe srcdoc="{value}">No</iframe>Text.</div>'):
+        elements, blocks = extraction.parse(page)
+        assert [e.tag for e in elements] == ["", "div"] and blocks == ["Text."]
+    assert extraction.parse("1 < 2 <b 'x>and</b> 3")[1] == ["1 < 2 and 3"]
+    for part in ("<a '", "<a \"'", "<a '\"<", "<a x='>\" "):
+        extraction.parse(part * 100_000)  # would not end if it took more than linear time
+
+
 def test_extraction_takes_null_and_empty_pages(spark, trees):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "", 1), (None, "u", "<br>", 1)], "page_id long, url string, html string, text int")
     assert [r.text for r in extraction.extract(pages, trees).collect()] == ["", "", ""]
