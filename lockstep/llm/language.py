@@ -20,12 +20,14 @@ from lockstep.llm import text as tx
 
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 25.0
-#: First UTF-8 bytes of letters by script: Latin, Greek, Cyrillic, Hebrew, Arabic, Indic and Thai, Japanese kana, Chinese, Korean.
+#: First UTF-8 bytes of letters by script: Latin, Greek, Cyrillic, Hebrew, Arabic, Indic and Thai, Japanese kana, Chinese, Korean, Armenian.
 SCRIPTS = [[*range(65, 91), *range(97, 123), *range(0xC3, 0xCB)], [0xCE, 0xCF], [0xD0, 0xD1, 0xD2, 0xD3], [0xD7], [0xD8, 0xD9, 0xDA, 0xDB],
-           [0xE0], [0xE3], [0xE4, 0xE5, 0xE6, 0xE7, 0xE8, 0xE9], [0xEA, 0xEB, 0xEC, 0xED]]
-SCRIPT_OF = np.zeros(256, np.uint16)  # one bit per script; 0: not a letter
+           [0xE0], [0xE3], [0xE4, 0xE5, 0xE6, 0xE7, 0xE8, 0xE9], [0xEA, 0xEB, 0xEC, 0xED], [0xD4, 0xD5, 0xD6], []]
+SCRIPT_OF = np.zeros(256, np.uint16)  # one bit per script; 0: not a letter, or one of the last script, which takes all other letters
 for _i, _first in enumerate(SCRIPTS):
     SCRIPT_OF[_first] = 1 << _i
+OTHER = 1 << len(SCRIPTS) - 1
+UNSURE = (SCRIPT_OF == 0) & (np.arange(256) >= 0xC2)
 #: Bytes as the trigrams see them: lower case, and all but letters as word ends.
 SEEN = tx.LOWER.copy()
 SEEN[:128][~np.isin(np.arange(128), [*range(65, 91), *range(97, 123)])] = 32
@@ -40,6 +42,19 @@ class LanguageModel:
     scripts: np.ndarray
 
 
+def scripts_of(data: np.ndarray) -> np.ndarray:
+    """The script (bit) of the letter that begins at each byte, or 0."""
+    out, at = SCRIPT_OF[data], np.flatnonzero(UNSURE[data])
+    if len(at):
+        code = np.zeros(len(at), np.int64)
+        for k in range(4):
+            code = code << 8 | data[np.minimum(at + k, len(data) - 1)]
+        codes, which = np.unique(code, return_inverse=True)
+        letter = np.array([int(c).to_bytes(4, "big").decode(errors="replace")[0].isalpha() for c in codes])
+        out[at[letter[which]]] = OTHER
+    return out
+
+
 def trigrams(data: np.ndarray) -> np.ndarray:
     """The bucket of the trigram around each byte."""
     seen = SEEN[data].astype(np.uint32)
@@ -66,8 +81,9 @@ def learn(docs: DataFrame, language_column: str = "lang", text_column: str = "te
                 of = np.repeat(language, np.diff(offsets))
                 letter = SEEN[data] != 32
                 totals[:, :BUCKETS] += np.bincount(of[letter] * BUCKETS + trigrams(data)[letter], minlength=len(names) * BUCKETS).reshape(-1, BUCKETS)
+                script = scripts_of(data)
                 for i in range(len(SCRIPTS)):
-                    totals[:, BUCKETS + i] += np.bincount(of[SCRIPT_OF[data] == 1 << i], minlength=len(names))
+                    totals[:, BUCKETS + i] += np.bincount(of[script == 1 << i], minlength=len(names))
         for name, counts in zip(names, totals, strict=True):
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], ["lang", "bucket", "n"])
@@ -86,12 +102,13 @@ def word_scores(model: LanguageModel, data: np.ndarray, starts: np.ndarray) -> t
     """(scores by word and language, letters by word); a script that none of the languages uses tells nothing."""
     letter = SEEN[data] != 32
     scores = np.add.reduceat(np.where(letter[:, None], model.scores[trigrams(data)], 0), starts, axis=0)
-    script = np.bitwise_or.reduceat(SCRIPT_OF[data], starts).astype(np.int64)
+    scripts = scripts_of(data)
+    script = np.bitwise_or.reduceat(scripts, starts).astype(np.int64)
     fits = (script[:, None] & model.scripts) != 0
     known = fits.any(1)
     scores[~known] = 0
     scores[known] -= np.where(fits[known], 0, 1000).astype(np.float32)
-    return scores, np.add.reduceat(SCRIPT_OF[data] != 0, starts, dtype=np.int64)
+    return scores, np.add.reduceat(scripts != 0, starts, dtype=np.int64)
 
 
 def viterbi(scores: np.ndarray, begins: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:

@@ -205,6 +205,15 @@ def test_passages_in_another_language_are_found(spark):
     assert [tuple(s) for s in rows[0].spans] == [("a", 0, 50), ("b", 50, 30), ("a", 80, 10)]
 
 
+def test_letters_of_every_script_count(spark):
+    # Made-up words of the first letters of each alphabet.
+    rng, first = random.Random(8), {"hy": 0x561, "ka": 0x10D0, "am": 0x1200, "km": 0x1780, "my": 0x1000, "zgh": 0x2D30, "ff": 0x1E922}
+    say = lambda language, n: " ".join("".join(chr(first[language] + rng.randrange(20)) for _ in range(6)) for _ in range(n))
+    model = language.learn(documents(spark, [(i, say(x, 200), x, None) for i, x in enumerate([*first] * 2)]))
+    rows = language.identify(documents(spark, [(i, say(x, 30), None, None) for i, x in enumerate(first)] + [(99, "\u201c12\u201d \u2014 \u20ac3", None, None)]), model).collect()
+    assert [r.lang for r in rows] == [*first, "und"]
+
+
 def test_components_match_union_find(spark):
     chain, star = [(i, i + 1) for i in range(1, 40)], [(100, i) for i in range(101, 200)]
     rng = random.Random(5)
