@@ -105,11 +105,11 @@ def lengths_without_padding(tokens: int, capacity: int) -> list[int]:
     return [capacity] * (tokens // capacity) + [1 << k for k in range(rest.bit_length() - 1, -1, -1) if rest >> k & 1]
 
 
-def pack(lengths: list[int], capacity: int = 4096, attention_weight: float = 1 / 6144, looks: int = 16) -> list[tuple[int, int, int, int, int]]:
+def pack(lengths: list[int], capacity: int = 4096, attention_weight: float = 1 / 6144) -> list[tuple[int, int, int, int, int]]:
     """Pack documents of these token counts: (document, start, length, sequence, offset) of each piece.
 
     ``attention_weight`` is the cost of a token pair against that of a token. A document is cut if it is longer
-    than ``capacity`` or none of the ``looks`` cheapest sequences has room for it.
+    than ``capacity`` or no sequence has room for it.
     """
     room = lengths_without_padding(sum(lengths), capacity)
     size = room.copy()
@@ -118,7 +118,7 @@ def pack(lengths: list[int], capacity: int = 4096, attention_weight: float = 1 /
 
     def place(document: int, start: int, length: int) -> int:
         passed, chosen = [], None
-        while queue and len(passed) < looks:
+        while queue:
             entry = heapq.heappop(queue)
             if room[entry[1]] >= length:
                 chosen = entry

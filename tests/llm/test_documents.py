@@ -149,6 +149,15 @@ def test_packing_gives_back_the_tokens_of_every_document_without_padding(spark,
     assert all(n <= 4096 and n & (n - 1) == 0 for n in ends.values())
 
 
+def test_documents_are_cut_only_if_no_sequence_has_room():
+    rng = random.Random(9)
+    lengths = [min(4096, int(rng.lognormvariate(6, 1)) + 1) for _ in range(2000)]
+    room = packing.lengths_without_padding(sum(lengths), 4096)
+    for document, start, length, sequence, _ in packing.pack(lengths):
+        assert length == lengths[document] - start or max(room) < lengths[document] - start
+        room[sequence] -= length
+
+
 def test_quality_model_learns_without_bad_examples():
     rng = random.Random(3)
     good = [" ".join(rng.choices(["plain", "words", "in", "a", "row."], k=50)) for _ in range(900)]
