@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.llm import extraction, language, lines, mixing, near_duplicates, neighbours, packing, quality, rules, warc
+from lockstep.llm import extraction, filter_audit, language, lines, mixing, near_duplicates, neighbours, packing, quality, rules, toxicity, warc
 from lockstep.llm.linking import store
 from lockstep.plans.common import load
 from lockstep.session import run_folder
@@ -93,3 +93,28 @@ def ruled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     good = load(spark, data_dir, "labels").filter("quality = 1")
     judged = rules.apply_cutoffs(measured, rules.choose_cutoffs(measured.filter("not base_failed"), good))
     return judged.select("doc_id", *rules.COUNTS, "base_failed", (~F.col("base_failed") & F.col("passes")).alias("kept"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, disguised words included; fold 2 of 4 is held out from learning. Toxic from 0.3."""
+    docs = load(spark, data_dir, "documents")
+    model = toxicity.fit(docs.filter(fold(4) != 2), load(spark, data_dir, "labels"), corpus=docs)
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of each of their 120 orders.
+
+    A: under 50 words; B: fewer than 65% distinct words; C: over 5% capitals; D: symbols of ``#$%&*|``; E: a copy of a text with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = load(spark, data_dir, "documents").select("doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"), "text")
+    rows = store(filter_audit.measure_texts(docs).select(
+        "doc_id", "part", "digest", F.expr("n_words < 50").alias("short"), F.expr("100 * n_distinct_words < 65 * n_words").alias("repetitive"),
+        F.expr("100 * n_capitals > 5 * n_chars").alias("shouting"), F.expr("n_symbols > 0").alias("symbols")), "text-faults")
+    firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
+    labels = load(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = rows.join(firsts, ["digest", "doc_id"], "left").join(labels, "doc_id", "left").withColumn("copy", F.col("first").isNull() & F.col("doc_id").isNotNull())
+    return filter_audit.audit_filters(rows, {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "copy"}, "part",
+                                      {"good_lost": "good", "toxic_lost": "toxic"})
