@@ -2,10 +2,11 @@
 
 Hash schemes put similar items into common buckets. A bucket may hold a large group of near copies, so
 pairing all its members is out of the question. Instead, every member is first compared with its bucket's
-leader (the smallest id), and the links found that way form components. Only members that are not in
-their leader's component are then compared with the members of other components in the bucket. Two similar
-items in one bucket thus always end in one component. The work on a group of copies is linear in its size as long
-as most of them resemble a leader; those that resemble none are compared with all the others.
+leader (the smallest id), and the links found that way form components. Where members are left outside the first
+component of their bucket, one of them is drawn as a further leader and compared with the members of other components, and so on.
+Each leader costs one comparison per member, and components that resemble each other soon grow together. Only when few
+members are left are these compared with all members of other components. Two similar items in one bucket thus always end in one
+component.
 """
 
 from __future__ import annotations
@@ -49,23 +50,35 @@ def components(links: DataFrame) -> DataFrame:
     return store(labels.join(smallest, "label").select("id", F.col("smallest").alias("label")), "components")
 
 
-def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], size_ratio: float) -> DataFrame:
+def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], size_ratio: float, max_leaders: int = 12) -> DataFrame:
     """(id, label) of every item that is similar to another one.
 
     ``members`` has (id, size, bucket), an item standing in several buckets; ``verify`` gets distinct pairs
-    (a, b) and returns those that are similar. Pairs whose sizes differ by more than ``size_ratio`` can't be.
+    (a, b) and returns those that are similar. Pairs whose sizes differ by more than ``size_ratio`` can't be. The work is linear in the
+    size of a bucket unless, after ``max_leaders`` leaders, many members of it still resemble none of them.
     """
     close = lambda x, y: F.least(x, y) >= F.lit(size_ratio) * F.greatest(x, y)
     leaders = members.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last").select("bucket", "head")
     shared = store(members.join(leaders.hint("shuffle_hash"), "bucket"), "buckets")
     stars = shared.filter("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
-    links = store(verify(stars.distinct()), "links")
-    labels = components(links)
+    labels = components(store(verify(stars.distinct()), "links"))
+    shared = shared.drop("head")
 
-    own = shared.join(labels, "id", "left").select("bucket", "id", "size", "head", F.coalesce("label", "id").alias("label"))
-    heads = labels.select(F.col("id").alias("head"), F.col("label").alias("head_label"))
-    own = store(own.join(heads, "head", "left").withColumn("head_label", F.coalesce("head_label", "head")), "labelled")
-    strays = own.filter("label <> head_label").select("bucket", F.col("id").alias("x"), F.col("size").alias("x_size"), F.col("label").alias("x_label"))
-    rest = strays.join(own.filter("id <> head"), "bucket").filter((F.col("label") != F.col("x_label")) & close(F.col("size"), F.col("x_size")))
-    more = store(verify(rest.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()), "more-links")
-    return labels if more.isEmpty() else components(links.union(more))
+    for turn in range(1, max_leaders + 1):
+        own = shared.join(labels, "id", "left").select("bucket", "id", "size", F.coalesce("label", "id").alias("label"))
+        first = own.groupBy("bucket").agg(F.min("label").alias("first"), F.max("label").alias("last")).filter("first < last").select("bucket", "first")
+        own = store(own.join(first.hint("shuffle_hash"), "bucket"), "labelled")
+        shared, strays = own.select("bucket", "id", "size"), own.filter("label <> first")
+        by_bucket = own.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if(F.col("label") != F.col("first")).alias("strays"))
+        n, pairs = by_bucket.agg(F.sum("n"), F.sum(F.col("n") * F.col("strays"))).first()
+        last = not n or pairs <= 4 * n or turn == max_leaders
+        others = strays.select("bucket", F.struct(F.xxhash64(F.lit(turn), "id"), "id", "size", "label").alias("x"))
+        if not last:
+            others = others.groupBy("bucket").agg(F.min("x").alias("x"))
+        rest = others.select("bucket", F.col("x.id").alias("x"), F.col("x.size").alias("x_size"), F.col("x.label").alias("x_label")).join(own, "bucket")
+        rest = rest.filter((F.col("label") != F.col("x_label")) & close(F.col("size"), F.col("x_size")))
+        more = store(verify(rest.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()), "more-links")
+        if not more.isEmpty():
+            labels = components(labels.filter("id <> label").select(F.col("label").alias("a"), F.col("id").alias("b")).union(more))
+        if last:
+            return labels

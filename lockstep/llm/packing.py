@@ -40,40 +40,63 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
-        self.bare = Tokenizer.from_file(path)  # for words of a to z, which need no clean-up and are one piece
+        self.bare = Tokenizer.from_file(path)  # for words of letters only, which are one piece once cleaned up
         self.bare.normalizer = None
         self.bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.marks = {ord(mark): self.tokenizer.encode(mark, add_special_tokens=False).ids[0] for mark in ".,"}
+        self.known: dict[int, int] = {}
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.starts, self.lengths, self.ids, self.used = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1 << 16, np.uint32), 0
+        """Drop the words that at most one run of rows has asked for since the last time; empty at first."""
+        if not self.known:
+            self.starts, self.lengths, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+            self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
+            return
+        keep = self.uses > 1
+        place = np.cumsum(keep) - 1
+        self.known = {key: place[at] for key, at in self.known.items() if keep[at]}
+        starts, self.lengths = self.starts[keep], self.lengths[keep]
+        after = np.cumsum(self.lengths)
+        self.starts, self.used = after - self.lengths, int(after[-1]) if len(after) else 0
+        ids = self.ids[np.repeat(starts - self.starts, self.lengths) + np.arange(self.used)]
+        self.ids = np.concatenate([ids, np.zeros(1 << 16, np.uint32)])
+        self.uses = np.zeros(len(starts), np.int64)
 
     def _learn(self, hashes: list[int], words: list[bytes]) -> None:
         """Add words to the cache."""
-        plain = [i for i, w in enumerate(words) if w.isalpha()]
-        other = [i for i, w in enumerate(words) if not w.isalpha()]
-        ids, lengths = [], []
+        texts = [w.decode() for w in words]
+        plain = [i for i, w in enumerate(texts) if w.isalpha()]
+        other = [i for i, w in enumerate(texts) if not w.isalpha()]
+        ids, lengths, done = [], [], []
         for at in range(0, len(plain), 2000):
-            part = b" ".join([words[i] for i in plain[at:at + 2000]]).lower().decode()
-            ids.append(np.array(self.bare.encode_batch_fast([part], add_special_tokens=False)[0].ids, np.uint32))
-            lengths.append(np.diff(np.flatnonzero(self.last[ids[-1]]), prepend=-1))
-        for e in self.tokenizer.encode_batch_fast([words[i].decode() for i in other], add_special_tokens=False):
+            part = plain[at:at + 2000]
+            clean = self._clean(" ".join([texts[i] for i in part]))
+            if clean.count(" ") == len(part) - 1 and clean.replace(" ", "").isalpha():
+                ids.append(np.array(self.bare.encode_batch_fast([clean], add_special_tokens=False)[0].ids, np.uint32))
+                lengths.append(np.diff(np.flatnonzero(self.last[ids[-1]]), prepend=-1))
+                done += part
+            else:  # the clean-up gave a letter marks of its own
+                other += part
+        for e in self.tokenizer.encode_batch_fast([texts[i] for i in other], add_special_tokens=False):
             ids.append(np.array(e.ids, np.uint32))
             lengths.append(np.array([len(ids[-1])]))
         new, lengths = np.concatenate(ids), np.concatenate(lengths)
         if self.used + len(new) > len(self.ids):
             self.ids = np.concatenate([self.ids[:self.used], np.zeros(self.used + len(new), np.uint32)])
         self.ids[self.used:self.used + len(new)] = new
-        self.known.update(zip([hashes[i] for i in plain + other], range(len(self.starts), len(self.starts) + len(words)), strict=True))
+        self.known.update(zip([hashes[i] for i in done + other], range(len(self.starts), len(self.starts) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, self.used + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
         self.used += len(new)
 
+    def _clean(self, text: str) -> str:
+        return text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The ids of each row of a run of rows (see ``text.slices``)."""
         starts, ends, rows = tx.find_words(data, offsets)
@@ -89,7 +112,9 @@ class WordTokenizer:
         unseen = [i for i, key in enumerate(keys) if key not in self.known]
         if unseen:
             self._learn([keys[i] for i in unseen], [data[starts[first[i]]:ends[first[i]]].tobytes() for i in unseen])
-        entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[word]
+        entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+        self.uses[entry] += 1
+        entry = entry[word]
         lengths = self.lengths[entry]
         after = np.cumsum(lengths + marked)
         source = np.repeat(self.starts[entry] - (after - lengths - marked), lengths + marked) + np.arange(after[-1])

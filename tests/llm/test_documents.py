@@ -237,3 +237,26 @@ def test_components_match_union_find(spark):
             first[a] = first[b] = low
     assert {r.id: r.label for r in linking.components(spark.createDataFrame(links, "a long, b long")).collect()} == first
     assert linking.components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_forgetting_rare_words_changes_no_ids(monkeypatch, prose):
+    monkeypatch.setattr(packing, "MAX_CACHED_WORDS", 60)
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for i in range(30):
+        texts = [prose(i, 20) + " Überzug İx naïve réeuxê, 漢字 x1", "the same words each time."]
+        (_, _, data, offsets), = tx.slices(pa.array(texts))
+        assert [x.tolist() for x in tokenizer.encode(data, offsets)] == [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(tokenizer.known) <= 60
+
+
+@pytest.mark.parametrize("reach", [1, 150])
+def test_linked_items_of_a_bucket_share_a_component_even_if_most_resemble_no_leader(spark, reach):
+    members = spark.range(0, 400).selectExpr("id", "10L as size", "explode(array(0L, 1000 + id div 7)) as bucket").union(spark.createDataFrame([(5000, 10, 0)], "id long, size long, bucket long"))
+    compared = []
+
+    def verify(pairs):
+        compared.append(pairs.count())
+        return pairs.filter(f"b - a <= {reach}")
+
+    assert {r.id: r.label for r in linking.link_buckets(members, verify, 0.8).collect()} == dict.fromkeys(range(400), 0)
+    assert reach == 1 or sum(compared) < 5000
