@@ -50,7 +50,7 @@ def components(links: DataFrame) -> DataFrame:
     return store(labels.join(smallest, "label").select("id", F.col("smallest").alias("label")), "components")
 
 
-def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], size_ratio: float, max_leaders: int = 12) -> DataFrame:
+def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], size_ratio: float, max_leaders: int = 3) -> DataFrame:
     """(id, label) of every item that is similar to another one.
 
     ``members`` has (id, size, bucket), an item standing in several buckets; ``verify`` gets distinct pairs
