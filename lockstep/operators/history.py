@@ -67,6 +67,26 @@ def replay(table: VersionedTable, history: DataFrame, load_col: str, keys: str |
     return results
 
 
+def history_of_versions(table: VersionedTable, keys: str | Sequence[str]) -> DataFrame:
+    """Every state of every key of a soft-synced table, with ``valid_from``, ``valid_to`` and ``is_current``, from the table's versions.
+
+    Each sync stamps the rows it touches with its run time, so a version adds just the rows that carry the run time of its own sync. ``valid_to`` is
+    the start of the key's next state, NULL for the current one. Keeps the table's columns except its audit times.
+    """
+    keys = resolve(table.read(), parse_keys(keys))
+    changed = None
+    for m in table.history():
+        if m["info"].get("operation") != "soft_sync":
+            continue
+        touched = table.read(m["version"]).filter(F.col("updated_time") == as_timestamp(_dt.datetime.fromisoformat(m["info"]["run_ts"])))
+        changed = touched if changed is None else changed.unionByName(touched)
+    if changed is None:
+        changed = table.read().limit(0)
+    ends = F.lead("updated_time").over(Window.partitionBy(*[col(k) for k in keys]).orderBy("updated_time"))
+    return (changed.withColumn("valid_to", ends).withColumn("is_current", F.col("valid_to").isNull())
+            .withColumnRenamed("updated_time", "valid_from").drop("inserted_time"))
+
+
 def as_of(history: DataFrame, load_col: str, time_col: str, at: _dt.datetime) -> DataFrame:
     """Rows of the latest load that counts at or before ``at``, identical repeats once.
 

@@ -213,17 +213,18 @@ def repair_archive(stage: VersionedTable, archive: VersionedTable) -> int | None
 
     The stage version is the commit point of a hard-sync run; it notes the file set of the rows it
     removed, and later versions inherit that note, whoever writes them. If the run stopped before
-    appending those rows to the archive, this appends them now. The archive notes what it has been paid, so
-    running it again adds nothing.
+    appending those rows to the archive, this appends them now: to the archive that the run was given, even if the next
+    run uses another. That archive notes the last file set it got from each stage, so running it again adds nothing.
     """
     version = None
     for owed in stage.notes().get("owed", []):
-        paid = archive.notes().get("paid", [])
-        if owed["batch"] in paid:
+        creditor = archive if owed["archive"] == archive.root else VersionedTable(stage.spark, owed["archive"])
+        paid = creditor.notes().get("paid", {})
+        if paid.get(stage.root) == owed["batch"]:
             continue
-        archive.create_if_missing(stage.schema())
-        version = archive.append_parts([{"path": owed["path"]}], stage.schema(), batch=owed["batch"], notes={"paid": [*paid, owed["batch"]]},
-                                       info={"operation": "archive", "stage_version": owed["version"]})
+        creditor.create_if_missing(stage.schema())
+        version = creditor.append_parts([{"path": owed["path"]}], stage.schema(), batch=owed["batch"], notes={"paid": {**paid, stage.root: owed["batch"]}},
+                                        info={"operation": "archive", "stage_version": owed["version"]})
     return version
 
 
@@ -251,7 +252,7 @@ def run_hard_sync(stage: VersionedTable, source: DataFrame, keys: str | Sequence
     counts = _counts(obs)
     version = base + 1
     # A partition without rows has no files.
-    removed = {"path": f"{path}/{DEST}=archive", "batch": path.rsplit("/", 1)[-1], "version": version} if counts["deleted"] else None
+    removed = {"path": f"{path}/{DEST}=archive", "batch": path.rsplit("/", 1)[-1], "version": version, "archive": archive.root} if counts["deleted"] else None
     left = [{"path": f"{path}/{DEST}=stage"}] if sum(counts.values()) > counts["deleted"] else []
     meta = dict(info or {}, operation="hard_sync", run_ts=run_ts.isoformat(), read_version=base, counts=counts, archive_part=removed)
     stage.commit(left, stage.schema(base), meta, version=version, notes={"owed": [removed] if removed else []})
@@ -269,6 +270,25 @@ def archived_in(stage: VersionedTable, version: int | None = None) -> DataFrame:
     return read_parts(stage.spark, {"schema": m["schema"], "parts": [{"path": owed["path"]}]})
 
 
+def restore_keys(stage: VersionedTable, archive: DataFrame, wanted: DataFrame, keys: str | Sequence[str], run_ts: _dt.datetime) -> int | None:
+    """Bring archived rows back into a hard-sync stage, for the keys in ``wanted`` that it lacks; returns the new version.
+
+    Each gets the payload of its archive row with the latest ``row_updated_time`` and the audit columns of a new row. Keys that the stage has,
+    or the archive lacks, add nothing; without any row to add no version is written. The new rows are appended, so the stage is not rewritten.
+    """
+    keys = resolve(archive, parse_keys(keys))
+    names = [col(k) for k in keys]
+    latest = archive.join(wanted.select(*names).distinct(), keys, "left_semi").join(stage.read().select(*names), keys, "left_anti")
+    latest = latest.groupBy(*names).agg(F.max_by(F.struct(*[col(c) for c in archive.columns]), "row_updated_time").alias("_row")).select("_row.*")
+    stamps = {"is_deleted": F.lit(0), "row_inserted_time": as_timestamp(run_ts), "row_updated_time": as_timestamp(run_ts)}
+    rows = latest.select(*[stamps.get(f.name, col(f.name)).cast(f.dataType).alias(f.name) for f in stage.schema().fields])
+    path = stage.write_data(rows)
+    if stage.spark.read.schema(rows.schema).parquet(path).isEmpty():
+        stage.discard_data(path)
+        return None
+    return stage.append_parts([{"path": path}], stage.schema(), info={"operation": "restore_keys", "run_ts": run_ts.isoformat()})
+
+
 REPORT_SCHEMA = ("mode string, inserted bigint, updated bigint, deleted bigint, unchanged bigint, "
                  "rows_after bigint")
 

@@ -371,8 +371,9 @@ def overwrite_merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the customer table at a location that already holds it: nothing changes."""
-    existing = fresh_table(spark, "create_table", "customers", load(spark, data_dir, "customer_source"))
+    """Create the customer table at an empty location, and again where it exists: the second call changes nothing."""
+    existing = landed_table(spark, "create_table", "customer_source", data_dir)
+    tables.create_table(spark, f"{existing.root}_new", CUSTOMER_SCHEMA)
     return tables.create_table(spark, existing.root, CUSTOMER_SCHEMA).read()
 
 

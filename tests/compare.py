@@ -14,7 +14,7 @@ import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "lockstep" / "plans" / "sql"
 TABLES = ["customer_source", "customer_target", "stage_customer", "stage_customer_deleted_rows",
-          "customer_batch", "claim_snapshots", "claim_class", "customer", "orders"]
+          "customer_batch", "customer_extracts", "claim_snapshots", "claim_class", "customer", "orders"]
 
 
 def data_dir(sf: str) -> str:
