@@ -14,6 +14,7 @@ from __future__ import annotations
 import html as html_lib
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import log1p
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lockstep.llm import text as tx
 from lockstep.llm.boosting import BoostedTrees
+from lockstep.llm.sampling import sample_rows
 
 #: Elements whose content is never running text.
 SKIPPED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in
@@ -46,7 +48,7 @@ AROUND = frozenset("ad ads advert advertisement adverts author-box banner bar br
 WITHIN = frozenset("article articlebody blog body content entry main news page post prose story text".split())
 #: A comment, a tag, a declaration, or one cut off by the end. Of a tag whose quotes hide a "<" or ">", only the beginning.
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]{0,99}+)((?:[^<>"']++|"[^"<>]*+"|'[^'<>]*+')*+)(>?)
-                       |<[!?][^>]{0,5000}+>|<(?=[!?])[^<]*+\Z""", re.S | re.X)
+                       |<[!?][^>]*+(?:>|\Z)""", re.S | re.X)
 UNQUOTED = re.compile(r"""[^<>"']*+""")
 WITHOUT_QUOTES = re.compile(r"[^<>]*+(?:>|\Z)")
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -181,6 +183,7 @@ def element_features(elements: list[Element]) -> list[list[float]]:
     """One row per element."""
     out, total, before = [], max(1, elements[0].chars), 0
     marks = [(0, 0, 0)] * len(elements)  # of the elements above: article, around, within
+    tags = [Counter(elements[c].tag for c in e.children) for e in elements]
     for i, e in enumerate(elements):
         up = elements[e.parent] if i else e
         above = marks[e.parent] if i else (0, 0, 0)
@@ -188,7 +191,7 @@ def element_features(elements: list[Element]) -> list[list[float]]:
         siblings = max(1, len(up.children))
         out.append([*(e.tag in group for group in TAG_GROUPS), e.around, e.within, above[0], above[1], above[2], e.depth, log1p(e.chars), log1p(e.chars / e.elements),
                     e.links / max(1, e.chars), 100 * e.stops / (e.chars + 50), e.chars / total, before / total, log1p(siblings), e.chars * siblings / (up.chars + 1),
-                    up.links / max(1, up.chars), log1p(up.chars), sum(elements[c].tag == e.tag for c in up.children[:50]) / min(50, siblings)])
+                    up.links / max(1, up.chars), log1p(up.chars), tags[e.parent if i else 0][e.tag] / siblings])
         before += e.chars if not e.children else 0
     return out
 
@@ -292,8 +295,7 @@ def fit_trees(pages: list[str], seed: int = 5) -> BoostedTrees:
 
 def fit(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", max_pages: int = 600, max_chars: int = 20_000) -> BoostedTrees:
     """Fit on about ``max_pages`` pages of up to ``max_chars`` characters, chosen by a hash of their ids."""
-    share = min(1.0, max_pages / max(1, pages.count()))
-    chosen = pages.filter(F.pmod(F.xxhash64(F.lit(1), F.col(id_column)), F.lit(1 << 20)) < int(share * (1 << 20))).filter(F.length(html_column) <= max_chars)
+    chosen = sample_rows(pages, id_column, max_pages, 1).filter(F.length(html_column) <= max_chars)
     return fit_trees(sorted(r[0] for r in chosen.select(html_column).toLocalIterator()))
 
 

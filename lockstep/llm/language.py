@@ -115,7 +115,7 @@ def viterbi(scores: np.ndarray, begins: np.ndarray, lengths: np.ndarray, penalty
     """The best language of every word; texts are worked through side by side, word by word."""
     order = np.argsort(-lengths, kind="stable")
     begins, lengths = begins[order], lengths[order]
-    back = np.zeros(scores.shape, np.uint8)
+    back = np.zeros(scores.shape, np.min_scalar_type(scores.shape[1]))
     value = scores[begins].astype(float)
     active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=1)), "left")  # texts longer than each step
     for step in range(1, lengths.max(initial=1)):
@@ -133,7 +133,10 @@ def viterbi(scores: np.ndarray, begins: np.ndarray, lengths: np.ndarray, penalty
 
 
 def label_words(scores: np.ndarray, begins: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
-    """As ``viterbi``, but texts where no stretch is worth a switch get their one best language directly."""
+    """As ``viterbi``, but texts where no stretch gains half a switch get their one best language directly.
+
+    With k switches there are k + 1 stretches, so one of them has to gain k / (k + 1) of the penalty, half of it at least.
+    """
     whole = np.add.reduceat(scores, begins, axis=0, dtype=float).argmax(1)
     path = np.repeat(whole, lengths)
     gain = scores.astype(float) - scores[np.arange(len(scores)), path][:, None]
@@ -142,7 +145,7 @@ def label_words(scores: np.ndarray, begins: np.ndarray, lengths: np.ndarray, pen
     # text is set far below the one before it, so that no minimum reaches back across texts.
     apart = (2 * np.abs(gain).sum(0).max(initial=0) + 1) * np.repeat(np.arange(len(begins)), lengths)[:, None]
     low = np.minimum.accumulate(np.vstack([np.zeros((1, scores.shape[1])), total[:-1]]) - apart, axis=0)
-    mixed = np.maximum.reduceat((total - apart - low).max(1), begins) > penalty
+    mixed = np.maximum.reduceat((total - apart - low).max(1), begins) > penalty / 2
     if mixed.any():
         chosen = np.repeat(mixed, lengths)
         own = lengths[mixed]

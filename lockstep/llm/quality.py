@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm import text as tx
+from lockstep.llm.sampling import sample_rows
 
 BYTE_CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\x0b\x0c", b"\n",
                 b".", b",;:", b"!?", b"#*$%&", b"|<>[]{}", b"'\"()-_/@+=~^`\\"]
@@ -159,9 +160,7 @@ def fit(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_col
     good = trusted.select(F.col(id_column)).filter(F.col(id_column).isNotNull()).distinct()
 
     def sample(rows: DataFrame, size: int, seed: int) -> np.ndarray:
-        share = min(1.0, size / max(1, rows.count()))
-        chosen = rows.filter(F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(1 << 20)) < int(share * (1 << 20)))
-        rows = document_features(chosen, id_column, text_column).select("features").toLocalIterator()
+        rows = document_features(sample_rows(rows, id_column, size, seed), id_column, text_column).select("features").toLocalIterator()
         return np.array([np.array(r.features, np.float32) for r in rows], np.float32).reshape(-1, N_FEATURES)
 
     p = sample(docs.join(good, id_column, "left_semi"), max_trusted, 1)

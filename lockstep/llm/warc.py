@@ -94,9 +94,9 @@ def parse_record(data: bytes | bytearray, at: int) -> tuple[dict[str, str], int,
     """(headers, start and end of the block) of a record; what is wrong with it; or None if more bytes are needed."""
     if not data.startswith(VERSION[:len(data)]):
         return "no version line"
-    split = data.find(b"\r\n\r\n", 0, 1 << 20)
-    if split < 0:
-        return None if len(data) < 1 << 20 else "headers without end"
+    split = data.find(b"\r\n\r\n")
+    if split < 0:  # headers may be long, but no further record begins in them
+        return None if data.find(b"\r\n" + VERSION, 1) < 0 else "headers without end"
     lines = bytes(data[:split]).decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not headers.get("content-length", "").isdigit():

@@ -214,6 +214,24 @@ def test_passages_in_another_language_are_found(spark):
     assert [tuple(s) for s in rows[0].spans] == [("a", 0, 50), ("b", 50, 30), ("a", 80, 10)]
 
 
+def test_labels_of_words_are_the_best_there_are():
+    """Against all labellings of short texts."""
+    from itertools import product
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        scores, penalty = rng.normal(size=(6, 3)).astype(np.float32), 1.5
+        worth = lambda path: sum(scores[i, x] for i, x in enumerate(path)) - penalty * sum(a != b for a, b in zip(path, path[1:]))
+        best = max(map(worth, product(range(3), repeat=6)))
+        for label in (language.viterbi, language.label_words):
+            assert worth(label(scores, np.array([0]), np.array([6]), penalty).tolist()) == pytest.approx(best, abs=1e-5)
+
+
+def test_more_languages_than_a_byte_holds():
+    scores = np.zeros((4, 400), np.float32)
+    scores[:2, 290], scores[2:, 310] = 9, 9
+    assert language.label_words(scores, np.array([0]), np.array([4]), 2.0).tolist() == [290, 290, 310, 310]
+
+
 def test_letters_of_every_script_count(spark):
     # Made-up words of the first letters of each alphabet.
     rng, first = random.Random(8), {"hy": 0x561, "ka": 0x10D0, "am": 0x1200, "km": 0x1780, "my": 0x1000, "zgh": 0x2D30, "ff": 0x1E922}

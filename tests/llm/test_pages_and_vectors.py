@@ -33,6 +33,11 @@ def test_long_attributes_are_not_text():
         extraction.parse(part * 100_000)  # would not end if it took more than linear time
 
 
+def test_long_declarations_are_not_text():
+    for page in ("Text.<!DOCTYPE " + "x" * 9000 + ">", "Text.<?xml " + "y" * 9000, "<![CDATA[" + "z" * 9000 + ">Text."):
+        assert extraction.parse(page)[1] == ["Text."]
+
+
 def test_extraction_takes_null_and_empty_pages(spark, trees):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "", 1), (None, "u", "<br>", 1)], "page_id long, url string, html string, text int")
     assert [r.text for r in extraction.extract(pages, trees).collect()] == ["", "", ""]
@@ -48,6 +53,16 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert rows["1"].payload == long.encode() and rows["2"].headers["refers-to-page-id"] == "1" and rows["5"].payload == b""
 
 
+def test_pages_with_very_long_urls_are_read_back():
+    import gzip
+    import hashlib
+    body = b"made-up page"
+    records = [warc.encode_record("response", str(i), "http://a/" + "b" * n, body, hashlib.sha256(body).hexdigest()) for i, n in enumerate((5, 3 << 20, 5))]
+    for archive in (b"".join(records), b"".join(map(gzip.decompress, records))):
+        found = list(warc.salvage(io.BytesIO(archive)))
+        assert [(x.headers["page-id"], x.payload) for x in found] == [(i, body) for i in "012"]
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_damage_costs_only_the_record_it_is_in(packed):
     import hashlib
