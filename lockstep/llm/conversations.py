@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,8 +157,7 @@ def repair_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "turns"]
-        turns_type = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-        current, current_key, numbers, own, ids, out = None, None, [], [], [], []
+        current, current_key, numbers, own, ids, out, repaired = None, None, [], [], [], [], []
 
         def finish() -> None:
             counts, codes = examine(own)
@@ -165,11 +165,18 @@ def repair_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
             known = {n for n in numbers if n is not None}
             gaps = max(known) - min(known) + 1 - len(known) if known else 0
             ids.append(current)
-            out.append((gaps, *counts.values(), cost, audit, [{"role": r, "text": t} for r, t in apply(audit, own)]))
+            out.append((gaps, *counts.values(), cost, audit))
+            repaired.append(apply(audit, own))
 
         def packed() -> pa.RecordBatch:
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*out, strict=True), [pa.int64()] * 6 + [pa.string(), turns_type], strict=True)]
-            return pa.RecordBatch.from_arrays([pa.concat_arrays(ids), *columns], [id_column, *names])
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*out, strict=True), [pa.int64()] * 6 + [pa.string()], strict=True)]
+            flat = [pa.array([turn[i] for turns in repaired for turn in turns], pa.string()) for i in (0, 1)]
+            ends = pa.array(np.cumsum([0, *map(len, repaired)]).astype(np.int32))
+            turns = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(flat, ["role", "text"]))
+            result = pa.RecordBatch.from_arrays([pa.concat_arrays(ids), *columns, turns], [id_column, *names])
+            for done in (ids, out, repaired):
+                done.clear()
+            return result
 
         for batch in batches:
             for i, (key, number, role, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
@@ -178,8 +185,6 @@ def repair_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
                         finish()
                         if len(out) == 1000:
                             yield packed()
-                            ids.clear()
-                            out.clear()
                     current, current_key, numbers, own = batch.column(0).slice(i, 1), key, [], []
                 numbers.append(number)
                 own.append((role, text))
