@@ -277,13 +277,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     """Learn from the documents that ``labels`` (id, 0 or 1) marks.
 
     The language model reads all of ``corpus`` (``docs`` unless given). Weights come from about ``max_toxic`` toxic and ``max_clean``
-    clean documents, chosen by a hash of their ids: three quarters to find weights, the rest to fit the score. Without
+    clean labels, chosen by a hash of their ids (those without a document in ``docs`` fall away): three quarters to find weights, the rest to fit the score. Without
     documents of both kinds every text scores the share of toxic ones (0 if none is labelled).
     """
     letters = learn_letters(docs if corpus is None else corpus, text_column)
     marked = labels.filter(F.col(label_column).isin(0, 1)).groupBy(id_column).agg(F.max(label_column).alias("toxic"))
-    marked = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("text")).join(marked, id_column)
-    sample = sample_rows(marked.filter("toxic = 1"), id_column, max_toxic, 3).union(sample_rows(marked.filter("toxic = 0"), id_column, max_clean, 3))
+    chosen = sample_rows(marked.filter("toxic = 1"), id_column, max_toxic, 3).union(sample_rows(marked.filter("toxic = 0"), id_column, max_clean, 3))
+    sample = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("text")).join(F.broadcast(chosen), id_column)  # bounded by the sample's size
     kept_back = F.pmod(F.xxhash64(F.lit(4), F.col(id_column)), F.lit(4)) == 0
     learned = sample.filter(~kept_back).select("text", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in learned.groupBy("toxic").count().collect()}
