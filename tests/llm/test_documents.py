@@ -267,6 +267,13 @@ def test_forgetting_rare_words_changes_no_ids(monkeypatch, prose):
     assert len(tokenizer.known) <= 60
 
 
+def test_words_with_accents_get_the_ids_of_the_tokenizer():
+    # Made-up words.
+    text = "osóciónta Êen einütz Verä naïve ñandú straßé 漢字 слово λόγος déjà."
+    tokenizer, data = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), np.frombuffer(text.encode(), np.uint8)
+    assert tokenizer.encode(data, np.array([0, len(data)]))[0].tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("reach", [1, 150])
 def test_linked_items_of_a_bucket_share_a_component_even_if_most_resemble_no_leader(spark, reach):
     members = spark.range(0, 400).selectExpr("id", "10L as size", "explode(array(0L, 1000 + id div 7)) as bucket").union(spark.createDataFrame([(5000, 10, 0)], "id long, size long, bucket long"))
