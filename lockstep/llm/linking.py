@@ -50,19 +50,19 @@ def components(links: DataFrame) -> DataFrame:
     return store(labels.join(smallest, "label").select("id", F.col("smallest").alias("label")), "components")
 
 
-def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], size_ratio: float, max_leaders: int = 3) -> DataFrame:
+def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], size_ratio: float, max_leaders: int = 12) -> DataFrame:
     """(id, label) of every item that is similar to another one.
 
     ``members`` has (id, size, bucket), an item standing in several buckets; ``verify`` gets distinct pairs
     (a, b) and returns those that are similar. Pairs whose sizes differ by more than ``size_ratio`` can't be. The work is linear in the
-    size of a bucket unless, after ``max_leaders`` leaders, many members of it still resemble none of them.
+    size of a bucket unless many members of it resemble no leader: after ``max_leaders``, or four in a row that brought little, the rest is compared in pairs.
     """
     close = lambda x, y: F.least(x, y) >= F.lit(size_ratio) * F.greatest(x, y)
     leaders = members.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last").select("bucket", "head")
     shared = store(members.join(leaders.hint("shuffle_hash"), "bucket"), "buckets")
     stars = shared.filter("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
     labels = components(store(verify(stars.distinct()), "links"))
-    shared = shared.drop("head")
+    shared, before, idle = shared.drop("head"), None, 0
 
     for turn in range(1, max_leaders + 1):
         own = shared.join(labels, "id", "left").select("bucket", "id", "size", F.coalesce("label", "id").alias("label"))
@@ -71,7 +71,8 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], s
         shared, strays = own.select("bucket", "id", "size"), own.filter("label <> first")
         by_bucket = own.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if(F.col("label") != F.col("first")).alias("strays"))
         n, pairs = by_bucket.agg(F.sum("n"), F.sum(F.col("n") * F.col("strays"))).first()
-        last = not n or pairs <= 4 * n or turn == max_leaders
+        idle = idle + 1 if before and pairs > 0.7 * before else 0
+        last, before = not n or pairs <= 4 * n or turn == max_leaders or idle == 4, pairs
         others = strays.select("bucket", F.struct(F.xxhash64(F.lit(turn), "id"), "id", "size", "label").alias("x"))
         if not last:
             others = others.groupBy("bucket").agg(F.min("x").alias("x"))
