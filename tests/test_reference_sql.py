@@ -8,7 +8,7 @@ import pytest
 import compare
 
 PLANS = [importlib.import_module("lockstep.plans.customers"), importlib.import_module("lockstep.plans.claims"),
-         importlib.import_module("lockstep.plans.nightly")]
+         importlib.import_module("lockstep.plans.nightly"), importlib.import_module("lockstep.plans.governance")]
 NAMES = sorted(p.stem for p in compare.SQL_DIR.glob("*.sql"))
 SETS = ["sf0.001", "odd"]
 

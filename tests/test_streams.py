@@ -4,6 +4,7 @@ import datetime as dt
 
 from lockstep.sources.tables import VersionedTable
 from lockstep.streaming import jobs
+from lockstep.streaming.matching import matched_rows, stream_matches
 
 SCHEMA = "k int, load_id int, at timestamp"
 
@@ -33,3 +34,25 @@ def test_row_digest_sees_microseconds_and_no_session_zone(spark):
         digests.append({r[0] for r in rows.select(jobs.row_hash(["at"])).collect()})
     spark.conf.set("spark.sql.session.timeZone", zone)
     assert len(digests[0]) == 2 and digests[0] == digests[1]
+
+
+def test_a_row_waits_for_its_partner_and_is_matched_once(spark, scratch):
+    def arrive(side, rows):
+        spark.createDataFrame(rows, "claim int, customer int, load_id int").write.mode("append").parquet(f"{scratch}/{side}")
+
+    def run(**options):
+        sides = [spark.readStream.schema("claim int, customer int, load_id int").parquet(f"{scratch}/{s}") for s in ("claims", "customers")]
+        stream_matches(sides[0], sides[1].drop("claim"), table, "claim", "customer", "load_id", f"{scratch}/checkpoint", **options)
+        return sorted((r.claim, r.customer) for r in table.read().filter("kind = 'match'").collect())
+
+    table = VersionedTable(spark, f"{scratch}/table")
+    arrive("claims", [(1, 7, 2), (1, 7, 3), (2, 8, 2), (3, None, 2)])
+    arrive("customers", [(None, 7, 1), (None, None, 1)])
+    assert run() == [(1, 7)]
+    arrive("customers", [(None, 8, 4), (None, 7, 4), (None, 9, 4)])
+    assert run() == [(1, 7), (2, 8)]
+    arrive("claims", [(1, 7, 1), (4, 9, 5), (1, 8, 5), (5, 6, 5)])  # an earlier load comes late
+    expected = [(1, 7), (1, 8), (2, 8), (4, 9)]
+    assert run(compact_every=1) == expected and run() == expected
+    assert sorted(map(tuple, matched_rows(table, "claim", "customer", "load_id").collect()), key=repr) == [
+        (1, 7, 1, 1, 1), (1, 8, 5, 4, 5), (2, 8, 2, 4, 4), (3, None, 2, None, None), (4, 9, 5, 4, 5), (5, 6, 5, None, None)]
