@@ -47,7 +47,8 @@ def shared_value_members(df: DataFrame, entity: str, values: dict, max_holders:
     """(entity, value) memberships from several attribute columns.
 
     ``values`` maps a tag to a column expression; NULLs never link, and a value held by more
-    than ``max_holders`` distinct entities is treated as a placeholder and dropped.
+    than ``max_holders`` distinct entities is treated as a placeholder and dropped. Placeholders that make up more than a thousandth
+    of all memberships go before the shuffle, which would bring all their holders to one task.
     """
     parts = [df.select(F.col(entity).alias("entity"), F.concat(F.lit(tag + ":"), expr).alias("value"))
              for tag, expr in values.items()]
@@ -57,5 +58,8 @@ def shared_value_members(df: DataFrame, entity: str, values: dict, max_holders:
     m = m.filter(F.col("entity").isNotNull()).distinct()
     holders = m.filter(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("_holders"))
     linking = holders.filter(F.col("_holders") <= max_holders).select("value")
-    kept = m.filter(F.col("value").isNotNull()).join(linking, "value", "left_semi")
+    common = max(max_holders, m.count() // 1000)
+    hot = [r["value"] for r in holders.filter(F.col("_holders") > common).select("value").collect()]  # fewer than 1,000
+    known = m.filter(F.col("value").isNotNull() & ~F.col("value").isin(hot) if hot else F.col("value").isNotNull())
+    kept = known.join(linking, "value", "left_semi")
     return kept.unionByName(m.select("entity", F.lit(None).cast("string").alias("value")))

@@ -126,16 +126,17 @@ def claims_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_claims_table(spark: SparkSession, data_dir: str, job: str) -> tables.VersionedTable:
-    """A claims table whose versions are the extracts; the current one is the latest load."""
-    return _versions_per_load(spark, data_dir, job)
+    """The claims table as of the latest extract."""
+    df, table = claims(spark, data_dir), fresh_table(spark, job, "claims")
+    for k in history.load_numbers(df, LOAD)[-1:]:
+        table.overwrite(df.filter(F.col(LOAD) == k), {"operation": "load", "load": k})
+    return table
 
 
 def claims_deep_clone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create, then replace, an independent copy of the current claims table."""
+    """An independent copy of the current claims table at its own location."""
     source = _current_claims_table(spark, data_dir, "claims_deep_clone")
-    dest = f"{source.root}_clone"
-    tables.deep_clone(source, dest, version=0)
-    return tables.deep_clone(source, dest).read()
+    return tables.deep_clone(source, f"{source.root}_clone").read()
 
 
 def claims_shallow_clone(spark: SparkSession, data_dir: str) -> DataFrame:

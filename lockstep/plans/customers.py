@@ -252,8 +252,8 @@ def batch_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch rows set aside by the partial-batch upsert, with the reason."""
-    _, quarantine, _ = _batch_upsert(spark, data_dir, "batch_quarantine_rows")
-    return quarantine.read()
+    _, quarantined = K.split_batch(load(spark, data_dir, "customer_batch"), load(spark, data_dir, "stage_customer"), CUSTOMER_KEY)
+    return fresh_table(spark, "batch_quarantine_rows", "quarantine", quarantined).read()
 
 
 def sync_run_report(spark: SparkSession, data_dir: str, key_string: str = " customer_id ") -> DataFrame:

@@ -213,7 +213,8 @@ def row_hash(columns: Sequence[str]) -> F.Column:
 
     Times are written in UTC with all six decimals, so a change of a microsecond counts and the session's zone doesn't.
     """
-    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+             "timeZone": "UTC"}
     return F.md5(F.to_json(F.struct(*[col(c).alias(c) for c in columns]), exact))
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from lockstep.sources.tables import VersionedTable
 from lockstep.streaming import jobs
 from lockstep.streaming.matching import matched_rows, stream_matches
@@ -25,8 +27,11 @@ def test_a_second_stream_on_a_table_applies_all_its_rows_and_a_restart_none_twic
     assert table.read().count() == 4
 
 
-def test_row_digest_sees_microseconds_and_no_session_zone(spark):
-    rows = spark.sql("select timestamp_micros(1700000000000001) as at union all select timestamp_micros(1700000000000002)")
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_row_digest_sees_microseconds_and_no_session_zone(spark, kind):
+    rows = spark.sql(f"select {kind} '2024-01-01 00:00:00.000001' as at union all select {kind} '2024-01-01 00:00:00.000002'")
+    if kind == "timestamp":
+        rows = spark.sql("select timestamp_micros(1700000000000001) as at union all select timestamp_micros(1700000000000002)")
     zone = spark.conf.get("spark.sql.session.timeZone")
     digests = []
     for z in ("UTC", "America/New_York"):
