@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lockstep.llm import edits
 from lockstep.llm import text as tx
-from lockstep.llm.linking import link_buckets, store
+from lockstep.llm.linking import link_contents, shared_buckets, store
 
 PUNCTUATION = b".,;:!?\"'()[]"
 CODES = tx.byte_codes(fold_case=True, ignored=PUNCTUATION)
@@ -117,33 +118,28 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     distinct = store(distinct, "distinct-lines")
 
     keys = F.array(*[F.xxhash64(F.lit(i), *[F.col("sketch")[i * BAND_SLOTS + k] for k in range(BAND_SLOTS)]) for i in range(BANDS)])
-    members = distinct.select(F.col("hash").alias("id"), "size", F.explode(keys).alias("bucket"))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        for end in "ab":
-            own = distinct.select(F.col("hash").alias(end), F.col("sketch").alias(f"sketch_{end}"), F.col("size").alias(f"size_{end}"))
-            pairs = own.join(pairs.hint("shuffle_hash"), end)
-        close = F.least("size_a", "size_b") >= F.lit(similarity) * F.greatest("size_a", "size_b")
-        equal = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> if(x = y, 1, 0)), 0, (sum, n) -> sum + n)")
-        pairs = store(pairs.filter(close).filter(equal >= FEWEST_EQUAL_SLOTS).select("a", "b"), "line-pairs")
-        wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-        places = distinct.join(wanted, "hash").groupBy("first.doc").agg(F.collect_list(F.struct("hash", "first.line")).alias("lines"))
-        texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text")).join(places.hint("shuffle_hash"), "doc")
-        texts = texts.select("lines", F.split("text", "\n").alias("all"))
-        clean = lambda s: F.trim(F.regexp_replace(F.translate(F.lower(s), PUNCTUATION.decode(), ""), r"\s+", " "))
-        texts = texts.select(F.explode(F.transform("lines", lambda x: F.struct(x["hash"].alias("hash"), F.get("all", x["line"].cast("int")).alias("text")))).alias("x"))
-        texts = store(texts.select("x.hash", clean(F.col("x.text")).alias("text")).dropDuplicates(["hash"]), "line-texts")
-        both = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("text").alias("of_a")), "a")
-                .join(texts.select(F.col("hash").alias("b"), F.col("text").alias("of_b")), "b"))
-        allowed = f"cast(floor({1 - similarity:.6f} * greatest(length(of_a), length(of_b))) as int)"
-        # Rewriting each word that differs from the one in its place is one way to edit; if that is short enough, no better one is needed.
-        rewritten = F.expr(f"""aggregate(zip_with(split(of_a, ' '), split(of_b, ' '),
-            (x, y) -> if(x <=> y, 0, 1 + greatest(coalesce(length(x), 0), coalesce(length(y), 0)))), 0, (sum, n) -> sum + n) <= {allowed}""")
-        within = lambda edits: F.expr(f"levenshtein(of_a, of_b, {edits}) >= 0")  # takes time in proportion to ``edits``
-        both = both.repartition(4 * docs.sparkSession.sparkContext.defaultParallelism)  # few bytes, but much work in each
-        return both.filter(rewritten | within(f"least(20, {allowed})") | within(allowed)).select("a", "b")
-
-    groups = link_buckets(members, verify, similarity).withColumnRenamed("id", "hash")
+    shared = shared_buckets(distinct.select(F.col("hash").alias("id"), F.posexplode(keys).alias("band", "bucket")))
+    wanted = distinct.join(shared.select(F.col("id").alias("hash")).distinct(), "hash")
+    places = wanted.groupBy("first.doc").agg(F.collect_list(F.struct("hash", "first.line", "sketch", "size")).alias("lines"))
+    texts = docs.select(F.col(id_column).alias("doc"), F.split(F.col(text_column).cast("string"), "\n").alias("all")).join(places.hint("shuffle_hash"), "doc")
+    clean = lambda s: F.trim(F.regexp_replace(F.translate(F.lower(s), PUNCTUATION.decode(), ""), r"\s+", " "))
+    texts = texts.select("all", F.explode("lines").alias("x")).select("x.*", clean(F.get("all", F.col("x.line").cast("int"))).alias("text"))
+    texts = store(texts.dropDuplicates(["hash"]).select(F.col("hash").alias("id"), "sketch", "size", "text"), "line-texts")
+
+    def likeness(rows: pa.Table, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The number of equal slots, if there are enough, the sizes are close and this is the first band in which the lines meet."""
+        size, slots = rows["size"].to_numpy(), rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        close = np.minimum(size[x], size[y]) >= similarity * np.maximum(size[x], size[y])
+        alike, x, y = np.zeros(len(x), np.int64), x[close], y[close]
+        same = slots[x] == slots[y]
+        first = same.reshape(-1, BANDS, BAND_SLOTS).all(2).argmax(1) == rows["band"].to_numpy()[x]
+        alike[close] = same.sum(1) * first
+        return np.where(alike >= FEWEST_EQUAL_SLOTS, alike, 0)
+
+    def similar(rows: pa.Table, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return edits.similar_pairs(rows["text"].fill_null("").to_pylist(), rows["piece"].to_numpy(), x, y, round(1 - similarity, 6))
+
+    groups = link_contents(shared, texts, likeness, similar).withColumnRenamed("id", "hash")
     labelled = distinct.join(groups, "hash", "left").select("hash", "first", F.coalesce("label", "hash").alias("label"))
     kept = labelled.groupBy("label").agg(F.min("first").alias("kept"), F.count("*").alias("forms"))
     rare = table.groupBy("hash").agg(F.count("*").alias("n"))

@@ -11,11 +11,14 @@ component.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lockstep.llm import text as tx
 from lockstep.session import run_folder
 
 
@@ -29,23 +32,23 @@ def store(df: DataFrame, name: str) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(id, label) of every item in ``links`` (a, b); the label is the smallest id it is linked to, directly or through others.
 
-    Each round merges every item into the neighbour that comes first in a random order, drawn anew by round, and keeps
-    only the links between merged items. Stars vanish in one round, and chains lose a fixed share of their links in each.
+    Each round merges every item into the neighbour that comes first in a random order, drawn anew by round, or rather into the one that this
+    neighbour merges into, and keeps only the links between merged items. Stars vanish in one round, and chains lose a fixed share of their links in each.
     """
-    labels, turn = None, 0
-    while labels is None or not links.isEmpty():
-        rank = lambda end, turn=turn: F.struct(F.xxhash64(F.lit(turn), end).alias("rank"), F.col(end).alias("item"))
+    steps: list[DataFrame] = []
+    while not steps or not links.isEmpty():
+        rank = lambda end, turn=len(steps): F.struct(F.xxhash64(F.lit(turn), end).alias("rank"), F.col(end).alias("item"))
         ends = links.select(F.explode(F.array(*[F.struct(F.col(x).alias("id"), F.least(rank("a"), rank("b")).alias("first")) for x in "ab"])).alias("x"))
-        merged = store(ends.groupBy("x.id").agg(F.min("x.first").alias("first")).select("id", F.col("first.item").alias("into")), "merged")
+        nearest = store(ends.groupBy("x.id").agg(F.min("x.first").alias("first")).select("id", F.col("first.item").alias("into")), "nearest")
+        merged = store(nearest.join(nearest.select(F.col("id").alias("into"), F.col("into").alias("next")), "into").select("id", F.col("next").alias("into")), "merged")
         for end in "ab":
             links = links.join(merged.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("into", end)
         links = store(links.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links-left")
-        if labels is None:
-            labels = merged.withColumnRenamed("into", "label")
-        else:
-            onward = merged.withColumnRenamed("id", "label")
-            labels = store(labels.join(onward, "label", "left").select("id", F.coalesce("into", "label").alias("label")), "labels")
-        turn += 1
+        steps.append(merged)
+    labels = steps[0].withColumnRenamed("into", "label")
+    for merged in steps[1:]:
+        labels = labels.join(merged.withColumnRenamed("id", "label"), "label", "left").select("id", F.coalesce("into", "label").alias("label"))
+    labels = store(labels, "labels")
     smallest = labels.groupBy("label").agg(F.min("id").alias("smallest"))
     return store(labels.join(smallest, "label").select("id", F.col("smallest").alias("label")), "components")
 
@@ -83,3 +86,133 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], s
             labels = components(labels.filter("id <> label").select(F.col("label").alias("a"), F.col("id").alias("b")).union(more))
         if last:
             return labels
+
+
+#: The most members of a bucket that are compared with each other in one piece.
+PIECE = 2000
+
+
+def forest(x: np.ndarray, y: np.ndarray, root: list[int]) -> np.ndarray:
+    """Which of the links (``x``, ``y``) join two trees of ``root``, taken in order; ``root`` is updated."""
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+    joins = np.zeros(len(x), bool)
+    for k, (a, b) in enumerate(zip(x.tolist(), y.tolist(), strict=True)):
+        a, b = top(a), top(b)
+        if a != b:
+            root[a], joins[k] = b, True
+    return joins
+
+
+def links_within(rows: pa.Table, likeness: Callable, similar: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers (x, y) of links that join all similar items of each ``piece`` of ``rows``, which is sorted by it.
+
+    Items of one ``label`` are linked already. The likeliest pairs are compared first, as pairs that are joined through others need no comparison.
+    """
+    starts = tx.starts_of_runs(rows["piece"].to_numpy())
+    ends = np.repeat(np.append(starts[1:], len(rows)), np.diff(starts, append=len(rows)))
+    own, label = (np.unique(rows[c].to_numpy(), return_inverse=True)[1] for c in ("id", "label"))
+    later = ends - np.arange(len(rows)) - 1  # rows of the same piece that follow
+    pairs, at = [], 0
+    while at < len(rows):
+        to = max(at + 1, int(np.searchsorted(np.cumsum(later[at:]), 100_000)) + at)
+        x = np.repeat(np.arange(at, to), later[at:to])
+        y = x + 1 + np.arange(len(x)) - np.repeat(np.cumsum(later[at:to]) - later[at:to], later[at:to])
+        new = label[x] != label[y]
+        x, y = x[new], y[new]
+        alike = likeness(rows, x, y)
+        pairs.append((x[alike > 0], y[alike > 0], alike[alike > 0]))
+        at = to
+    x, y, alike = (np.concatenate(c) for c in zip(*pairs, strict=True))
+    _, once = np.unique(np.minimum(own[x], own[y]) * len(rows) + np.maximum(own[x], own[y]), return_index=True)
+    once = once[np.argsort(-alike[once], kind="stable")]
+    x, y, found = x[once], y[once], []
+    labels = int(label.max(initial=-1)) + 1
+    root = list(range(labels))
+    for turn in range(4):
+        trial = list(root)
+        tried = forest(label[x], label[y], trial) if turn < 3 else np.ones(len(x), bool)
+        good = np.flatnonzero(tried)[similar(rows, x[tried], y[tried])]
+        good = good[forest(label[x[good]], label[y[good]], root)]
+        found.append((x[good], y[good]))
+        tops = np.arange(labels)
+        up = np.array(root, np.int64)
+        while (tops != up[tops]).any():
+            tops = up[tops]
+        left = ~tried & (tops[label[x]] != tops[label[y]])
+        x, y = x[left], y[left]
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
+def compare_pieces(pieces: DataFrame, contents: DataFrame, likeness: Callable, similar: Callable) -> DataFrame:
+    """Links (a, b) between similar items that stand in one piece; ``pieces`` has (piece, band, id, label)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(rows: pa.Table) -> pa.RecordBatch:
+            x, y = links_within(rows, likeness, similar)
+            return pa.RecordBatch.from_arrays([rows["id"].take(pa.array(i)).combine_chunks() for i in (x, y)], ["a", "b"])
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            whole = int(tx.starts_of_runs(held["piece"].to_numpy())[-1]) if len(held) else 0  # the last piece may go on
+            if whole:
+                yield links(held.slice(0, whole).combine_chunks())
+                held = held.slice(whole)
+        if held is not None and len(held):
+            yield links(held.combine_chunks())
+
+    spark = pieces.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = contents.join(pieces, "id").repartition(tasks, "piece").sortWithinPartitions("piece")
+    kind = pieces.schema["id"].dataType.simpleString()
+    return tx.small_batches(rows).mapInArrow(run, f"a {kind}, b {kind}")
+
+
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """(bucket, band, id, n) of ``members`` (id, band, bucket and whatever tells apart rows of one id) in buckets of ``n`` > 1 members.
+
+    Of buckets with the same members, that of the first band is kept. So two items always meet in the first band in which they agree.
+    """
+    row = [c for c in members.columns if c not in ("band", "bucket")]
+    who = [F.sum(F.shiftright(F.xxhash64(F.lit(seed), *row), 24)).alias(f"who_{seed}") for seed in (0, 1)]
+    buckets = members.groupBy("band", "bucket").agg(F.count("*").alias("n"), *who).filter("n > 1")
+    kept = buckets.groupBy("n", "who_0", "who_1").agg(F.min(F.struct("band", "bucket")).alias("x")).select("x.bucket", "x.band", "n")
+    return store(members.select("id", "bucket", "band").join(kept, ["bucket", "band"]), "buckets")
+
+
+def link_contents(shared: DataFrame, contents: DataFrame, likeness: Callable, similar: Callable, piece: int = PIECE) -> DataFrame:
+    """(id, label) of every item that is similar to another one in a bucket, directly or through others; the label is the smallest such id.
+
+    ``shared`` comes from :func:`shared_buckets`, ``contents`` has a row per id. Both functions get a table of contents and the row numbers of pairs:
+    ``likeness`` returns a number per pair, 0 if the two can't be similar or agree in a band before ``band``, and ``similar`` whether they are.
+
+    Members are compared where they meet, in tasks that hold one piece of a bucket at a time. A larger bucket is cut into pieces that have a few members
+    in common, so that a group of near copies grows together at once. Then only members outside the bucket's largest component are
+    compared with the other pieces.
+    """
+    pick = lambda seed, n: F.pmod(F.xxhash64(F.lit(seed), "id"), n)
+    cuts = F.ceil(F.col("n") / piece)
+    everywhere = lambda n: F.sequence(F.lit(0).cast("bigint"), n - 1)
+    common = (cuts > 1) & (pick(2, F.greatest(F.lit(1), F.floor(F.col("n") / 8))) == 0)
+    parts = F.explode(F.when(common, everywhere(cuts)).otherwise(F.array(pick(3, cuts)))).alias("part")
+    pieces = shared.select("bucket", "band", "id", parts).select(F.xxhash64("bucket", "part").alias("piece"), "band", "id", F.col("id").alias("label"))
+    labels = components(store(compare_pieces(pieces, contents, likeness, similar), "links"))
+
+    large = shared.filter(F.col("n") > piece)
+    if large.isEmpty():
+        return labels
+    large = store(large.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")), "large-buckets")
+    sizes = large.groupBy("bucket", "label").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("bucket").agg(F.max_by("label", F.struct("size", "label")).alias("main"), (F.sum("size") - F.max("size")).alias("strays")).filter("strays > 0")
+    large = large.join(main, "bucket")
+    rows = F.ceil(F.col("strays") / piece)
+    grid = lambda x, y: large.select("bucket", "band", "id", "label", "main", x.alias("x"), "n", "strays").select("*", y.alias("y"))
+    strays = grid(pick(4, rows), F.explode(everywhere(cuts))).filter("label <> main")
+    others = grid(F.explode(everywhere(rows)), pick(3, cuts))
+    pieces = strays.union(others).select(F.xxhash64("bucket", "x", "y").alias("piece"), "band", "id", "label").distinct()
+    more = store(compare_pieces(pieces, contents, likeness, similar), "more-links")
+    if more.isEmpty():
+        return labels
+    return components(labels.filter("id <> label").select(F.col("label").alias("a"), F.col("id").alias("b")).union(more))

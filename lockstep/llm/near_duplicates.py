@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.llm import text as tx
-from lockstep.llm.linking import link_buckets, store
+from lockstep.llm.linking import link_contents, shared_buckets, store
 
 SHINGLE_WORDS = 5
 BANDS = 21
@@ -94,6 +94,21 @@ def sketch(docs: DataFrame, id_column: str, text_column: str, words: int, bands:
     return tx.small_batches(rows).mapInArrow(run, f"id {kind}, digest binary, size bigint, bands array<bigint>, shingles array<int>")
 
 
+def shared_elements(sets: pa.ListArray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many elements the sets of rows ``x[i]`` and ``y[i]`` have in common, for each i."""
+    known, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    offsets = sets.offsets.to_numpy() - sets.offsets[0].as_py()
+    out, marked = np.zeros(len(x), np.int64), np.zeros(len(known), bool)
+    order = np.argsort(x, kind="stable")
+    for run in np.split(order, tx.starts_of_runs(x[order])[1:]) if len(x) else []:
+        own = codes[offsets[x[run[0]]]:offsets[x[run[0]] + 1]]
+        marked[own] = True
+        for i in run:
+            out[i] = np.count_nonzero(marked[codes[offsets[y[i]]:offsets[y[i] + 1]]])
+        marked[own] = False
+    return out
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8,
                            words: int = SHINGLE_WORDS, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """(id, class_id) of every document: documents linked by exact or near copies share a class.
@@ -106,16 +121,22 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     copies = texts.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first")
     copies = store(texts.select("id", "digest").join(copies, "digest").filter("id <> first or id is null").select("id", "first"), "copies")
     members = (texts.join(copies.select("id"), "id", "left_anti").filter("id is not null")
-               .select("id", "size", F.explode("bands").alias("bucket")))
-    sets = sketches.select("id", "shingles")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
-        shared = F.size(F.array_intersect("of_a", "of_b"))
-        return both.filter(shared >= F.lit(similarity) * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
-
-    labels = link_buckets(members, verify, similarity)
+               .select("id", "digest", F.posexplode("bands").alias("band", "bucket")))
+    shared = shared_buckets(members)
+    sets = store(sketches.join(shared.select("id").distinct(), "id").select("id", "size", F.col("bands").alias("keys"), "shingles"), "sets")
+
+    def likeness(rows: pa.Table, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The share of equal bands, if the sizes are close and this is the first band in which the texts meet."""
+        size, keys = rows["size"].to_numpy(), rows["keys"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        same = keys[x] == keys[y]
+        close = np.minimum(size[x], size[y]) >= similarity * np.maximum(size[x], size[y])
+        return np.where(close & (same.argmax(1) == rows["band"].to_numpy()[x]), same.mean(1), 0)
+
+    def similar(rows: pa.Table, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        size, common = rows["size"].to_numpy(), shared_elements(rows["shingles"].combine_chunks(), x, y)
+        return common >= similarity * (size[x] + size[y] - common)
+
+    labels = link_contents(shared, sets, likeness, similar)
     firsts = copies.groupBy("id").agg(F.min("first").alias("first"))
     first = docs.select(F.col(id_column).alias("id")).join(firsts, "id", "left").select("id", F.coalesce("first", "id").alias("own"))
     found = first.join(labels.withColumnRenamed("id", "own"), "own", "left")

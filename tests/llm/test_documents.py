@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lockstep.llm import language, lines, linking, mixing, near_duplicates, packing, quality, rules
+from lockstep.llm import edits, language, lines, linking, mixing, near_duplicates, packing, quality, rules
 from lockstep.llm import text as tx
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, label string, bucket int"
@@ -285,3 +285,42 @@ def test_linked_items_of_a_bucket_share_a_component_even_if_most_resemble_no_lea
 
     assert {r.id: r.label for r in linking.link_buckets(members, verify, 0.8).collect()} == dict.fromkeys(range(400), 0)
     assert reach == 1 or sum(compared) < 5000
+
+
+def plain_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, c in enumerate(a, 1):
+        last, row = row, [i]
+        for j, d in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (c != d)))
+    return row[-1]
+
+
+def test_edit_distances_match_the_plain_table():
+    # Made-up strings of letters.
+    rng = random.Random(2)
+    a = ["", "", "abc"] + ["".join(rng.choices("abcé漢", k=rng.randrange(150))) for _ in range(200)]
+    b = ["", "ab", ""] + ["".join(c if rng.random() < 0.9 else "xy" for c in s) if i % 3 else s[::-1] for i, s in enumerate(a[3:])]
+    expected = [plain_distance(s, t) for s, t in zip(a, b, strict=True)]
+    assert edits.distances(a, b).tolist() == expected
+    allowed = [max(len(s), len(t)) // 5 for s, t in zip(a, b, strict=True)]
+    assert edits.within(a, b, allowed).tolist() == [d <= k for d, k in zip(expected, allowed, strict=True)]
+    texts = ["".join(c if rng.random() < 0.85 else "x" for c in "abcdé" * 8) for _ in range(30)] + a[3:20]
+    x, y = np.triu_indices(len(texts), 1)
+    near = edits.similar_pairs(texts, np.zeros(len(texts), int), x, y, 0.2)
+    assert near.tolist() == [plain_distance(texts[i], texts[j]) <= max(len(texts[i]), len(texts[j])) // 5 for i, j in zip(x, y, strict=True)]
+
+
+@pytest.mark.parametrize("piece", [30, 1000])
+def test_similar_items_of_large_buckets_share_a_label_however_the_bucket_is_cut(spark, piece):
+    # Items 0 to 299 resemble each other; of the others only neighbours with an even smaller number do.
+    members = spark.range(600).selectExpr("id", "0 as band", "0L as bucket").union(spark.range(600).selectExpr("id", "1 as band", "1L + id div 2 as bucket"))
+    contents, one = spark.range(600).selectExpr("id", "id as number"), np.ones
+
+    def similar(rows, x, y):
+        a, b = (rows["number"].to_numpy()[i] for i in (x, y))
+        low, high = np.minimum(a, b), np.maximum(a, b)
+        return (high < 300) | (low >= 300) & (high - low == 1) & (low % 2 == 0)
+
+    labels = linking.link_contents(linking.shared_buckets(members), contents, lambda rows, x, y: one(len(x)), similar, piece)
+    assert {r.id: r.label for r in labels.collect()} == {i: 0 if i < 300 else i - i % 2 for i in range(600)}
