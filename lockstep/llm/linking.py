@@ -19,14 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm import text as tx
-from lockstep.session import run_folder
-
-
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the session's shared checkpoint folder and read it back: work done once, no lineage."""
-    path = f"{run_folder(df.sparkSession, name)}/{name}.parquet"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from lockstep.session import store
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ phone number). Rather than emitting every pair of entities that share a value, t
 bipartite: entity -> value memberships. Each round gives every value the smallest label among
 its members and every entity the smallest label among its values, so labels move two hops per
 round, and then lets every entity take the label of its label (pointer jumping), which halves
-long label chains; rounds continue until no label changes. Every round's labels are checkpointed to the
-shared checkpoint folder, which cuts the lineage and lets a lost executor recompute only one
-round.
+long label chains; rounds continue until no label changes. Every round's labels are written to the
+shared checkpoint folder and read back, which cuts the lineage and tells Spark their real size: its estimate
+for joined checkpoints is multiplied in every round, up to numbers that fill the driver's memory. Labels are
+merged, not broadcast, so none pass through the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.session import checkpoint_root
+from lockstep.session import store
 
 
 def connected_components(members: DataFrame, entity: str = "entity", value: str = "value") -> DataFrame:
@@ -23,19 +24,20 @@ def connected_components(members: DataFrame, entity: str = "entity", value: str
 
     Entities whose value is NULL still get a label (their own id).
     """
-    checkpoint_root(members.sparkSession)
     m = members.select(F.col(entity).alias("e"), F.col(value).alias("v")).filter(F.col("e").isNotNull())
-    links = m.filter(F.col("v").isNotNull()).distinct().checkpoint(eager=True)
-    labels = m.select("e").distinct().withColumn("label", F.col("e")).checkpoint(eager=True)
+    links = m.filter(F.col("v").isNotNull()).distinct()
+    links = store(links, "links")
+    labels = store(m.select("e").distinct().withColumn("label", F.col("e")), "labels")
     while True:
-        value_label = links.join(labels, "e").groupBy("v").agg(F.min("label").alias("vl"))
-        pulled = links.join(value_label, "v").groupBy("e").agg(F.min("vl").alias("pl"))
-        stepped = labels.join(pulled, "e", "left").select(
+        value_label = links.join(labels.hint("merge"), "e").groupBy("v").agg(F.min("label").alias("vl"))
+        pulled = links.join(value_label.hint("merge"), "v").groupBy("e").agg(F.min("vl").alias("pl"))
+        stepped = labels.join(pulled.hint("merge"), "e", "left").select(
             "e", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
         # Pointer jumping: adopt the label of your label, which halves label chains each round.
-        jumped = stepped.join(stepped.select(F.col("e").alias("label"), F.col("label").alias("ll")), "label", "left")
-        nxt = labels.join(jumped.select("e", F.least("label", F.coalesce("ll", "label")).alias("new")), "e").select(
-            "e", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_moved")).checkpoint(eager=True)
+        jumped = stepped.join(stepped.select(F.col("e").alias("label"), F.col("label").alias("ll")).hint("merge"), "label", "left")
+        nxt = labels.join(jumped.select("e", F.least("label", F.coalesce("ll", "label")).alias("new")).hint("merge"), "e").select(
+            "e", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_moved"))
+        nxt = store(nxt, "labels")
         moved = nxt.filter(F.col("_moved")).limit(1).count()
         labels = nxt.select("e", "label")
         if moved == 0:

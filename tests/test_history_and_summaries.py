@@ -176,3 +176,10 @@ def test_comparing_tables_of_different_types_sees_microseconds(spark):
     later = spark.sql("select 1L as k, timestamp'2024-01-01 00:00:00.000600' as t")
     assert history.compare_tables(source, same).collect() == [(False, 1, 1, 0, 0)]
     assert history.compare_tables(source, later).collect() == [(False, 1, 1, 1, 1)]
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    chain = spark.createDataFrame([(i + k, f"v{i}") for i in range(40) for k in (0, 1)], "entity bigint, value string")
+    labels = graph.connected_components(chain)
+    assert labels.filter("component <> 0").count() == 0
+    assert int(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 1_000_000
