@@ -24,7 +24,7 @@ def stream_matches(rows: DataFrame, partners: DataFrame, table: VersionedTable,
     Each micro-batch appends one part, in one commit: what it saw for the first time (``kind`` row or partner, or again if with an earlier ``load_col``),
     and a ``match`` for every pair that is complete now and wasn't before. A replayed micro-batch is skipped, so no match is lost or repeated.
     Nothing is forgotten, so a row may wait for ever; what is kept are keys and load numbers alone. After ``compact_every`` parts they are written
-    together. NULL matches nothing. :func:`matched_rows` reads the state of all rows.
+    together. NULL matches nothing. Keys are merged, not broadcast: what is kept never passes through the driver. :func:`matched_rows` reads the state of all rows.
     """
     keyed = lambda df, kind, value: df.select(F.lit(kind).alias("kind"), value.alias(key), col(on), col(load_col))
     key_type = rows.schema[key].dataType
@@ -38,12 +38,12 @@ def stream_matches(rows: DataFrame, partners: DataFrame, table: VersionedTable,
         past = table.read()
         known = _first_loads(past.filter(F.col("kind") != MATCH), key, on, load_col).withColumnRenamed(load_col, "_before")
         kind = lambda df, which: df.filter(F.col("kind") == which)
-        seen = lambda which, names: kind(_first_loads(batch, key, on, load_col), which).join(kind(known, which).select(*names, "_before"), names, "left").filter(
+        seen = lambda which, names: kind(_first_loads(batch, key, on, load_col), which).join(kind(known, which).select(*names, "_before").hint("merge"), names, "left").filter(
             F.col("_before").isNull() | (F.col(load_col) < F.col("_before"))).select("kind", key, on, load_col, F.col("_before").isNull().alias("_new"))
         news = seen(ROW, [key, on]).unionByName(seen(PARTNER, [on])).persist()
         new_rows, new_partners = kind(news, ROW).filter("_new"), kind(news, PARTNER).filter("_new").select(on)
-        complete = new_rows.select(key, on).join(new_partners.union(kind(known, PARTNER).select(on)), on, "left_semi").unionByName(
-            kind(known, ROW).select(key, on).join(new_partners, on, "left_semi"))
+        complete = new_rows.select(key, on).join(new_partners.union(kind(known, PARTNER).select(on)).hint("merge"), on, "left_semi").unionByName(
+            kind(known, ROW).select(key, on).join(new_partners.hint("merge"), on, "left_semi"))
         out = news.drop("_new").unionByName(complete.select(F.lit(MATCH).alias("kind"), key, on, F.lit(None).cast(events.schema[load_col].dataType).alias(load_col)))
         if len(table.manifest()["parts"]) >= compact_every:
             table.overwrite(_first_loads(past.unionByName(out), key, on, load_col), {"operation": "stream_compact"}, notes=progress.notes(batch_id))
@@ -58,5 +58,5 @@ def matched_rows(table: VersionedTable, key: str, on: str, load_col: str) -> Dat
     two; both are NULL while the row waits."""
     first = _first_loads(table.read().filter(F.col("kind") != MATCH), key, on, load_col)
     partners = first.filter(F.col("kind") == PARTNER).select(on, F.col(load_col).alias("partner_load"))
-    joined = first.filter(F.col("kind") == ROW).select(key, on, F.col(load_col).alias("row_load")).join(partners, on, "left")
+    joined = first.filter(F.col("kind") == ROW).select(key, on, F.col(load_col).alias("row_load")).join(partners.hint("merge"), on, "left")
     return joined.select(key, on, "row_load", "partner_load", F.when(F.col("partner_load").isNotNull(), F.greatest("row_load", "partner_load")).alias("matched_load"))

@@ -61,3 +61,13 @@ def test_a_row_waits_for_its_partner_and_is_matched_once(spark, scratch):
     assert run(compact_every=1) == expected and run() == expected
     assert sorted(map(tuple, matched_rows(table, "claim", "customer", "load_id").collect()), key=repr) == [
         (1, 7, 1, 1, 1), (1, 8, 5, 4, 5), (2, 8, 2, 4, 4), (3, None, 2, None, None), (4, 9, 5, 4, 5), (5, 6, 5, None, None)]
+
+
+def test_kept_keys_are_never_broadcast(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/table")
+    rows = spark.createDataFrame([("row", 1, 7, 2), ("partner", None, 7, 1)], "kind string, claim int, customer int, load_id int")
+    table.create_if_missing(rows.schema)
+    table.append(rows, batch="0", info={"operation": "test"}, notes={})
+    matched = matched_rows(table, "claim", "customer", "load_id")
+    assert "Broadcast" not in matched._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in matched.collect()] == [(1, 7, 2, 1, 2)]
