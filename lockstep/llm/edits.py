@@ -11,6 +11,8 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 
 BATCH_BYTES = 8192
+#: Pairs whose letters are held in memory together.
+PAIRS_AT_ONCE = 2000
 
 
 def _letters(text: str) -> np.ndarray:
@@ -124,7 +126,9 @@ def similar_pairs(texts: Sequence[str], groups: np.ndarray, x: np.ndarray, y: np
         close, apart = known & (a + b <= allowed[left]), known & (abs(a - b) > allowed[left])
         out[left[close]] = True
         left = left[~close & ~apart]
-    out[left] = within([texts[i] for i in x[left]], [texts[i] for i in y[left]], allowed[left])
+    for at in range(0, len(left), PAIRS_AT_ONCE):
+        few = left[at:at + PAIRS_AT_ONCE]
+        out[few] = within([texts[i] for i in x[few]], [texts[i] for i in y[few]], allowed[few])
     return out
 
 
