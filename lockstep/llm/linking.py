@@ -163,11 +163,27 @@ def compare_pieces(pieces: DataFrame, contents: DataFrame, likeness: Callable, s
     return tx.small_batches(rows).mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` whose values in the columns of ``keys`` stand in ``keys``, and a few others.
+
+    Every task drops the others by a bitmap of up to 64 million bits, so an exact join that follows needn't shuffle all ``rows``.
+    """
+    of = F.xxhash64(*keys.columns)
+    word, bit = F.shiftrightunsigned(of, 44), of.bitwiseAND(63).cast("int")
+    bits = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    found = rows.withColumn("_word", word).join(F.broadcast(bits), "_word")
+    return found.filter(F.getbit("_bits", bit) == 1).select(*rows.columns)
+
+
 def shared_buckets(members: DataFrame) -> DataFrame:
     """(bucket, band, id, n) of ``members`` (id, band, bucket and whatever tells apart rows of one id) in buckets of ``n`` > 1 members.
 
     Of buckets with the same members, that of the first band is kept. So two items always meet in the first band in which they agree.
+    Most buckets have one member. They are found by 40 bits of their hashes alone, and only members of others are shuffled.
     """
+    members = members.withColumn("short", F.shiftright("bucket", 24))
+    several = store(members.groupBy("short").agg(F.count("*").alias("n")).filter("n > 1").select("short"), "shared-hashes")
+    members = possible_matches(members, several).drop("short")
     row = [c for c in members.columns if c not in ("band", "bucket")]
     who = [F.sum(F.shiftright(F.xxhash64(F.lit(seed), *row), 24)).alias(f"who_{seed}") for seed in (0, 1)]
     buckets = members.groupBy("band", "bucket").agg(F.count("*").alias("n"), *who).filter("n > 1")

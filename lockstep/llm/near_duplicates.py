@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.llm import text as tx
-from lockstep.llm.linking import link_contents, shared_buckets, store
+from lockstep.llm.linking import link_contents, possible_matches, shared_buckets, store
 
 SHINGLE_WORDS = 5
 BANDS = 21
@@ -70,8 +70,8 @@ def signatures(rows: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_ro
     return holder.reshape(n_rows, slots)
 
 
-def sketch(docs: DataFrame, id_column: str, text_column: str, words: int, bands: int, band_rows: int) -> DataFrame:
-    """(id, digest, size, bands, shingles) of every document with at least one word."""
+def sketch(texts: DataFrame, words: int, bands: int, band_rows: int, with_shingles: bool = False) -> DataFrame:
+    """(id, digest, size, bands) and, if asked for, the shingles of every row of ``texts`` (id, text) with at least one word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in tx.slices(batch.column(2)):
@@ -82,16 +82,16 @@ def sketch(docs: DataFrame, id_column: str, text_column: str, words: int, bands:
                 for k in range(band_rows):
                     keys = tx.mix(keys ^ signed.reshape(n, bands, band_rows)[:, :, k])
                 sizes = np.bincount(rows, minlength=n)
-                lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(elements.view(np.int32)))
                 banded = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * bands, pa.array(keys.ravel().view(np.int64)))
-                out = pa.RecordBatch.from_arrays([batch.column(0)[first:last], batch.column(1)[first:last], pa.array(sizes), banded, lists],
-                                                 ["id", "digest", "size", "bands", "shingles"])
-                yield out.filter(pa.array(sizes > 0))
+                out = {"id": batch.column(0)[first:last], "digest": batch.column(1)[first:last], "size": pa.array(sizes), "bands": banded}
+                if with_shingles:
+                    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                    out["shingles"] = pa.ListArray.from_arrays(ends, pa.array(elements.view(np.int32)))
+                yield pa.RecordBatch.from_pydict(out).filter(pa.array(sizes > 0))
 
-    rows = docs.select(F.col(id_column).alias("id"), F.unhex(F.md5(F.col(text_column).cast("string"))).alias("digest"),
-                       F.col(text_column).cast("string").alias("text"))
+    rows = texts.select("id", F.unhex(F.md5("text")).alias("digest"), "text")
     kind = rows.schema["id"].dataType.simpleString()
-    return tx.small_batches(rows).mapInArrow(run, f"id {kind}, digest binary, size bigint, bands array<bigint>, shingles array<int>")
+    return tx.small_batches(rows).mapInArrow(run, f"id {kind}, digest binary, size bigint, bands array<bigint>" + ", shingles array<int>" * with_shingles)
 
 
 def shared_elements(sets: pa.ListArray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -116,14 +116,17 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     ``class_id`` is the smallest id of the class. A text without words copies nothing and is a class of its
     own. A row without an id gets no class unless it is an exact copy. Rows that repeat an id stand for one document.
     """
-    sketches = store(sketch(docs, id_column, text_column, words, bands, band_rows), "sketches")
-    texts = sketches.select("id", "digest", "size", "bands")
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = store(sketch(rows, words, bands, band_rows), "sketches")
     copies = texts.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first")
     copies = store(texts.select("id", "digest").join(copies, "digest").filter("id <> first or id is null").select("id", "first"), "copies")
     members = (texts.join(copies.select("id"), "id", "left_anti").filter("id is not null")
                .select("id", "digest", F.posexplode("bands").alias("band", "bucket")))
     shared = shared_buckets(members)
-    sets = store(sketches.join(shared.select("id").distinct(), "id").select("id", "size", F.col("bands").alias("keys"), "shingles"), "sets")
+    met = store(shared.select("id").distinct(), "met")
+    # Shingles take more room than the texts, so only documents that share a bucket get them.
+    sets = sketch(possible_matches(rows, met), words, bands, band_rows, with_shingles=True)
+    sets = store(sets.join(met, "id").select("id", "size", F.col("bands").alias("keys"), "shingles"), "sets")
 
     def likeness(rows: pa.Table, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The share of equal bands, if the sizes are close and this is the first band in which the texts meet."""

@@ -68,6 +68,20 @@ def test_near_duplicates_match_brute_force(spark, prose):
     assert {r.doc_id for r in near_duplicates.keep_first_of_each_class(docs).collect()} == set(group)
 
 
+def test_only_shingles_of_documents_that_may_be_copies_are_written(spark, prose, monkeypatch):
+    written, store = [], near_duplicates.store
+
+    def watched(rows, name):
+        table = store(rows, name)
+        written.extend(r.id for r in table.collect() if "shingles" in table.columns)
+        return table
+
+    monkeypatch.setattr(near_duplicates, "store", watched)
+    docs = documents(spark, [(i, prose(i, 80), None, None) for i in range(50)] + [(50, prose(7, 80) + " end", None, None)])
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert classes == {i: i for i in range(50)} | {50: 7} and sorted(written) == [7, 50]
+
+
 def test_signatures_estimate_the_similarity_of_weighted_sets():
     weights = np.array([1.0, 2, 3, 1, 2, 6]), np.array([0, 0, 0, 1, 1, 1])
     elements = np.array([1, 2, 3, 1, 2, 4], np.uint32)
@@ -324,3 +338,10 @@ def test_similar_items_of_large_buckets_share_a_label_however_the_bucket_is_cut(
 
     labels = linking.link_contents(linking.shared_buckets(members), contents, lambda rows, x, y: one(len(x)), similar, piece)
     assert {r.id: r.label for r in labels.collect()} == {i: 0 if i < 300 else i - i % 2 for i in range(600)}
+
+
+def test_possible_matches_hold_every_match_and_few_other_rows(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 3) as id", "id as bucket")
+    found = {r.bucket for r in linking.possible_matches(rows, rows.filter("bucket % 50 = 3").select("id")).collect()}
+    assert set(range(3, 20_000, 50)) <= found and len(found) < 450
+    assert linking.possible_matches(rows, rows.limit(0).select("id")).isEmpty()
