@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lockstep.llm import edits
 from lockstep.llm import text as tx
-from lockstep.llm.linking import link_contents, shared_buckets, store
+from lockstep.llm.linking import link_contents, mark_possible, possible_matches, shared_buckets, store
 
 PUNCTUATION = b".,;:!?\"'()[]"
 CODES = tx.byte_codes(fold_case=True, ignored=PUNCTUATION)
@@ -114,17 +114,21 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Lines of fewer than ``min_words`` words and fewer than ``min_chars`` characters in them are left alone. Rows that repeat a document id stand for one document.
     """
     table = store(line_table(docs, id_column, text_column, min_words, min_chars), "lines")
-    distinct = table.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.min("sketch").alias("sketch"), F.min("size").alias("size"))
-    distinct = store(distinct, "distinct-lines")
+    # Most lines occur once. Only the others are brought together, as sketches take much room.
+    marked = mark_possible(table, store(table.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"), "repeated-hashes"))
+    several = marked.filter("possible").groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.min("sketch").alias("sketch"), F.min("size").alias("size"))
+    several = store(several, "repeated-lines")
+    place = lambda doc, line: F.xxhash64(doc, F.col(line).cast("bigint")).alias("id")
+    distinct = marked.filter("not possible").select("hash", F.struct("doc", "line").alias("first"), "sketch", "size").union(several)
+    distinct = distinct.select("*", place("first.doc", "first.line"))
 
     keys = F.array(*[F.xxhash64(F.lit(i), *[F.col("sketch")[i * BAND_SLOTS + k] for k in range(BAND_SLOTS)]) for i in range(BANDS)])
-    shared = shared_buckets(distinct.select(F.col("hash").alias("id"), F.posexplode(keys).alias("band", "bucket")))
-    wanted = distinct.join(shared.select(F.col("id").alias("hash")).distinct(), "hash")
-    places = wanted.groupBy("first.doc").agg(F.collect_list(F.struct("hash", "first.line", "sketch", "size")).alias("lines"))
-    texts = docs.select(F.col(id_column).alias("doc"), F.split(F.col(text_column).cast("string"), "\n").alias("all")).join(places.hint("shuffle_hash"), "doc")
+    shared = shared_buckets(distinct.select("id", F.posexplode(keys).alias("band", "bucket")))
+    met = store(shared.select("id").distinct(), "met")
+    texts = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(F.col(text_column).cast("string"), "\n")).alias("line", "text"))
+    texts = possible_matches(texts.select(place("doc", "line"), "text"), met).groupBy("id").agg(F.min("text").alias("text"))
     clean = lambda s: F.trim(F.regexp_replace(F.translate(F.lower(s), PUNCTUATION.decode(), ""), r"\s+", " "))
-    texts = texts.select("all", F.explode("lines").alias("x")).select("x.*", clean(F.get("all", F.col("x.line").cast("int"))).alias("text"))
-    texts = store(texts.dropDuplicates(["hash"]).select(F.col("hash").alias("id"), "sketch", "size", "text"), "line-texts")
+    contents = possible_matches(distinct.select("id", "sketch", "size"), met).join(texts, "id").withColumn("text", clean("text"))
 
     def likeness(rows: pa.Table, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The number of equal slots, if there are enough, the sizes are close and this is the first band in which the lines meet."""
@@ -139,12 +143,12 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def similar(rows: pa.Table, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         return edits.similar_pairs(rows["text"].fill_null("").to_pylist(), rows["piece"].to_numpy(), x, y, round(1 - similarity, 6))
 
-    groups = link_contents(shared, texts, likeness, similar).withColumnRenamed("id", "hash")
-    labelled = distinct.join(groups, "hash", "left").select("hash", "first", F.coalesce("label", "hash").alias("label"))
-    kept = labelled.groupBy("label").agg(F.min("first").alias("kept"), F.count("*").alias("forms"))
-    rare = table.groupBy("hash").agg(F.count("*").alias("n"))
-    keep = labelled.join(kept, "label").join(rare, "hash").filter("n > 1 or forms > 1").select("hash", "kept")
-    extra = table.join(keep, "hash").filter(F.struct("doc", "line") != F.col("kept"))
+    groups = link_contents(shared, contents, likeness, similar)
+    alike = groups.select("id").union(several.select(place("first.doc", "first.line")))
+    labelled = possible_matches(distinct.select("id", "hash", "first"), alike).join(groups, "id", "left").select("hash", "first", F.coalesce("label", "id").alias("label"))
+    kept = labelled.groupBy("label").agg(F.min("first").alias("kept"))
+    keep = store(labelled.join(kept, "label").select("hash", "kept"), "kept-lines")
+    extra = possible_matches(table.select("doc", "line", "hash"), keep.select("hash")).join(keep, "hash").filter(F.struct("doc", "line") != F.col("kept"))
     return extra.groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
@@ -154,7 +158,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Documents of which no word is left are dropped; documents that had none before stay, as do rows without an id.
     """
-    repeated = repeated_lines(docs, id_column, text_column, similarity, min_words, min_chars)
+    repeated = store(repeated_lines(docs, id_column, text_column, similarity, min_words, min_chars), "repeated")
 
     @F.pandas_udf("string")
     def rest(text: pd.Series, lines: pd.Series) -> pd.Series:
@@ -165,6 +169,9 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
             return "\n".join(s for i, s in enumerate(t.split("\n")) if i not in gone)
         return pd.Series([cut(t, d) for t, d in zip(text, lines, strict=True)], dtype=object)
 
-    rows = tx.small_batches(docs).select(F.struct("*").alias("document"), F.col(id_column).alias("doc")).join(repeated.hint("shuffle_hash"), "doc", "left")
-    rows = rows.withColumn("text", rest(F.col("document")[text_column].cast("string"), "lines")).filter(F.col("lines").isNull() | F.col("text").rlike(r"\S"))
-    return rows.select(*[(F.col("text") if c == text_column else F.col("document")[c]).alias(c) for c in docs.columns])
+    rows = mark_possible(tx.small_batches(docs).select(F.struct("*").alias("document"), F.col(id_column).alias("doc")), repeated.select("doc"))
+    rows = rows.withColumn("text", F.col("document")[text_column].cast("string"))
+    cut = rows.filter("possible").join(repeated.hint("shuffle_hash"), "doc", "left").withColumn("text", rest("text", "lines"))
+    cut = cut.filter(F.col("lines").isNull() | F.col("text").rlike(r"\S"))
+    whole = rows.filter("not possible").select("document", "text").union(cut.select("document", "text"))
+    return whole.select(*[(F.col("text") if c == text_column else F.col("document")[c]).alias(c) for c in docs.columns])

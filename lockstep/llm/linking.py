@@ -163,16 +163,21 @@ def compare_pieces(pieces: DataFrame, contents: DataFrame, likeness: Callable, s
     return tx.small_batches(rows).mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` whose values in the columns of ``keys`` stand in ``keys``, and a few others.
+def mark_possible(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with a column ``possible``: true if their values in the columns of ``keys`` stand in ``keys``, and for a few others.
 
-    Every task drops the others by a bitmap of up to 64 million bits, so an exact join that follows needn't shuffle all ``rows``.
+    Every task looks them up in a bitmap of up to 64 million bits, so an exact join that follows needn't shuffle all ``rows``.
     """
     of = F.xxhash64(*keys.columns)
     word, bit = F.shiftrightunsigned(of, 44), of.bitwiseAND(63).cast("int")
     bits = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
-    found = rows.withColumn("_word", word).join(F.broadcast(bits), "_word")
-    return found.filter(F.getbit("_bits", bit) == 1).select(*rows.columns)
+    found = rows.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")
+    return found.select(*rows.columns, F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False)).alias("possible"))
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` whose values in the columns of ``keys`` stand in ``keys``, and a few others; see :func:`mark_possible`."""
+    return mark_possible(rows, keys).filter("possible").drop("possible")
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:

@@ -110,6 +110,21 @@ def test_lines_with_a_few_changed_words_go(spark, prose):
     assert {r.doc_id for r in lines.drop_repeated_lines(docs).collect()} == set(range(0, 120, 2))
 
 
+def test_sketches_of_lines_that_occur_once_are_written_once(spark, prose, monkeypatch):
+    written, store = [], lines.store
+
+    def watched(rows, name):
+        table = store(rows, name)
+        written.append(table.count() if "sketch" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(lines, "store", watched)
+    docs = documents(spark, [(i, f"{prose(i, 20)}\n{prose(i % 59, 30)}", None, None) for i in range(60)])
+    cut = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert cut == {i: f"{prose(i, 20)}\n{prose(i, 30)}" for i in range(59)} | {59: prose(59, 20)}
+    assert 121 <= sum(written) < 125  # 120 lines, and one that repeats
+
+
 def test_few_long_words_and_text_without_spaces_are_compared(spark):
     # Made-up rows of characters, not sentences.
     rng = random.Random(7)
