@@ -13,6 +13,10 @@ import numpy as np
 BATCH_BYTES = 8192
 #: Pairs whose letters are held in memory together.
 PAIRS_AT_ONCE = 2000
+#: Many pairs of short texts are compared faster by letters, side by side, than by words.
+FEW_PAIRS, LONG_TEXT = 200, 400
+#: The most words of a text that are aligned; the table for this takes a bit for each pair of words.
+MOST_WORDS = 8192
 
 
 def _letters(text: str) -> np.ndarray:
@@ -45,7 +49,7 @@ def _columns(pairs: list[tuple[np.ndarray, np.ndarray]], width: int) -> tuple[in
         ends.setdefault(len(b), []).append(i)
     table = np.concatenate(tables)
     full = int.from_bytes(b"".join(((1 << len(a)) - 1).to_bytes(width, "little") for a, _ in pairs), "little")
-    return full, ((int.from_bytes(table[row].tobytes(), "little"), ends.get(step, [])) for step, row in enumerate(letters, 1))
+    return full, ((int.from_bytes(table.take(row, 0).tobytes(), "little"), ends.get(step, [])) for step, row in enumerate(letters, 1))
 
 
 def _unmatched(pairs: list[tuple[np.ndarray, np.ndarray]], width: int) -> list[int]:
@@ -77,6 +81,39 @@ def _together(pairs: list[tuple[np.ndarray, np.ndarray]], width: int) -> list[in
     return out
 
 
+def few_words_differ(a: str, b: str, edits: int) -> bool:
+    """Whether ``edits`` letters suffice if the texts keep a longest common subsequence of their words and all between is replaced."""
+    x, y = a.split(" "), b.split(" ")
+    if len(x) == len(y) and sum(max(len(v), len(w)) for v, w in zip(x, y) if v != w) <= edits:
+        return True
+    for _ in range(2):  # leave out what both begin and end with
+        same = next((i for i, (v, w) in enumerate(zip(x, y)) if v != w), min(len(x), len(y)))
+        x, y = x[same:][::-1], y[same:][::-1]
+    if max(len(x), len(y)) > MOST_WORDS:
+        return False
+    places: dict[str, int] = {}
+    for i, word in enumerate(x):
+        places[word] = places.get(word, 0) | 1 << i
+    full = (1 << len(x)) - 1
+    free, table = full, [full]
+    for word in y:
+        if word in places:
+            hit = free & places[word]
+            free = (free + hit | free ^ hit) & full
+        table.append(free)
+    i, j, total, left, right = len(x), len(y), 0, 0, 0
+    while i and j and total <= edits:
+        if table[j] >> i - 1 & 1:
+            i -= 1
+            left += len(x[i]) + 1
+        elif not table[j - 1] >> i - 1 & 1:
+            j -= 1
+            right += len(y[j]) + 1
+        else:
+            i, j, total, left, right = i - 1, j - 1, total + max(left, right), 0, 0
+    return total + max(left + sum(map(len, x[:i])) + i, right + sum(map(len, y[:j])) + j) <= edits
+
+
 def distances(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
     """The least number of letters to insert, delete or replace that turns ``a[i]`` into ``b[i]``, for each i."""
     return _in_batches([_differing(_letters(x), _letters(y)) for x, y in zip(a, b, strict=True)], _together)
@@ -85,13 +122,16 @@ def distances(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
 def within(a: Sequence[str], b: Sequence[str], edits: Sequence[int]) -> np.ndarray:
     """Whether at most ``edits[i]`` edits turn ``a[i]`` into ``b[i]``, for each i.
 
-    The longest common subsequence, which is cheaper to find, decides most pairs: letters outside it can all be deleted and inserted, and
-    no letter of the longer text stays without an edit unless it is in one.
+    Texts that have most words in common are told by these alone. Of the others, the longest common subsequence, which is cheaper to find than the
+    distance, decides most: letters outside it can all be deleted and inserted, and no letter of the longer text stays without an edit unless it is in one.
     """
     pairs, edits = [_differing(_letters(x), _letters(y)) for x, y in zip(a, b, strict=True)], np.asarray(edits, np.int64)
     short, long = (np.array([f(len(x), len(y)) for x, y in pairs], np.int64) for f in (min, max))
     out, open_ = long <= edits, (long > edits) & (long - short <= edits)
     at = np.flatnonzero(open_)
+    by_words = at if len(at) < FEW_PAIRS else at[long[at] > LONG_TEXT]
+    out[by_words] = [few_words_differ(a[i], b[i], edits[i]) for i in by_words]
+    at = at[~out[at]]
     common = long[at] - _in_batches([pairs[i] for i in at], _unmatched)
     out[at] = short[at] + long[at] - 2 * common <= edits[at]
     at = at[~out[at] & (long[at] - common <= edits[at])]

@@ -83,6 +83,12 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], s
 
 #: The most members of a bucket that are compared with each other in one piece.
 PIECE = 2000
+#: Small pieces are compared together, up to about so many pairs and bytes, as many texts take less time together than one by one.
+PAIRS_AT_ONCE, BYTES_AT_ONCE = 200_000, 16 << 20
+#: Hashes of buckets are dealt into so many parts, each with so many bits in a bitmap.
+PARTS, PART_BITS = 4096, 16384
+#: Hashes that a task holds before it passes them on.
+HASHES_AT_ONCE = 4_000_000
 
 
 def forest(x: np.ndarray, y: np.ndarray, root: list[int]) -> np.ndarray:
@@ -149,6 +155,9 @@ def compare_pieces(pieces: DataFrame, contents: DataFrame, likeness: Callable, s
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             held = rows if held is None else pa.concat_tables([held, rows])
+            sizes = np.diff(tx.starts_of_runs(held["piece"].to_numpy()), append=len(held))
+            if (sizes ** 2).sum() < PAIRS_AT_ONCE and held.nbytes < BYTES_AT_ONCE:
+                continue
             whole = int(tx.starts_of_runs(held["piece"].to_numpy())[-1]) if len(held) else 0  # the last piece may go on
             if whole:
                 yield links(held.slice(0, whole).combine_chunks())
@@ -180,15 +189,71 @@ def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return mark_possible(rows, keys).filter("possible").drop("possible")
 
 
+def possible_members(items: DataFrame, keys: str) -> DataFrame:
+    """A row (band, bucket and the other columns of ``items``) for each number in the array ``keys``, if another item may have it in the same place.
+
+    Most numbers stand in one item only. Tasks exchange 44 bits of each, packed by the thousand, to tell which occur more than once,
+    and then look theirs up in a bitmap of 64 million bits. So only few rows are made that have no match.
+    """
+    def buckets(batch: pa.RecordBatch) -> tuple[np.ndarray, int]:
+        column = batch.column(batch.schema.get_field_index(keys))
+        numbers = column.flatten().to_numpy().view(np.uint64)
+        bands = len(numbers) // max(1, len(column))
+        return tx.mix(numbers ^ np.tile(tx.mix(np.arange(bands, dtype=np.uint64)), len(column))), bands
+
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        hashes = np.sort(np.concatenate(held) >> np.uint64(20))
+        third = np.zeros(len(hashes), bool)
+        third[2:] = hashes[2:] == hashes[:-2]  # two of a kind tell as much as more
+        hashes = hashes[~third]
+        ends = np.searchsorted(hashes, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(32))
+        packed = pa.Array.from_buffers(pa.binary(), PARTS, [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(hashes.astype(np.uint32))])
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), packed], ["part", "hashes"])
+
+    def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(buckets(batch)[0])
+            n += len(held[-1])
+            if n > HASHES_AT_ONCE:
+                yield pack(held)
+                held, n = [], 0
+        if n:
+            yield pack(held)
+
+    def repeated(rows: pa.Table) -> pa.Table:
+        hashes = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows["hashes"]]))
+        bits = np.zeros(PART_BITS, bool)
+        bits[hashes[1:][hashes[1:] == hashes[:-1]] // (2**32 // PART_BITS)] = True
+        return pa.table({"part": rows["part"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+
+    packed = items.select(keys).mapInArrow(exchange, "part int, hashes binary").filter("length(hashes) > 0")
+    found = packed.groupBy("part").applyInArrow(repeated, "part int, bits binary").collect()
+    bitmap = np.zeros((PARTS, PART_BITS // 8), np.uint8)
+    for row in found:
+        bitmap[row.part] = np.frombuffer(row.bits, np.uint8)
+    shared = items.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    others = [c for c in items.columns if c != keys]
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bucket, bands = buckets(batch)
+            bit = bucket >> np.uint64(64 - (PARTS * PART_BITS - 1).bit_length())
+            at = np.flatnonzero(shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+            rows = pa.array(at // max(1, bands))
+            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)).take(rows) for c in others),
+                                              pa.array((at % max(1, bands)).astype(np.int32)), pa.array(bucket[at].view(np.int64))], [*others, "band", "bucket"])
+
+    kinds = [f"`{c}` {items.schema[c].dataType.simpleString()}" for c in others]
+    return items.mapInArrow(members, ", ".join([*kinds, "band int", "bucket bigint"]))
+
+
 def shared_buckets(members: DataFrame) -> DataFrame:
     """(bucket, band, id, n) of ``members`` (id, band, bucket and whatever tells apart rows of one id) in buckets of ``n`` > 1 members.
 
     Of buckets with the same members, that of the first band is kept. So two items always meet in the first band in which they agree.
-    Most buckets have one member. They are found by 40 bits of their hashes alone, and only members of others are shuffled.
+    Where most buckets have one member, :func:`possible_members` leaves most of these out beforehand.
     """
-    members = members.withColumn("short", F.shiftright("bucket", 24))
-    several = store(members.groupBy("short").agg(F.count("*").alias("n")).filter("n > 1").select("short"), "shared-hashes")
-    members = possible_matches(members, several).drop("short")
     row = [c for c in members.columns if c not in ("band", "bucket")]
     who = [F.sum(F.shiftright(F.xxhash64(F.lit(seed), *row), 24)).alias(f"who_{seed}") for seed in (0, 1)]
     buckets = members.groupBy("band", "bucket").agg(F.count("*").alias("n"), *who).filter("n > 1")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.llm import text as tx
-from lockstep.llm.linking import link_contents, possible_matches, shared_buckets, store
+from lockstep.llm.linking import link_contents, possible_matches, possible_members, shared_buckets, store
 
 SHINGLE_WORDS = 5
 BANDS = 21
@@ -120,9 +120,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     texts = store(sketch(rows, words, bands, band_rows), "sketches")
     copies = texts.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first")
     copies = store(texts.select("id", "digest").join(copies, "digest").filter("id <> first or id is null").select("id", "first"), "copies")
-    members = (texts.join(copies.select("id"), "id", "left_anti").filter("id is not null")
-               .select("id", "digest", F.posexplode("bands").alias("band", "bucket")))
-    shared = shared_buckets(members)
+    members = texts.join(copies.select("id"), "id", "left_anti").filter("id is not null").select("id", "digest", "bands")
+    shared = shared_buckets(store(possible_members(members, "bands"), "members"))
     met = store(shared.select("id").distinct(), "met")
     # Shingles take more room than the texts, so only documents that share a bucket get them.
     sets = sketch(possible_matches(rows, met), words, bands, band_rows, with_shingles=True)

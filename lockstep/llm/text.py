@@ -18,8 +18,10 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 SLICE_BYTES = 1 << 20
+_SOLID = (~SPACE).astype(np.uint8).tobytes()
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_powers = np.ones(1, np.uint64)
+_INVERSE = np.uint64(pow(int(_BASE) | 1, -1, 1 << 64))
+_powers: dict[np.uint64, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -49,13 +51,13 @@ def small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of an odd constant, modulo 2**64."""
-    global _powers
-    if len(_powers) < n:
-        size = max(n, 2 * len(_powers), 4096)
-        _powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, _BASE | np.uint64(1))]), dtype=np.uint64)
-    return _powers
+def powers(n: int, base: np.uint64 = _BASE | np.uint64(1)) -> np.ndarray:
+    """At least the first ``n`` powers of an odd constant, modulo 2**64."""
+    known = _powers.get(base, ())
+    if len(known) < n:
+        size = max(n, 2 * len(known), 4096)
+        known = _powers[base] = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, base)]), dtype=np.uint64)
+    return known
 
 
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -79,9 +81,9 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
 
 def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(starts, ends, rows) of every word of a run of rows; a word never crosses rows."""
-    solid = ~SPACE[data]
-    before = np.concatenate([[False], solid[:-1]]) if len(data) else solid
-    after = np.concatenate([solid[1:], [False]]) if len(data) else solid
+    solid = np.frombuffer(data.tobytes().translate(_SOLID), bool)
+    before = np.concatenate([[False], solid[:-1]]) if len(data) else solid.copy()
+    after = np.concatenate([solid[1:], [False]]) if len(data) else solid.copy()
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]
     before[edges] = False
     after[edges[1:] - 1] = False
@@ -98,9 +100,8 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, "right")))
         first, own = starts[at], starts[at:to] - starts[at]
         values = codes[data[first:ends[to - 1]]]
-        lengths = np.diff(own, append=len(values))
-        values *= powers(int(lengths.max()))[np.arange(len(values)) - np.repeat(own, lengths)]
-        out[at:to] = mix(np.add.reduceat(values, own))
+        values *= powers(len(values))[:len(values)]
+        out[at:to] = mix(np.add.reduceat(values, own) * powers(len(values), _INVERSE)[own])  # so that powers count from each word's start
         at = to
     return out
 

@@ -340,6 +340,27 @@ def test_edit_distances_match_the_plain_table():
     assert near.tolist() == [plain_distance(texts[i], texts[j]) <= max(len(texts[i]), len(texts[j])) // 5 for i, j in zip(x, y, strict=True)]
 
 
+def test_lines_with_most_words_in_common_need_no_comparison_of_letters(monkeypatch, prose):
+    compared, measure = [], edits._in_batches
+    monkeypatch.setattr(edits, "_in_batches", lambda pairs, how: compared.extend(pairs) or measure(pairs, how))
+    words = prose(5, 200).split()
+    moved = [*words[:20], "more", *words[20:90], "other", *words[91:150], *words[152:]]
+    a, b = " ".join(words), " ".join(moved)
+    assert edits.within([a, a], [b, b[::-1]], [len(a) // 5] * 2).tolist() == [True, False]
+    assert all(len(x) + len(y) > len(a) for x, y in compared) and len({id(p[0]) for p in compared}) == 1
+
+
+def test_items_without_a_match_get_no_bucket_rows(spark):
+    # Items 2n and 2n + 1 have the second of three numbers in common, if n is divisible by 50.
+    items = spark.range(4000).selectExpr("id", "array(id, if(id div 2 % 50 = 0, -1 - id div 2, 10000 + id), 20000 + id) as numbers", "cast(id as string) as name")
+    rows = linking.possible_members(items.repartition(5), "numbers").collect()
+    found = {(r.id, r.band) for r in rows}
+    assert {(i, 1) for i in range(4000) if i // 2 % 50 == 0} <= found and len(found) < 100
+    assert all(r.name == str(r.id) for r in rows)
+    assert len({r.bucket for r in rows if r.band == 1 and r.id // 2 % 50 == 0}) == 40
+    assert linking.possible_members(items.limit(0), "numbers").isEmpty()
+
+
 @pytest.mark.parametrize("piece", [30, 1000])
 def test_similar_items_of_large_buckets_share_a_label_however_the_bucket_is_cut(spark, piece):
     # Items 0 to 299 resemble each other; of the others only neighbours with an even smaller number do.
